@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 _NAME_ENDS = r"(?![^\s/>])"
 _ATTRIBUTE_VALUE = r"""(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)"""
 _ATTRIBUTE = rf"[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_ATTRIBUTE_VALUE})?+"
-_TAG_REST = rf"(?:{_ATTRIBUTE})*+[\s/]*+(?:>|\z)"
+_ATTRIBUTES = rf"(?:{_ATTRIBUTE})*+[\s/]*+"
 
 # The pieces of a page, in the order in which they are tried. Only the tags of forms and inputs
 # are captured; the others are matched so that nothing inside them is taken for a tag.
 _MARKUP = "(?is)" + "|".join(
     (
-        rf"(<(?:/?form|input){_NAME_ENDS}{_TAG_REST})",
+        rf"(<(?:/?form|input){_NAME_ENDS}{_ATTRIBUTES}>)",
         r"<!--(?:-?>|.*?(?:--!?>|\z))",
-        rf"<(script|style|textarea|title){_NAME_ENDS}{_TAG_REST}.*?(?:</\2{_NAME_ENDS}|\z)",
-        rf"</?[a-z][^\s/>]*+{_TAG_REST}",
+        rf"<(script|style|textarea|title){_NAME_ENDS}{_ATTRIBUTES}.*?(?:</\2{_NAME_ENDS}|\z)",
+        rf"</?[a-z][^\s/>]*+{_ATTRIBUTES}",
         r"<[!?][^>]*+",
     )
 )
@@ -47,7 +47,7 @@ def first_form_tags(html: Column) -> Column:
         end = F.coalesce(_first_position(tags, "/form") - 1, F.size(tags))
         return F.filter(F.slice(tags, 1, end), lambda tag, at: (at == 0) | _is_tag(tag, "input"))
 
-    tags = F.filter(F.regexp_extract_all(html, F.lit(_MARKUP), 1), lambda tag: tag.endswith(">"))
+    tags = F.filter(F.regexp_extract_all(html, F.lit(_MARKUP), 1), lambda tag: tag != "")
     return F.transform(F.transform(F.array(tags), from_form_start), inputs_before_form_end)[0]
 
 

@@ -50,7 +50,8 @@ def is_empty_json(text: Column) -> Column:
 
 
 def _parse_in_envelope(text: Column, schema: str) -> Column:
-    envelope = F.concat(F.lit(f'{{"{_BOUNDARY}":{{"value":'), text, F.lit(f',"{_BOUNDARY}":null}}}}'))
+    opening, closing = f'{{"{_BOUNDARY}":{{"value":', f',"{_BOUNDARY}":null}}}}'
+    envelope = F.concat(F.lit(opening), text, F.lit(closing))
     return F.from_json(envelope, f"{_BOUNDARY} map<string,{schema}>, misfit string", _STRICT)
 
 

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadlake.jobs.loading import export_csv, replace_validated
+from quadlake.jobs.loading import export_csv, replace_with_valid
 from quadlake.jobs.outcome import JobCancelled, JobResult, SourceStatus
 from quadlake.model import (
     ACCOUNT,
@@ -31,7 +31,7 @@ from quadlake.plans.gathered import Gathered
 from quadlake.plans.responses.retries import STANDARD_POLICY, failing_pages
 from quadlake.plans.runs.history import warehouse_date
 from quadlake.session import side_by_side
-from quadlake.sinks.store import Release, TableStore
+from quadlake.sinks.store import Draft, Release, TableStore
 
 logger = logging.getLogger(__name__)
 
@@ -48,11 +48,11 @@ def refresh_catalog(data: Gathered, store: TableStore) -> JobResult:
     settings = data.settings
     if settings.require_complete:
         _cancel_if_incomplete(data.log)
-    data.reusing("courses", "publications", "enrollment_records")
     draft = store.draft()
-    _, _, warehouse_time = side_by_side(
+    rejected = _load_tables(data, draft)
+    *_, warehouse_time = side_by_side(
         data.spark,
-        lambda: replace_validated(draft, _new_rows(data, draft), CATALOG_QUARANTINE),
+        lambda: draft.replace(CATALOG_QUARANTINE, rejected),
         lambda: draft.replace(CATALOG_FINDING, _findings(data)),
         lambda: _warehouse_time(data),
     )
@@ -76,20 +76,41 @@ def refresh_courses(data: Gathered, store: TableStore) -> Release:
     return draft.publish()
 
 
-def _new_rows(data: Gathered, live: Release) -> dict:
-    imported = stored_dates(data.landed("stored_courses"))
-    known = imported.union(not_yet_stored(stored_dates(live.read(COURSE)), imported, COURSE.key))
+def _load_tables(data: Gathered, draft: Draft) -> DataFrame:
+    """Load parents, then children, parsing each source once. Returns the rejected rows."""
+    *parents, _ = side_by_side(
+        data.spark,
+        lambda: _load_courses(data, draft),
+        lambda: replace_with_valid(draft, SECTION, data.reusing("enrollment_records").sections),
+        lambda: data.reusing("activity_pages"),
+    )
+    children = side_by_side(
+        data.spark,
+        lambda: replace_with_valid(draft, ENROLLMENT, data.enrollments),
+        lambda: replace_with_valid(draft, NUMBERED_USAGE, _usage_of_available_courses(data)),
+    )
+    return union_all([*parents, *children])
+
+
+def _load_courses(data: Gathered, draft: Draft) -> DataFrame:
+    """Publication times come from the landed course table, else the live one, else the audit."""
+    data.reusing("courses", "publications", "fetched_accounts")
+    rejected = side_by_side(
+        data.spark,
+        lambda: replace_with_valid(draft, TERM, data.terms),
+        lambda: replace_with_valid(draft, ACCOUNT, data.accounts),
+    )
+    landed = stored_dates(data.landed("stored_courses"))
+    known = landed.union(not_yet_stored(stored_dates(draft.read(COURSE)), landed, COURSE.key))
+    courses = with_published_at(data.courses, known, data.publications)
+    return union_all([*rejected, replace_with_valid(draft, COURSE, courses)])
+
+
+def _usage_of_available_courses(data: Gathered) -> DataFrame:
     available = data.courses.where(is_available()).select("course_id")
     usage = skew_join(data.usage, available, ["course_id"], "left_semi")
-    return {
-        TERM: data.terms,
-        ACCOUNT: data.accounts,
-        COURSE: with_published_at(data.courses, known, data.publications).select(COURSE.columns),
-        SECTION: data.sections,
-        ENROLLMENT: data.enrollments,
-        # Nothing points at these ids, so they are unique but not worth a global sort.
-        NUMBERED_USAGE: usage.withColumn("id", F.monotonically_increasing_id() + 1),
-    }
+    # Nothing points at these ids, so they are unique but not worth a global sort.
+    return usage.withColumn("id", F.monotonically_increasing_id() + 1)
 
 
 def _findings(data: Gathered) -> DataFrame:

@@ -15,29 +15,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadlake.model import Table, plain_fields
-from quadlake.operators.combine import union_all
-from quadlake.operators.dedupe import keep_first, keep_last
+from quadlake.operators.combine import skew_join, union_all
+from quadlake.operators.dedupe import keep_first, keep_last, top_per_key
 from quadlake.operators.incremental import not_yet_stored
 from quadlake.plans.responses.retries import STANDARD_POLICY, RetryPolicy
 from quadlake.plans.tools.meetings import announced_pages, meeting_pages
 from quadlake.session import materialize_counting
 from quadlake.sinks.store import Release, TableStore
-from quadlake.sources.landed import SCHEMAS
+from quadlake.sources.landed import RESPONSE
 from quadlake.sources.pages import LISTING_KEY, PAGE_KEY
 
 logger = logging.getLogger(__name__)
 
-FETCHED = Table(
-    "fetched_response",
-    ("response_id",),
-    plain_fields(f"{SCHEMAS['response_log']}, usable boolean, fetch_pass int"),
-)
+LISTINGS_SCHEMA = "source string, request_key string, url string"
+FETCHED = RESPONSE.extended("usable boolean, fetch_pass int")
 OPEN_REQUEST = Table(
     "open_request",
     PAGE_KEY,
     plain_fields("source string, request_key string, page int, attempt int, url string"),
 )
 
+# A loop of links longer than this is noticed between passes instead of within a turn.
+_REMEMBERED_PAGES = 1_000
+
 
 def fetch_listings(
     listings: DataFrame,
@@ -99,15 +99,23 @@ def _run_pass(
         "response_id": F.monotonically_increasing_id() + (last_id or 0) + 1,
         "fetch_pass": F.lit(this_pass),
     }
-    draft.append(FETCHED, service(requests.withColumns(rules)).withColumns(stamps))
+    briefed = skew_join(requests, _recent_urls(draft.read(FETCHED)), LISTING_KEY, "left")
+    draft.append(FETCHED, service(briefed.withColumns(rules)).withColumns(stamps))
     landed = draft.read(FETCHED)
     attempts = landed.where(F.col("fetch_pass") == this_pass)
     draft.replace(OPEN_REQUEST, _next_requests(attempts, landed, policy))
     return draft.publish()
 
 
+def _recent_urls(landed: DataFrame) -> DataFrame:
+    """The last pages that each listing has ``visited``, so that a turn sees a link lead back."""
+    linking = landed.where(F.col("usable") & F.isnotnull("next_url"))
+    recent = top_per_key(linking, LISTING_KEY, [F.desc("page")], _REMEMBERED_PAGES, "age")
+    return recent.groupBy(*LISTING_KEY).agg(F.collect_list("url").alias("visited"))
+
+
 def _next_requests(attempts: DataFrame, landed: DataFrame, policy: RetryPolicy) -> DataFrame:
-    """Retries, links that lead somewhere new, and the numbered pages that a first page announces."""
+    """Retries, links that lead somewhere new, and the pages that a first page announces."""
     last = keep_last(attempts.drop("body"), PAGE_KEY, ["attempt"])
     may_retry = policy.decision(F.col("attempt"), F.col("status")) == "retry"
     retries = last.where(~F.col("usable") & may_retry).withColumn("attempt", F.col("attempt") + 1)

@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadlake.model import Table
-from quadlake.operators.combine import union_all
 from quadlake.operators.constraints import as_problems, with_reason
-from quadlake.operators.incremental import merged_with_stored, not_yet_stored, within_range_of
+from quadlake.operators.incremental import merged_with_stored, not_yet_stored, with_span
 from quadlake.session import materialize, materialize_counting, side_by_side
 from quadlake.sinks.formats import CSV
 from quadlake.sinks.store import Draft, Release, TableStore
@@ -31,25 +30,16 @@ def replace_all(draft: Draft, tables: Mapping[Table, DataFrame]) -> None:
     side_by_side(draft.store.spark, *writes)
 
 
-def replace_validated(draft: Draft, tables: Mapping[Table, DataFrame], quarantine: Table) -> None:
-    """Replace each table with its good rows, and ``quarantine`` with all the others.
+def replace_with_valid(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
+    """Replace the table with those ``rows`` that meet its rules; return the others as problems.
 
-    Parents are written before their children, and a child is checked against what was written.
-    So a quarantined row takes everything that depends on it along.
+    Foreign keys are checked against the draft, so parents are loaded first. A rejected row thus
+    takes everything that depends on it along.
     """
-
-    def load(table: Table) -> DataFrame:
-        parents = {parent: draft.read(parent) for parent in table.parents}
-        judged = materialize(with_reason(tables[table], table, parents))
-        draft.replace(table, judged.where(F.isnull("reason")))
-        return as_problems(judged, table)
-
-    waiting, rejected = list(tables), []
-    while waiting:
-        ready = [table for table in waiting if not set(table.parents) & set(waiting)]
-        rejected += side_by_side(draft.store.spark, *(partial(load, table) for table in ready))
-        waiting = [table for table in waiting if table not in ready]
-    draft.replace(quarantine, union_all(rejected).hint("rebalance"))
+    parents = {parent: draft.read(parent) for parent in table.parents}
+    judged = materialize(with_reason(rows.select(table.columns), table, parents))
+    draft.replace(table, judged.where(F.isnull("reason")))
+    return as_problems(judged, table)
 
 
 def insert_ignore(draft: Draft, table: Table, batch: DataFrame) -> InsertCounts:
@@ -66,10 +56,10 @@ def merge_totals(
 
     Only the range of the key column ``period`` that the batch spans is read.
     """
-    batch, rows = materialize_counting(batch)
-    if rows:
-        stored = within_range_of(draft.read(table), batch, period)
-        draft.upsert(table, merged_with_stored(batch, stored, table.key, measures))
+    if not draft.is_empty(table):
+        batch, in_span = with_span(batch, period)
+        batch = merged_with_stored(batch, draft.read(table).where(in_span), table.key, measures)
+    draft.upsert(table, batch)
 
 
 def csv_store(store: TableStore) -> TableStore:

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadlake.functions.times import parse_utc_time
-from quadlake.model import COURSE, Field, Table
+from quadlake.model import COURSE, Table
 from quadlake.operators.constraints import conform
 from quadlake.operators.dedupe import keep_last
 from quadlake.operators.incremental import not_yet_stored
@@ -25,7 +24,7 @@ Change = Callable[[DataFrame], DataFrame]
 APPLIED_CHANGES = "applied_changes"
 
 # The course table, with a last column that tells archived rows from stored ones.
-MERGED_COURSE = replace(COURSE, fields=(*COURSE.fields, Field("origin", "string")))
+MERGED_COURSE = COURSE.extended("origin string")
 
 # From the archived layout of the course table to the current one, oldest change first.
 COURSE_CHANGES: dict[str, Change] = {

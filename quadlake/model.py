@@ -57,6 +57,10 @@ class Table:
         """The tables that it points at."""
         return [field.parent for field in self.foreign_keys]
 
+    def extended(self, columns: str) -> Table:
+        """The same table with further columns at its end."""
+        return Table(self.name, self.key, self.fields + plain_fields(columns))
+
 
 def plain_fields(columns: str) -> tuple[Field, ...]:
     """Fields without rules, from text like ``"page int, url string"``."""

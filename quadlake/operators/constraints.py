@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -114,27 +116,25 @@ def shared_values(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def missing_parents(rows: DataFrame, table: Table, parents: Mapping[Table, DataFrame]) -> DataFrame:
-    """The parents that ``rows`` point at but that are absent or lack a required value."""
+    """The parents that ``rows`` point at but that are absent or lack a required value.
 
-    def missing(field: Field) -> DataFrame:
-        required = [F.isnotnull(other.name) for other in field.parent.fields if other.required]
-        known = parents[field.parent].select(
-            F.col(*field.parent.key).alias("parent_id"),
-            F.least(F.lit(True), *required).alias("complete"),
-        )
-        wanted = rows.groupBy(F.col(field.name).alias("parent_id")).count().dropna()
-        return (
-            wanted.join(known, "parent_id", "left")
-            .where(~F.col("complete").eqNullSafe(True))
-            .select(
-                F.lit(f"{table.name}_{field.parent.name}").alias("relation"),
-                "parent_id",
-                F.when(F.isnull("complete"), "absent").otherwise("incomplete").alias("reason"),
-                F.col("count").alias("orphan_rows"),
-            )
+    One pass counts the rows per parent for all foreign keys, and only the counts are joined.
+    """
+    pointers = [F.col(field.name).alias(field.parent.name) for field in table.foreign_keys]
+    wanted = rows.unpivot([], pointers, "parent", "parent_id").dropna()
+    known = union_all(_completeness(parents[parent], parent) for parent in table.parents)
+    return (
+        wanted.groupBy("parent", "parent_id")
+        .count()
+        .join(known, ["parent", "parent_id"], "left")
+        .where(~F.col("complete").eqNullSafe(True))
+        .select(
+            F.concat_ws("_", F.lit(table.name), "parent").alias("relation"),
+            "parent_id",
+            F.when(F.isnull("complete"), "absent").otherwise("incomplete").alias("reason"),
+            F.col("count").alias("orphan_rows"),
         )
-
-    return union_all(missing(field) for field in table.foreign_keys)
+    )
 
 
 def without_children_of(rows: DataFrame, field: Field, parents: DataFrame) -> DataFrame:
@@ -142,6 +142,15 @@ def without_children_of(rows: DataFrame, field: Field, parents: DataFrame) -> Da
     return skew_join(rows, _keys_as(parents, field), [field.name], "left_anti")
 
 
+def _completeness(rows: DataFrame, table: Table) -> DataFrame:
+    present = [F.isnotnull(field.name) for field in table.fields if field.required]
+    return rows.select(
+        F.lit(table.name).alias("parent"),
+        F.col(*table.key).alias("parent_id"),
+        reduce(operator.and_, present, F.lit(True)).alias("complete"),
+    )
+
+
 def _keys_as(parents: DataFrame, field: Field) -> DataFrame:
     return parents.select(F.col(*field.parent.key).alias(field.name))
 

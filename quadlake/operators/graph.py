@@ -85,7 +85,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame, around: DataFrame) -> DataFrame:
     """Tie each node's larger neighbours to the lowest node around it."""
     lowest = around.select(F.col("node").alias("low"), "lowest")
-    return materialize(skew_join(edges, lowest, ["low"]).select("high", F.col("lowest").alias("low")))
+    rewired = skew_join(edges, lowest, ["low"]).select("high", F.col("lowest").alias("low"))
+    return materialize(rewired)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -96,5 +97,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _downward(edges: DataFrame) -> DataFrame:
-    ends = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
+    ends = edges.select(F.greatest(*edges.columns), F.least(*edges.columns)).toDF("high", "low")
     return materialize(ends.where(F.col("high") != F.col("low")).distinct())

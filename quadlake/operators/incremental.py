@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadlake.operators.combine import skew_join
+from quadlake.session import materialize_measuring
 
 
 def high_water_mark(stored: DataFrame, column: str, default: datetime) -> datetime:
@@ -16,13 +17,13 @@ def high_water_mark(stored: DataFrame, column: str, default: datetime) -> dateti
     return stored.agg(F.max(column)).first()[0] or default
 
 
-def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows whose ``column`` lies between the batch's least and greatest value.
+def with_span(batch: DataFrame, column: str) -> tuple[DataFrame, Column]:
+    """The batch, materialized, and a filter for the range that its ``column`` spans.
 
-    The bounds reach the scan as constants, so a batch of recent rows skips the old row groups.
+    The bounds are constants, so a scan of the stored table skips the row groups outside them.
     """
-    low, high = batch.agg(F.min(column), F.max(column)).first()
-    return stored.where(F.col(column).between(F.lit(low), F.lit(high)))
+    batch, bounds = materialize_measuring(batch, low=F.min(column), high=F.max(column))
+    return batch, F.col(column).between(F.lit(bounds["low"]), F.lit(bounds["high"]))
 
 
 def not_yet_stored(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

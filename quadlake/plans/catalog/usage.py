@@ -8,35 +8,48 @@ from pyspark.sql import functions as F
 from quadlake.functions.text import digits_id, segment_after
 from quadlake.functions.times import parse_date
 from quadlake.model import USAGE
+from quadlake.operators.combine import skew_join
 from quadlake.operators.dedupe import repeated_keys
-from quadlake.sources.pages import read_pages
+from quadlake.sources.pages import answered, read_pages
 
 PAGE_SCHEMA = "array<struct<date: string, views: bigint, participations: bigint>>"
 
 
-def activity_course(url: Column) -> Column:
-    """The course that an activity URL asks about. The body doesn't name it."""
-    return digits_id(segment_after(url, "courses/"))
+def activity_course() -> Column:
+    """The course that an activity ``url`` asks about. The body doesn't name it."""
+    return digits_id(segment_after(F.col("url"), "courses/")).alias("course_id")
 
 
 def activity_pages(log: DataFrame) -> DataFrame:
-    """Each page's ``request_key``, its ``course_id`` if the URL gives one, and its ``days``."""
-    return read_pages(log, "activity", PAGE_SCHEMA).select(
-        "request_key",
-        activity_course(F.col("url")).alias("course_id"),
-        F.col("payload").alias("days"),
+    """Each page's ``request_key``, its ``course_id`` if the URL gives one, and its ``days``.
+
+    A page is ``plain`` if it is its course's only one and names each date once, as most are.
+    """
+    pages = read_pages(log, "activity", PAGE_SCHEMA).select(
+        "request_key", activity_course(), F.col("payload").alias("days")
     )
+    dates = F.col("days.date")
+    is_plain = F.isnull("pages") & (F.array_size(F.array_distinct(dates)) == F.array_size(dates))
+    judged = skew_join(pages, _courses_with_several_pages(log), ["course_id"], "left")
+    return judged.select(*pages.columns, is_plain.alias("plain"))
 
 
 def usage_records(pages: DataFrame) -> DataFrame:
     """One typed row per reported day, repeats and unknown courses included."""
-    days = pages.select("course_id", F.inline("days"))
-    return days.withColumn("usage_date", parse_date(F.col("date"))).select(USAGE.columns)
+    days = pages.select("course_id", "plain", F.inline("days"))
+    return days.withColumn("usage_date", parse_date(F.col("date"))).select(*USAGE.columns, "plain")
 
 
 def daily_usage(records: DataFrame) -> DataFrame:
-    """The distinct records that have a course. A day with conflicting counts keeps each."""
-    return records.where(F.col("course_id").isNotNull()).distinct()
+    """The distinct records that have a course. A day with conflicting counts keeps each.
+
+    The dated rows of a plain page can't have a twin. They skip the shuffle, and so also stay
+    together for whatever sums them by course.
+    """
+    known = records.where(F.col("course_id").isNotNull())
+    is_unique = F.col("plain") & F.isnotnull("usage_date")
+    doubtful = known.where(~is_unique).select(USAGE.columns)
+    return known.where(is_unique).select(USAGE.columns).union(doubtful.distinct())
 
 
 def usage_totals(usage: DataFrame) -> DataFrame:
@@ -50,7 +63,8 @@ def repeated_days(records: DataFrame) -> DataFrame:
     """The course days that were reported more than once, as copies or with other counts."""
     key = ["course_id", "usage_date"]
     views = [F.min("views").alias("min_views"), F.max("views").alias("max_views")]
-    return repeated_keys(records.dropna(subset=key), key, *views).select(
+    doubtful = records.where(~F.col("plain")).select(USAGE.columns).dropna(subset=key)
+    return repeated_keys(doubtful, key, *views).select(
         *key,
         F.col("records").alias("elements"),
         "versions",
@@ -58,3 +72,11 @@ def repeated_days(records: DataFrame) -> DataFrame:
         "min_views",
         "max_views",
     )
+
+
+def _courses_with_several_pages(log: DataFrame) -> DataFrame:
+    """Found without reading a body, so it may count pages that turn out to be unusable."""
+    counts = answered(log, "activity").groupBy(activity_course()).agg(
+        F.count_distinct("request_key", "page").alias("pages")
+    )
+    return counts.where(F.col("pages") > 1)

@@ -67,8 +67,9 @@ def account_terms(
     )
     reached = student_counts(skew_join(students, placed, ["course_id"]), *ACCOUNT_TERM)
     lines = with_totals(groups, ACCOUNT_TERM, reached)
-    for key, named, name in (("account_id", accounts, "account_name"), ("term_id", terms, "term_name")):
-        lines = skew_join(lines, named.select(key, F.col("name").alias(name)), [key], "left")
+    for kind, named in (("account", accounts), ("term", terms)):
+        names = named.select(f"{kind}_id", F.col("name").alias(f"{kind}_name"))
+        lines = skew_join(lines, names, [f"{kind}_id"], "left")
     return lines.select(
         *ACCOUNT_TERM,
         *("account_name", "term_name", "courses", "available_courses"),

@@ -1,5 +1,6 @@
 -- uses: course_listing, published_backfill, term_parse
-SELECT term_id, published_date, (published_date - start_at::DATE)::INT AS days_from_start, published,
+SELECT term_id, published_date, (published_date - start_at::DATE)::INT AS days_from_start,
+       published,
        (sum(published) OVER (PARTITION BY term_id ORDER BY published_date))::BIGINT
            AS published_total,
        published_total / (SELECT count(*) FROM course_listing c WHERE c.term_id = d.term_id)

@@ -24,8 +24,8 @@ _PENALTY = 1.0
 
 def forecast_views(usage: DataFrame, day: date) -> DataFrame:
     """For each course with rows before ``day``: its number of examples and its views on ``day``."""
-    target = F.unix_date(F.lit(day))
-    courses = materialize(_course_moments(_days_with_inputs(usage, target), target))
+    history = usage.withColumn("day", F.datediff("usage_date", F.lit(day))).where(F.col("day") < 0)
+    courses = materialize(_course_moments(_days_with_inputs(_fortnights(history))))
     predicted = F.lit(None).cast("double")
     if fitted := _fit(courses):
         intercept, weights = fitted
@@ -34,40 +34,49 @@ def forecast_views(usage: DataFrame, day: date) -> DataFrame:
     return courses.select("course_id", "examples", predicted.alias("forecast_views"))
 
 
-def _days_with_inputs(usage: DataFrame, target: Column) -> DataFrame:
-    """Each day with rows and up to a week of empty days after it, as far as ``target``.
+def _fortnights(history: DataFrame) -> DataFrame:
+    """Each ``week`` that has rows or follows one, with ``ys`` of the week before and its own.
 
-    Any longer gap thus shows as exactly a week of zeros, which is all that the inputs can see.
+    Days and weeks count from the forecast day, which is 0.
     """
-    day = F.col("day")
-    reported = (
-        usage.withColumn("day", F.unix_date("usage_date"))
-        .groupBy("course_id", "day")
-        .agg(F.log1p(F.greatest(F.sum("views"), F.lit(0))).alias("y"))
-        .where(day < target)
+    day, week = F.col("day"), F.col("week")
+    sums = (F.sum(F.when(F.pmod(day, _WEEK) == at, F.col("views"))) for at in range(_WEEK))
+    weeks = history.groupBy("course_id", F.floor(day / _WEEK).alias("week")).agg(
+        F.min(day).alias("first_day"),
+        F.array(*(F.log1p(F.greatest(views, F.lit(0))) for views in sums)).alias("ys"),
+    )
+    in_order = Window.partitionBy("course_id").orderBy("week")
+    silence = F.array_repeat(F.lit(0.0), _WEEK)
+    before = F.when(F.lag(week).over(in_order) == week - 1, F.lag("ys").over(in_order))
+    own = F.struct(week, F.concat(before.otherwise(silence), "ys").alias("ys"))
+    silent = F.struct((week + 1).alias("week"), F.concat("ys", silence).alias("ys"))
+    is_followed = F.lead(week).over(in_order) == week + 1
+    return weeks.select(
+        "course_id",
+        F.min("first_day").over(in_order).alias("first_day"),
+        F.when(is_followed, F.array(own)).otherwise(F.array(own, silent)).alias("fortnights"),
+    ).select("course_id", "first_day", F.inline("fortnights"))
+
+
+def _days_with_inputs(fortnights: DataFrame) -> DataFrame:
+    at = F.col("at")
+    *week_before, y = (F.col("ys")[at + offset] for offset in range(_WEEK + 1))
+    values = (week_before[-1], week_before[0], sum(week_before[1:], week_before[0]) / _WEEK, y)
+    return fortnights.withColumn("at", F.explode(F.lit(list(range(_WEEK))))).select(
+        *("course_id", "first_day"),
+        (F.col("week") * _WEEK + at).alias("day"),
+        *(value.alias(name) for name, value in zip(_VARIABLES, values)),
     )
-    by_day = Window.partitionBy("course_id").orderBy("day")
-    last_filled = F.least(F.lead("day").over(by_day) - 1, day + _WEEK, target)
-    spans = reported.withColumns({"first_day": F.min("day").over(by_day), "until": last_filled})
-    filled = spans.select(
-        "course_id", "first_day", "y", F.posexplode(F.sequence("day", "until")).alias("gap", "day")
-    ).withColumn("y", F.when(F.col("gap") == 0, F.col("y")).otherwise(0.0))
-    lags = {f"lag_{days}": F.lag("y", days, 0.0).over(by_day) for days in range(1, _WEEK + 1)}
-    week = [F.col(name) for name in lags]
-    inputs = (week[0], week[-1], sum(week[1:], week[0]) / _WEEK)
-    return filled.withColumns(lags).withColumns(dict(zip(_INPUTS, inputs))).drop(*lags)
-
-
-def _course_moments(days: DataFrame, target: Column) -> DataFrame:
-    """Per course: the sums and products over its examples, and its inputs for ``target``."""
-    is_example = F.col("day").between(F.col("first_day") + _WEEK, target - 1)
+
+
+def _course_moments(days: DataFrame) -> DataFrame:
+    """Per course: the sums and products over its examples, and its inputs for the forecast day."""
+    day = F.col("day")
+    is_example = day.between(F.col("first_day") + _WEEK, -1)
     return days.groupBy("course_id").agg(
-        F.greatest(target - F.min("first_day") - _WEEK, F.lit(0)).cast("bigint").alias("examples"),
+        F.greatest(-F.min("first_day") - _WEEK, F.lit(0)).cast("bigint").alias("examples"),
         *(F.sum(F.when(is_example, term)).alias(name) for name, term in _moment_terms().items()),
-        *(
-            F.sum(F.when(F.col("day") == target, F.col(name)).otherwise(0.0)).alias(name)
-            for name in _INPUTS
-        ),
+        *(F.sum(F.when(day == 0, F.col(name)).otherwise(0.0)).alias(name) for name in _INPUTS),
     )
 
 

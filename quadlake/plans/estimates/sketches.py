@@ -85,11 +85,12 @@ def frequent_media(starts: DataFrame, share: float = 0.002) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(media_id, {counters})").alias("sketch"),
         )
     )
-    merged = groups.agg(
+    # Grouping by a constant gives no row for no input, where combining no sketches would fail.
+    merged = groups.groupBy(F.lit(True)).agg(
         F.sum("rows").alias("total_starts"),
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
     )
-    items = merged.where(F.col("total_starts") > 0).selectExpr(
+    items = merged.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {most_reported})) AS (media_id, starts)",
         "total_starts",
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,24 +13,35 @@ from quadlake.plans.media import items, links, starts
 from quadlake.plans.tools import meetings, placements
 from quadlake.session import materialize, side_by_side
 from quadlake.settings import DEFAULTS, Settings
-from quadlake.sources.landed import read_landed
+from quadlake.sources.landed import read_landed, spread_for_parsing
 
 
 class Gathered:
     """The gathered, still unvalidated tables of one folder.
 
     Each property is a lazy plan, except for the numbered ``placements`` and ``meetings``.
-    ``*_records`` are the raw elements, before anything is dropped or de-duplicated.
+    ``*_records`` are the raw elements, before anything is dropped or de-duplicated. ``inputs``
+    stand in for the folder's tables of the same name, so an input may come from any Spark source.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        settings: Settings = DEFAULTS,
+        inputs: Mapping[str, DataFrame] | None = None,
+    ):
         self.spark = spark
         self.folder = folder
         self.settings = settings
+        self._inputs = dict(inputs or {})
 
     def landed(self, table: str) -> DataFrame:
-        """An input table. Override this to take inputs from a catalog or a database instead."""
-        return read_landed(self.spark, self.folder, table)
+        """An input table. Its files are listed once, so all who use it see the same rows."""
+        if table not in self._inputs:
+            scan = read_landed(self.spark, self.folder, table)
+            self._inputs.setdefault(table, spread_for_parsing(scan, table))
+        return self._inputs[table]
 
     def reusing(self, *names: str) -> Gathered:
         """Compute the named properties now, so that their users don't each parse the pages."""
@@ -41,7 +53,7 @@ class Gathered:
         """The rows gathered for a reporting table, before any column that a job adds."""
         return getattr(self, _PROPERTY_OF_TABLE[table.name])
 
-    @cached_property
+    @property
     def log(self) -> DataFrame:
         return self.landed("response_log")
 

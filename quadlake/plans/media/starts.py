@@ -109,7 +109,7 @@ def late_losses(
     latest_seen = starts.agg(
         *(F.max(F.when(seen_by_load(default_mark, run_time), time)) for run_time in load_times)
     ).first()
-    marks = list(accumulate((seen or default_mark for seen in latest_seen), max, initial=default_mark))
+    marks = list(accumulate((seen or default_mark for seen in (None, *latest_seen)), max))
     is_loaded = F.lit(False)
     for mark, run_time in zip(marks, load_times):
         is_loaded |= seen_by_load(mark, run_time)

@@ -60,10 +60,8 @@ def outcome_counts(log: DataFrame) -> DataFrame:
 
 def attempts_by_url_course(log: DataFrame) -> DataFrame:
     """Activity and audit attempts per course that their URL names; null where it names none."""
-    url = F.col("url")
-    course_id = F.when(F.col("source") == "activity", activity_course(url)).otherwise(
-        digits_id(last_path_segment(url))
-    )
+    audit_course = digits_id(last_path_segment(F.col("url")))
+    course_id = F.when(F.col("source") == "activity", activity_course()).otherwise(audit_course)
     attempts = log.where(F.col("source").isin("activity", "audit")).select(
         *("source", "response_id", "requested_at"),
         course_id.alias("course_id"),

@@ -7,7 +7,8 @@ WITH listed AS (
     SELECT *,
            try_strptime(
                regexp_extract(
-                   updated_at, '^(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?)(Z|[+-]\d\d:\d\d)?$', 1),
+                   updated_at,
+                   '^(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?)(Z|[+-]\d\d:\d\d)?$', 1),
                ['%Y-%m-%dT%H:%M:%S', '%Y-%m-%dT%H:%M:%S.%f']) AS stated
     FROM listed
 )

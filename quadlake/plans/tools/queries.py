@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadlake.plans.gathered import Gathered
 from quadlake.plans.tools import launch, meetings, placements
-from quadlake.sources.landed import read_landed
 
 
 def placement_course_scope(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,9 +42,9 @@ def restricted_tool_type_delete(spark: SparkSession, folder: str) -> DataFrame:
 
 def launch_form_fields(spark: SparkSession, folder: str) -> DataFrame:
     """The target, input names and values of the launch form in each landed page."""
-    return launch.form_fields(read_landed(spark, folder, "launch_pages"))
+    return launch.form_fields(Gathered(spark, folder).landed("launch_pages"))
 
 
 def launch_script_values(spark: SparkSession, folder: str) -> DataFrame:
     """The two session values of each launch script, and whether both are there."""
-    return launch.session_values(read_landed(spark, folder, "launch_pages"))
+    return launch.session_values(Gathered(spark, folder).landed("launch_pages"))

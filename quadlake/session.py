@@ -61,11 +61,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize ``rows`` and, in the same pass, take the named aggregates of them."""
+    seen = Observation()
+    named = (measure.alias(name) for name, measure in measures.items())
+    return materialize(rows.observe(seen, *named)), seen.get
+
+
 def materialize_counting(rows: DataFrame, where: Column | bool = True) -> tuple[DataFrame, int]:
     """Materialize ``rows`` and count them, or those that meet a condition, in the same pass."""
-    seen = Observation()
-    stored = materialize(rows.observe(seen, F.count_if(F.lit(where)).alias("rows")))
-    return stored, seen.get["rows"]
+    stored, measured = materialize_measuring(rows, count=F.count_if(F.lit(where)))
+    return stored, measured["count"]
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

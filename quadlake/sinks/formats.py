@@ -51,6 +51,8 @@ CSV = FileFormat(
         **_CSV_DIALECT,
         "multiLine": True,
         "mode": "FAILFAST",
+        # The default is the NUL character, which would then go missing from quoted values.
+        "charToEscapeQuoteEscaping": '"',
         # Spark reads "" as null too unless null goes by a name that no value has.
         "nullValue": uuid.uuid4().hex,
     },

@@ -25,7 +25,7 @@ from quadlake.session import scratch_folder
 from quadlake.sinks.formats import PARQUET, FileFormat
 from quadlake.sinks.manifests import Manifests
 
-# An upsert rewrites the table once this many earlier upserts wait to be folded into it.
+# An upsert rewrites the table once this many wait to be folded into it.
 _MAX_PENDING_UPSERTS = 16
 
 
@@ -108,8 +108,14 @@ class Release:
             return rows
         versioned = f"{entry['schema']}, _version int"
         versions = file_format.read(spark, versioned, self._paths(entry["upserts"]))
-        unchanged = _without_keys_of(rows, versions, table)
-        return unchanged.union(keep_last(versions, table.key, ["_version"]).drop("_version"))
+        unchanged = skew_join(rows, versions.select(*table.key), table.key, "left_anti")
+        if len(entry["upserts"]) > 1:
+            versions = keep_last(versions, table.key, ["_version"])
+        return unchanged.union(versions.drop("_version"))
+
+    def is_empty(self, table: Table) -> bool:
+        """Whether the table has no rows, or doesn't exist."""
+        return not _rows_in(self._entry(table)["parts"])
 
     def row_count(self, table: Table) -> int:
         """The number of rows, which is known without a scan unless upserts are pending."""
@@ -153,12 +159,18 @@ class Draft(Release):
         Only ``rows`` are written, and reading sets the outdated rows aside. The table is
         rewritten when the upserts have piled up, so a small batch rarely pays for a large table.
         """
-        entry = self._entry(table)
-        pending, rows = entry["upserts"], _as_table(rows, table)
-        if len(pending) >= _MAX_PENDING_UPSERTS or _rows_in(pending) >= _rows_in(entry["parts"]):
-            self.replace(table, _without_keys_of(self.read(table), rows, table).union(rows))
-        else:
-            self._add(table, "upserts", rows.withColumn("_version", F.lit(len(pending))))
+        if self.is_empty(table):
+            self.replace(table, rows)
+            return
+        pending = self._entry(table)["upserts"]
+        version = F.lit(len(pending))
+        self._add(table, "upserts", _as_table(rows, table).withColumn("_version", version))
+        if len(pending) >= _MAX_PENDING_UPSERTS:
+            self.compact(table)
+
+    def compact(self, table: Table) -> None:
+        """Rewrite the table as one folder of well-sized files, with the same rows."""
+        self.replace(table, self.read(table).hint("rebalance"))
 
     def publish(self) -> Release:
         """Switch all changes live at once. A draft without changes publishes nothing."""
@@ -191,10 +203,6 @@ def _as_table(rows: DataFrame, table: Table) -> DataFrame:
     return conform(rows.select(table.columns), table)
 
 
-def _without_keys_of(rows: DataFrame, others: DataFrame, table: Table) -> DataFrame:
-    return skew_join(rows, others.select(*table.key), table.key, "left_anti")
-
-
 def _new_entry(table: Table, parts: list[dict]) -> dict:
     return {"schema": table.schema, "parts": parts, "upserts": []}
 

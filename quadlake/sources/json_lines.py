@@ -20,11 +20,11 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Each line as a typed ``response``, or else as its raw ``line`` with a ``reason``."""
+    """Each line as the typed columns of a response, or as its raw ``line`` with a ``reason``."""
     values = json_if_valid(F.col("line"), f"struct<{SCHEMAS['response_log']}>")
     parsed = lines.select("*", F.posexplode_outer(values).alias("value_index", "response"))
     is_incomplete = F.greatest(*(F.isnull(f"response.{name}") for name in REQUIRED))
     reason = F.when(F.isnull("value_index"), "not valid JSON").when(is_incomplete, "not a response")
     return parsed.withColumn("reason", reason).select(
-        "file", "reason", F.when(F.isnotnull("reason"), F.col("line")).alias("line"), "response"
+        "file", "reason", F.when(F.isnotnull("reason"), F.col("line")).alias("line"), "response.*"
     )

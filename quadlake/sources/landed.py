@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quadlake.model import Table, plain_fields
+
 SCHEMAS = {
     "response_log": (
         "response_id bigint, source string, request_key string, page int, attempt int, "
@@ -39,6 +41,15 @@ SCHEMAS = {
     "warehouse_metadata": "key string, value string",
 }
 
+# The response log as a stored table, which the ingest stream and the fetch job fill.
+RESPONSE = Table("response", ("response_id",), plain_fields(SCHEMAS["response_log"]))
+
+_ROW_IDS_OF_TEXT_TABLES = {
+    "response_log": "response_id",
+    "media_events": "event_id",
+    "launch_pages": "page_id",
+}
+
 
 def read_landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The table ``<folder>/<table>.parquet``, which is a file or a folder of files.
@@ -49,6 +60,20 @@ def read_landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{folder}/{table}.parquet")
 
 
+def spread_for_parsing(scan: DataFrame, table: str) -> DataFrame:
+    """The scan of a table of raw text, shuffled over all cores if its files would idle most.
+
+    A few megabytes of Parquet hold seconds of parsing. Filters and column pruning still happen
+    before the shuffle, and a table of any real size has splits enough to be left as it is.
+    """
+    if table not in _ROW_IDS_OF_TEXT_TABLES:
+        return scan
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartition(cores, _ROW_IDS_OF_TEXT_TABLES[table])
+
+
 def stream_landed(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:

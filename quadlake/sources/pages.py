@@ -31,11 +31,17 @@ def course_request_key() -> Column:
     return F.col("course_id").cast("string").alias("request_key")
 
 
+def answered(log: DataFrame, source: str) -> DataFrame:
+    """The rows of ``source`` with status 200, whatever their body."""
+    return log.where((F.col("source") == source) & (F.col("status") == STATUS_OK))
+
+
 def usable_responses(log: DataFrame, source: str, schema: str) -> DataFrame:
     """All usable responses of ``source``, repeats included, the body parsed into ``payload``."""
-    answered = log.where((F.col("source") == source) & (F.col("status") == STATUS_OK))
     payload = F.explode(json_if_valid(F.col("body"), schema)).alias("payload")
-    return answered.select("request_key", "page", "response_id", "requested_at", "url", payload)
+    return answered(log, source).select(
+        "request_key", "page", "response_id", "requested_at", "url", payload
+    )
 
 
 def first_per_page(responses: DataFrame) -> DataFrame:

@@ -108,7 +108,7 @@ class PagedService:
             yield pa.RecordBatch.from_pylist(landed, _ATTEMPT)
 
     def _turn(self, request: dict) -> Iterator[dict]:
-        visited = {None}
+        visited = {None, *(request["visited"] or ())}
         for _ in range(self.turn_length):
             if request["attempt"] > 1:
                 time.sleep(self.pause_seconds * 2 ** (request["attempt"] - 2))
@@ -126,8 +126,8 @@ class PagedService:
 
 
 def _may_retry(request: Mapping, status: int) -> bool:
-    statuses = request["retry_statuses"]
-    return request["attempt"] < request["attempt_limit"] and (statuses is None or status in statuses)
+    is_worth_it = request["retry_statuses"] is None or status in request["retry_statuses"]
+    return is_worth_it and request["attempt"] < request["attempt_limit"]
 
 
 def _is_json(body: str | None) -> bool:

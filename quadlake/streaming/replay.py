@@ -1,7 +1,7 @@
 """Feeding a stored table to a streaming job, to build the job's tables from history.
 
-The rows are copied unchanged into files that a file stream takes a few at a time, so history
-arrives in batches, through the same code as live data.
+A file stream takes the table's files a few at a time, so history arrives unchanged, in batches,
+through the same code as live data.
 """
 
 from __future__ import annotations
@@ -20,13 +20,18 @@ BATCHES = 3
 
 
 def replay(spark: SparkSession, folder: str, table: str, batches: int = BATCHES) -> DataFrame:
-    """A landed table as a stream of about ``batches`` batches, in no particular order."""
-    rows, staging = read_landed(spark, folder, table), scratch_folder(spark, "replay")
-    files = batches * max(rows.rdd.getNumPartitions(), 1)
-    writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files))
-    writer.parquet(f"{staging}/{table}.parquet")
-    written = len(read_landed(spark, staging, table).inputFiles())
-    return stream_landed(spark, staging, table, math.ceil(written / batches))
+    """A landed table as a stream of about ``batches`` batches, in no particular order.
+
+    The table is read where it lies, unless it has too few files for that.
+    """
+    rows = read_landed(spark, folder, table)
+    if len(rows.inputFiles()) < max(batches, 2):
+        folder = scratch_folder(spark, "replay")
+        pieces = batches * max(rows.rdd.getNumPartitions(), 1)
+        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces))
+        writer.parquet(f"{folder}/{table}.parquet")
+    files = len(read_landed(spark, folder, table).inputFiles())
+    return stream_landed(spark, folder, table, math.ceil(files / batches))
 
 
 def replay_in_order(

@@ -9,17 +9,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from quadlake.model import ENROLLMENT, Table, plain_fields
 from quadlake.operators.combine import skew_join
 from quadlake.operators.dedupe import keep_first, keep_last
-from quadlake.operators.incremental import newer_than_stored, not_yet_stored, within_range_of
+from quadlake.operators.incremental import newer_than_stored, not_yet_stored, with_span
 from quadlake.plans.catalog.enrollments import enrollment_versions, identified
 from quadlake.plans.responses.health import judged_attempts, listing_states
-from quadlake.session import materialize
 from quadlake.sinks.store import Draft, TableStore
 from quadlake.sources.json_lines import parse_lines
-from quadlake.sources.landed import SCHEMAS
+from quadlake.sources.landed import RESPONSE
 from quadlake.sources.pages import LISTED_ORDER, LISTING_KEY
 from quadlake.streaming.sink import into_store
 
-RESPONSE = Table("response", ("response_id",), plain_fields(SCHEMAS["response_log"]))
 LINE_QUARANTINE = Table(
     "line_quarantine", (), plain_fields("file string, reason string, line string")
 )
@@ -53,11 +51,10 @@ def ingest_lines(lines: DataFrame, store: TableStore) -> DataStreamWriter:
     """
 
     def write(draft: Draft, parsed: DataFrame, _: int) -> None:
-        parsed = materialize(parsed)
+        parsed, in_span = with_span(parsed, "response_id")
         draft.append(LINE_QUARANTINE, parsed.where(F.isnotnull("reason")))
-        responses = parsed.where(F.isnull("reason")).select("file", "response.*")
-        stored = within_range_of(draft.read(RESPONSE), responses, "response_id")
-        distinct = keep_first(responses, RESPONSE.key, ["file"])
+        distinct = keep_first(parsed.where(F.isnull("reason")), RESPONSE.key, ["file"])
+        stored = draft.read(RESPONSE).where(in_span)
         draft.append(RESPONSE, not_yet_stored(distinct, stored, RESPONSE.key))
 
     return into_store(parse_lines(lines), store, RESPONSE.name, write)
@@ -68,8 +65,8 @@ def keep_enrollments_current(log: DataFrame, store: TableStore) -> DataStreamWri
     table = LIVE_ENROLLMENT
 
     def write(draft: Draft, versions: DataFrame, _: int) -> None:
-        batch = materialize(keep_last(versions, table.key, LISTED_ORDER))
-        stored = within_range_of(draft.read(table), batch, "enrollment_id")
+        batch, in_span = with_span(keep_last(versions, table.key, LISTED_ORDER), "enrollment_id")
+        stored = draft.read(table).where(in_span)
         draft.upsert(table, newer_than_stored(batch, stored, table.key, LISTED_ORDER))
 
     versions = identified(enrollment_versions(log)).select(table.columns)
@@ -84,8 +81,8 @@ def track_fetch_state(log: DataFrame, store: TableStore) -> DataStreamWriter:
     """
 
     def write(draft: Draft, responses: DataFrame, _: int) -> None:
-        batch = materialize(judged_attempts(responses))
-        seen = within_range_of(draft.read(ATTEMPT), batch, "response_id")
+        batch, in_span = with_span(judged_attempts(responses), "response_id")
+        seen = draft.read(ATTEMPT).where(in_span)
         if draft.append(ATTEMPT, not_yet_stored(batch, seen, ATTEMPT.key)):
             touched = batch.select(*LISTING_KEY).distinct()
             attempts = skew_join(draft.read(ATTEMPT), touched, LISTING_KEY, "left_semi")

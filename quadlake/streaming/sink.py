@@ -19,7 +19,10 @@ class CheckpointMismatch(RuntimeError):
 
 
 def into_store(
-    stream: DataFrame, store: TableStore, name: str, write: Callable[[Draft, DataFrame, int], object]
+    stream: DataFrame,
+    store: TableStore,
+    name: str,
+    write: Callable[[Draft, DataFrame, int], None],
 ) -> DataStreamWriter:
     """A writer that hands each batch, with a draft and its number from 1, to ``write``.
 

@@ -14,9 +14,9 @@ from quadlake.functions.times import to_instant
 from quadlake.jobs.loading import merge_totals
 from quadlake.jobs.media import insert_links
 from quadlake.model import HOUR_FIELDS, HOUR_KEY, LINK, Table, plain_fields
-from quadlake.operators.incremental import not_yet_stored, within_range_of
+from quadlake.operators.dedupe import keep_first
+from quadlake.operators.incremental import not_yet_stored, with_span
 from quadlake.plans.media.starts import event_date, hourly_counts, hourly_totals, video_starts
-from quadlake.session import materialize
 from quadlake.settings import MediaRules
 from quadlake.sinks.store import Draft, TableStore
 from quadlake.sources.landed import SCHEMAS
@@ -31,7 +31,7 @@ ACCOUNT_DAY = Table(
 )
 CLEAN_EVENT = Table(
     "clean_event",
-    ("event_id", "digest"),
+    ("event_id", "event_time", "digest"),
     plain_fields(f"{SCHEMAS['media_events']}, event_date date, digest binary"),
 )
 
@@ -53,11 +53,13 @@ def append_closed_hours(
 
     Starts that still come for such an hour are dropped.
     """
+
+    def write(draft: Draft, hours: DataFrame, _: int) -> None:
+        draft.append(CLOSED_HOURLY, hours)
+
     starts = video_starts(events, rules).withColumn("instant", to_instant(F.col("event_time")))
     counts = hourly_counts(starts.withWatermark("instant", patience), F.window("instant", "1 hour"))
-    return into_store(
-        counts, store, CLOSED_HOURLY.name, lambda draft, hours, _: draft.append(CLOSED_HOURLY, hours)
-    )
+    return into_store(counts, store, CLOSED_HOURLY.name, write)
 
 
 def keep_account_days_current(
@@ -81,26 +83,27 @@ def keep_account_days_current(
 def store_events_once(events: DataFrame, store: TableStore) -> DataStreamWriter:
     """Append each event once. Deliveries that differ only in ``stored_at`` are one event.
 
-    A SHA-256 digest stands for an event's content. A batch is compared with the stored ids and
+    A SHA-256 digest stands for an event's texts. A batch is compared with the stored ids and
     digests of its own dates alone, never with the event texts or the rest of history.
     """
-    content = [name for name in events.columns if name != "stored_at"]
-    # Each value follows its length, which keeps null, empty and adjoining values apart.
-    texts = [F.col(name).cast("string") for name in content]
-    framed = [F.concat_ws(":", F.octet_length(text), text) for text in texts]
-    digest = F.unhex(F.sha2(F.concat_ws(";", *framed), 256))
+    # Each text follows its length, which keeps null, empty and adjoining texts apart.
+    texts = [name for name, kind in events.dtypes if kind == "string"]
+    framed = F.concat_ws(";", *(F.concat_ws(":", F.octet_length(name), name) for name in texts))
+    digested = events.select("*", event_date(), F.unhex(F.sha2(framed, 256)).alias("digest"))
 
     def write(draft: Draft, deliveries: DataFrame, _: int) -> None:
-        distinct = deliveries.groupBy(content).agg(F.min("stored_at").alias("stored_at"))
-        batch = materialize(distinct.select("*", event_date(), digest.alias("digest")))
-        stored = within_range_of(draft.read(CLEAN_EVENT), batch, "event_date")
-        draft.append(CLEAN_EVENT, not_yet_stored(batch, stored, CLEAN_EVENT.key))
+        batch, in_span = with_span(deliveries, "event_date")
+        distinct = keep_first(batch, CLEAN_EVENT.key, ["stored_at"])
+        stored = draft.read(CLEAN_EVENT).where(in_span)
+        draft.append(CLEAN_EVENT, not_yet_stored(distinct, stored, CLEAN_EVENT.key))
 
-    return into_store(events, store, CLEAN_EVENT.name, write)
+    return into_store(digested, store, CLEAN_EVENT.name, write)
 
 
 def add_new_links(entries: DataFrame, store: TableStore, rules: MediaRules) -> DataStreamWriter:
     """Append the links of each batch of entries that aren't stored yet."""
-    return into_store(
-        entries, store, LINK.name, lambda draft, rows, batch: insert_links(draft, rows, rules, batch)
-    )
+
+    def write(draft: Draft, delivered: DataFrame, batch: int) -> None:
+        insert_links(draft, delivered, rules, batch)
+
+    return into_store(entries, store, LINK.name, write)

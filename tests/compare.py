@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
+from quadlake.model import Table
+from quadlake.sinks.store import TableStore
 from quadlake.sources.landed import SCHEMAS
 
 SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
@@ -33,6 +36,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order(frame.select(*columns or "*").collect())
 
 
+def contents(store: TableStore, tables: Sequence[Table]) -> dict[str, list[tuple]]:
+    """The sorted rows of each live table."""
+    return {table.name: rows_of(store.read(table)) for table in tables}
+
+
 def assert_matches_sql(frame: DataFrame, folder: Path | str, sql: str) -> None:
     """Names, types and rows must agree; only floats may differ, in their last digits."""
     columns, expected = run_sql(folder, sql)

@@ -9,9 +9,10 @@ import pytest
 
 from quadlake.session import build_session
 from quadlake.sinks.store import TableStore
+from tests.campus import Campus
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark():
     """A session in a zone with daylight saving time, so that any use of the zone shows."""
     settings = {
@@ -30,6 +31,25 @@ def sample_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def configure(spark):
+    """Changes session settings for one test."""
+    earlier = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            earlier.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    change(earlier)
+
+
+@pytest.fixture
+def campus() -> Campus:
+    return Campus()
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "tables"))
