@@ -27,6 +27,7 @@ from quadlake.operators.incremental import not_yet_stored
 from quadlake.plans.catalog.courses import is_available
 from quadlake.plans.catalog.publication import stored_dates, with_published_at
 from quadlake.plans.catalog.terms import unparsed_values
+from quadlake.plans.catalog.usage import daily_usage, usage_records
 from quadlake.plans.gathered import Gathered
 from quadlake.plans.responses.retries import STANDARD_POLICY, failing_pages
 from quadlake.plans.runs.history import warehouse_date
@@ -48,14 +49,9 @@ def refresh_catalog(data: Gathered, store: TableStore) -> JobResult:
     settings = data.settings
     if settings.require_complete:
         _cancel_if_incomplete(data.log)
+    warehouse_time = _warehouse_time(data)
     draft = store.draft()
-    rejected = _load_tables(data, draft)
-    *_, warehouse_time = side_by_side(
-        data.spark,
-        lambda: draft.replace(CATALOG_QUARANTINE, rejected),
-        lambda: draft.replace(CATALOG_FINDING, _findings(data)),
-        lambda: _warehouse_time(data),
-    )
+    draft.replace(CATALOG_QUARANTINE, _load_tables(data, draft))
     release = draft.publish()
     if settings.write_csv:
         export_csv(store, {table: release.read(table) for table in CATALOG_TABLES})
@@ -95,8 +91,9 @@ def _load_tables(data: Gathered, draft: Draft) -> DataFrame:
 def _load_courses(data: Gathered, draft: Draft) -> DataFrame:
     """Publication times come from the landed course table, else the live one, else the audit."""
     data.reusing("courses", "publications", "fetched_accounts")
-    rejected = side_by_side(
+    _, *rejected = side_by_side(
         data.spark,
+        lambda: draft.replace(CATALOG_FINDING, _findings(data)),
         lambda: replace_with_valid(draft, TERM, data.terms),
         lambda: replace_with_valid(draft, ACCOUNT, data.accounts),
     )
@@ -108,9 +105,9 @@ def _load_courses(data: Gathered, draft: Draft) -> DataFrame:
 
 def _usage_of_available_courses(data: Gathered) -> DataFrame:
     available = data.courses.where(is_available()).select("course_id")
-    usage = skew_join(data.usage, available, ["course_id"], "left_semi")
+    pages = skew_join(data.activity_pages, available, ["course_id"], "left_semi")
     # Nothing points at these ids, so they are unique but not worth a global sort.
-    return usage.withColumn("id", F.monotonically_increasing_id() + 1)
+    return daily_usage(usage_records(pages)).withColumn("id", F.monotonically_increasing_id() + 1)
 
 
 def _findings(data: Gathered) -> DataFrame:

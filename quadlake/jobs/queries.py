@@ -17,7 +17,7 @@ from quadlake.functions.times import utc_literal
 from quadlake.jobs import catalog, media, migration, readback, retention, run_log, runner, tools
 from quadlake.jobs.drills import run_until_written
 from quadlake.jobs.loading import export_csv, replace_all
-from quadlake.operators.constraints import conform
+from quadlake.operators.constraints import conform, problem_counts
 from quadlake.plans.gathered import Gathered
 from quadlake.settings import DEFAULT_LOAD_TIMES, DEFAULTS, MediaRules, Settings, midnight
 from quadlake.sinks.store import TableStore
@@ -51,6 +51,15 @@ def catalog_full_refresh(
     return readback.written_courses(store.live())
 
 
+def catalog_quarantine_reasons(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Refresh the catalog, and count the quarantined rows per table and rule that they break."""
+    store = TableStore.in_scratch(spark)
+    catalog.refresh_catalog(Gathered(spark, folder, settings), store)
+    return problem_counts(store.read(model.CATALOG_QUARANTINE))
+
+
 def catalog_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the gathered, unvalidated catalog as CSV, and measure what reads back."""
     data = Gathered(spark, folder).reusing("courses", "enrollment_records")

@@ -8,7 +8,6 @@ from quadlake.jobs.loading import export_csv, replace_with_valid
 from quadlake.jobs.outcome import JobResult, SourceStatus
 from quadlake.model import MEETING, PLACEMENT, TOOL_QUARANTINE, TOOL_TABLES
 from quadlake.plans.gathered import Gathered
-from quadlake.session import side_by_side
 from quadlake.sinks.store import TableStore
 
 logger = logging.getLogger(__name__)
@@ -19,11 +18,8 @@ def refresh_tools(data: Gathered, store: TableStore) -> JobResult:
 
     Rows are numbered before they are validated, so a quarantined row keeps its id.
     """
-    draft = store.draft()
-    placements = data.placements
-    rejected, meetings = side_by_side(
-        data.spark, lambda: replace_with_valid(draft, PLACEMENT, placements), lambda: data.meetings
-    )
+    meetings, draft = data.meetings, store.draft()
+    rejected = replace_with_valid(draft, PLACEMENT, data.placements)
     draft.replace(TOOL_QUARANTINE, rejected.union(replace_with_valid(draft, MEETING, meetings)))
     release = draft.publish()
     if data.settings.write_csv:

@@ -26,7 +26,8 @@ def skew_join(
     Adaptive execution splits a hot key over many tasks, but only if both sides are shuffled for
     the join itself and no later step counts on the join's partitioning. A plain join to a
     dimension that was just de-duplicated on the key meets neither condition. A null-safe join
-    partitions on expressions of its own, which no step before or after shares, so it meets both.
+    partitions on expressions that no grouping shares, so it meets both. Two such joins on one
+    key do share them: join their dimensions to each other first.
     """
     theirs = {name: f"_dimension_{name}" for name in key}
     same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in theirs.items()]

@@ -13,6 +13,7 @@ from quadlake.model import Field, Table
 from quadlake.operators.combine import skew_join, union_all
 
 _INT32_MIN, _INT32_MAX = -(2**31), 2**31 - 1
+_REASON_SEPARATOR = "; "
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
@@ -47,8 +48,8 @@ def with_reason(
             rows = skew_join(rows, keys, [field.name], "left")
             is_orphan = F.isnotnull(field.name) & F.isnull(found)
             broken.append(F.when(is_orphan, f"{field.parent.name} is missing"))
-    reason = F.when(F.coalesce(*broken).isNotNull(), F.concat_ws("; ", *broken)) if broken else None
-    return rows.select(*columns, F.lit(reason).cast("string").alias("reason"))
+    reason = F.nullif(F.concat_ws(_REASON_SEPARATOR, *broken), F.lit(""))
+    return rows.select(*columns, reason.alias("reason"))
 
 
 def as_problems(judged: DataFrame, table: Table) -> DataFrame:
@@ -60,6 +61,17 @@ def as_problems(judged: DataFrame, table: Table) -> DataFrame:
     )
 
 
+def problem_counts(problems: DataFrame) -> DataFrame:
+    """Per table and broken rule, the rows of a problem table, and those that break no other."""
+    reasons = F.split("reason", _REASON_SEPARATOR)
+    single = problems.select(
+        "table_name", F.explode(reasons).alias("reason"), (F.size(reasons) == 1).alias("is_sole")
+    )
+    return single.groupBy("table_name", "reason").agg(
+        F.count("*").alias("row_count"), F.count_if("is_sole").alias("sole_reason")
+    )
+
+
 def null_counts(rows: DataFrame, table: Table) -> DataFrame:
     """For each required column the number of nulls, and whether it has nothing else."""
 

@@ -103,7 +103,7 @@ def tool_adoption_by_account(spark: SparkSession, folder: str) -> DataFrame:
 
 def meetings_weekly_by_account(spark: SparkSession, folder: str) -> DataFrame:
     """Online meetings, their hosts and their courses per account and week."""
-    return technology.account_meeting_weeks(Gathered(spark, folder).held_meetings)
+    return technology.account_meeting_weeks(Gathered(spark, folder).course_meetings)
 
 
 def course_technology_profile(
@@ -111,5 +111,5 @@ def course_technology_profile(
 ) -> DataFrame:
     """Each course's students, site activity, video use, tools and meetings side by side."""
     data = Gathered(spark, folder, settings)
-    use = technology.course_use(data.courses, data.usage, data.counted_starts, data.held_meetings)
+    use = technology.course_use(data.courses, data.usage, data.counted_starts, data.course_meetings)
     return technology.course_profiles(use, data.students, data.link_records, data.placed_tools)

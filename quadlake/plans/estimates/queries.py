@@ -51,5 +51,5 @@ def course_usage_clusters(
 ) -> DataFrame:
     """The courses sorted into five learned types by site activity, video starts and meetings."""
     data = Gathered(spark, folder, settings)
-    use = course_use(data.courses, data.usage, data.counted_starts, data.held_meetings)
+    use = course_use(data.courses, data.usage, data.counted_starts, data.course_meetings)
     return clusters.with_clusters(use.select("course_id", *USE_COUNTS), USE_COUNTS, USAGE_TYPES)

@@ -19,7 +19,7 @@ from quadlake.sources.landed import read_landed, spread_for_parsing
 class Gathered:
     """The gathered, still unvalidated tables of one folder.
 
-    Each property is a lazy plan, except for the numbered ``placements`` and ``meetings``.
+    Each property is a lazy plan, except for ``placements`` and the two kinds of meetings.
     ``*_records`` are the raw elements, before anything is dropped or de-duplicated. ``inputs``
     stand in for the folder's tables of the same name, so an input may come from any Spark source.
     """
@@ -171,12 +171,16 @@ class Gathered:
         return meetings.meeting_pages(self.log)
 
     @cached_property
-    def held_meetings(self) -> DataFrame:
-        return meetings.held_meetings(self.placed_tools, self.meeting_pages)
+    def course_meetings(self) -> DataFrame:
+        self.reusing("placed_tools", "meeting_pages")
+        return meetings.course_meetings(self.placed_tools, self.meeting_pages)
 
     @cached_property
     def meetings(self) -> DataFrame:
-        return meetings.numbered_meetings(self.placements, self.meeting_pages)
+        numbered, pages = side_by_side(
+            self.spark, lambda: self.placements, lambda: materialize(self.meeting_pages)
+        )
+        return meetings.numbered_meetings(numbered, pages)
 
 
 _PROPERTY_OF_TABLE = {

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadlake.functions.html_forms import decode_attribute, first_form_tags, raw_attribute
 from quadlake.functions.text import script_value
 from quadlake.operators.dedupe import keep_last
+from quadlake.sources.pages import course_request_key
 
 # The keys under which the session script holds the session id and the anti-forgery token.
 SESSION_KEY = "scid"
@@ -36,11 +37,44 @@ def form_fields(launch_pages: DataFrame) -> DataFrame:
 
 def session_values(launch_pages: DataFrame) -> DataFrame:
     """Each session page's id and token. A course's meetings can be fetched only with both."""
-    sessions = launch_pages.where(F.col("step") == "session").select(
-        "page_id",
-        "course_id",
-        script_value(F.col("html"), SESSION_KEY).alias("scid"),
-        script_value(F.col("html"), TOKEN_KEY).alias("xsrf_token"),
+    sessions = _with_session_values(launch_pages.where(F.col("step") == "session"))
+    ready = _has_both_values().alias("ready")
+    return sessions.select("page_id", "course_id", "scid", "xsrf_token", ready)
+
+
+def launch_outcomes(courses: DataFrame, launch_pages: DataFrame, announced: DataFrame) -> DataFrame:
+    """``courses`` with the first step at which no launch got through; ``fetched`` if none failed.
+
+    The steps are opening the tool, finding a form, reading both session values, and getting a
+    first page of meetings, which ``announced`` has.
+    """
+    has_form = (F.col("step") == "form") & first_form_tags(F.col("html")).isNotNull()
+    is_ready = (F.col("step") == "session") & _has_both_values()
+    launches = (
+        _with_session_values(launch_pages)
+        .groupBy("course_id")
+        .agg(F.bool_or(has_form).alias("has_form"), F.bool_or(is_ready).alias("ready"))
+    )
+    outcome = (
+        F.when(F.isnull("has_form"), "not_opened")
+        .when(~F.col("has_form"), "no_form")
+        .when(~F.col("ready"), "no_session")
+        .when(F.isnull("total"), "no_pages")
+        .otherwise("fetched")
+    )
+    return (
+        courses.select("*", course_request_key())
+        .join(launches, "course_id", "left")
+        .join(announced, "request_key", "left")
+        .select(*courses.columns, outcome.alias("outcome"), F.col("total").alias("meetings"))
     )
-    both_filled = (F.col("scid") != "") & (F.col("xsrf_token") != "")
-    return sessions.withColumn("ready", both_filled.eqNullSafe(True))
+
+
+def _with_session_values(pages: DataFrame) -> DataFrame:
+    html = F.col("html")
+    values = {"scid": script_value(html, SESSION_KEY), "xsrf_token": script_value(html, TOKEN_KEY)}
+    return pages.withColumns(values)
+
+
+def _has_both_values() -> Column:
+    return ((F.col("scid") != "") & (F.col("xsrf_token") != "")).eqNullSafe(True)

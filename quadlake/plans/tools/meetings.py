@@ -29,42 +29,44 @@ def meeting_pages(log: DataFrame) -> DataFrame:
     return pages.select("request_key", "page", "payload.result.*")
 
 
-def held_meetings(placements: DataFrame, pages: DataFrame) -> DataFrame:
-    """Each placement of the meeting tool with each meeting that its course's pages list."""
-    pages = materialize(pages)
-    meeting_tools = placements.where(F.upper("label") == MEETING_TOOL_LABEL)
-    readers = meeting_tools.withColumn("request_key", course_request_key()).drop("page", "position")
-    listed = skew_join(_expected_only(pages), readers, ["request_key"]).select(
-        *readers.columns, "page", F.posexplode("list").alias("position", "meeting")
-    )
-    return listed.select(
-        *readers.columns,
-        "page",
-        "position",
-        F.col("meeting.meetingId").alias("meeting_id"),
-        F.col("meeting.hostId").alias("host_id"),
-        parse_plain_time(F.col("meeting.startTime")).alias("start_time"),
-        "meeting.status",
+def announced_pages(pages: DataFrame) -> DataFrame:
+    """Each course's ``total`` and ``expected_pages``, if its first page states them sensibly."""
+    first = pages.where((F.col("page") == 1) & (F.col("total") >= 0) & (F.col("pageSize") > 0))
+    return first.selectExpr(
+        "request_key", "total", "(total + pageSize - 1) DIV pageSize AS expected_pages"
     )
 
 
+def meeting_courses(placements: DataFrame) -> DataFrame:
+    """Each course that shows the meeting tool, in however many tabs, with its account."""
+    return _of_meeting_tool(placements).select("course_id", "account_id").distinct()
+
+
+def course_meetings(placements: DataFrame, pages: DataFrame) -> DataFrame:
+    """The listed meetings of each of those courses."""
+    return _with_meetings(meeting_courses(placements), pages)
+
+
 def numbered_meetings(placements: DataFrame, pages: DataFrame) -> DataFrame:
-    """The meetings of numbered placements, with ids from 0 by placement and listed order."""
+    """Its course's meetings for each placement of the meeting tool, numbered from 0 as listed."""
     order = ["placement_id", "page", "position"]
-    meetings = held_meetings(placements, pages)
-    narrow = meetings.select(*order, "meeting_id", "host_id", "start_time", "status")
-    return number_rows(narrow, order, "id", first=0).select(MEETING.columns)
+    owners = _of_meeting_tool(placements).select("course_id", "placement_id")
+    meetings = _with_meetings(owners, pages).drop("course_id")
+    return number_rows(meetings, order, "id", first=0).select(MEETING.columns)
 
 
 def page_coverage(pages: DataFrame) -> DataFrame:
     """For each course, the pages that it should have, those that landed, and the first gap."""
     pages = materialize(pages.withColumn("meetings", F.array_size("list")).drop("list"))
-    landed = _expected_only(pages).groupBy("request_key").agg(
-        F.count("*").alias("landed_pages"), F.sum("meetings").alias("listed_meetings")
+    announced = announced_pages(pages)
+    landed = (
+        _expected_only(pages, announced.drop("total"))
+        .groupBy("request_key")
+        .agg(F.count("*").alias("landed_pages"), F.sum("meetings").alias("listed_meetings"))
     )
     gap = F.when(F.col("first_missing") <= F.col("expected_pages"), F.col("first_missing"))
     return (
-        with_totals(announced_pages(pages), ["request_key"], landed)
+        with_totals(announced, ["request_key"], landed)
         .join(first_missing(pages, ["request_key"], "page"), "request_key")
         .select(
             *("request_key", "total", "expected_pages", "landed_pages"),
@@ -74,14 +76,26 @@ def page_coverage(pages: DataFrame) -> DataFrame:
     )
 
 
-def announced_pages(pages: DataFrame) -> DataFrame:
-    """Each course's ``total`` and ``expected_pages``, if its first page states them sensibly."""
-    first = pages.where((F.col("page") == 1) & (F.col("total") >= 0) & (F.col("pageSize") > 0))
-    return first.selectExpr(
-        "request_key", "total", "(total + pageSize - 1) DIV pageSize AS expected_pages"
+def _of_meeting_tool(placements: DataFrame) -> DataFrame:
+    return placements.where(F.upper("label") == MEETING_TOOL_LABEL)
+
+
+def _with_meetings(owners: DataFrame, pages: DataFrame) -> DataFrame:
+    readers = owners.select("*", course_request_key()).join(announced_pages(pages), "request_key")
+    listed = _expected_only(pages, readers.drop("total")).select(
+        *owners.columns, "page", F.posexplode("list").alias("position", "meeting")
+    )
+    return listed.select(
+        *owners.columns,
+        "page",
+        "position",
+        F.col("meeting.meetingId").alias("meeting_id"),
+        F.col("meeting.hostId").alias("host_id"),
+        parse_plain_time(F.col("meeting.startTime")).alias("start_time"),
+        "meeting.status",
     )
 
 
-def _expected_only(pages: DataFrame) -> DataFrame:
-    with_count = skew_join(pages, announced_pages(pages).drop("total"), ["request_key"])
+def _expected_only(pages: DataFrame, announced: DataFrame) -> DataFrame:
+    with_count = skew_join(pages, announced, ["request_key"])
     return with_count.where(F.col("page").between(1, F.col("expected_pages")))

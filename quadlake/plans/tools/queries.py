@@ -48,3 +48,13 @@ def launch_form_fields(spark: SparkSession, folder: str) -> DataFrame:
 def launch_script_values(spark: SparkSession, folder: str) -> DataFrame:
     """The two session values of each launch script, and whether both are there."""
     return launch.session_values(Gathered(spark, folder).landed("launch_pages"))
+
+
+def meeting_launch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """For each course with the meeting tool, the step at which fetching its meetings stopped."""
+    data = Gathered(spark, folder)
+    return launch.launch_outcomes(
+        meetings.meeting_courses(data.placed_tools),
+        data.landed("launch_pages"),
+        meetings.announced_pages(data.meeting_pages),
+    )

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -42,11 +44,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may fall back on a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and context.master.split("[")[0] != "local":
+    configured, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if not in_use or posixpath.normpath(urlsplit(configured).path) not in in_use:
+            context.setCheckpointDir(configured)
+    elif not in_use:
+        if context.master.split("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="quadlake-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="quadlake-"))
     return context.getCheckpointDir()
 
 

@@ -28,6 +28,9 @@ from quadlake.sinks.manifests import Manifests
 # An upsert rewrites the table once this many wait to be folded into it.
 _MAX_PENDING_UPSERTS = 16
 
+# Once appends have given a table more folders than this, the smaller half become one.
+_MAX_PARTS = 32
+
 
 class TableStore:
     """The tables under ``root``.
@@ -98,16 +101,10 @@ class Release:
     def read(self, table: Table) -> DataFrame:
         """The table's rows as they were written; a table that doesn't exist has none."""
         entry = self._entry(table)
-        spark, file_format = self.store.spark, self.store.file_format
-        if entry["parts"]:
-            rows = file_format.read(spark, entry["schema"], self._paths(entry["parts"]))
-        else:
-            rows = spark.sql(f"SELECT inline(CAST(array() AS array<struct<{entry['schema']}>>))")
-            rows = rows.limit(0)
+        rows = self._scan(entry["schema"], entry["parts"])
         if not entry["upserts"]:
             return rows
-        versioned = f"{entry['schema']}, _version int"
-        versions = file_format.read(spark, versioned, self._paths(entry["upserts"]))
+        versions = self._scan(f"{entry['schema']}, _version int", entry["upserts"])
         unchanged = skew_join(rows, versions.select(*table.key), table.key, "left_anti")
         if len(entry["upserts"]) > 1:
             versions = keep_last(versions, table.key, ["_version"])
@@ -125,6 +122,12 @@ class Release:
     def _entry(self, table: Table) -> dict:
         return self._tables.get(table.name) or _new_entry(table, [])
 
+    def _scan(self, schema: str, parts: list[dict]) -> DataFrame:
+        spark = self.store.spark
+        if not parts:
+            return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
+        return self.store.file_format.read(spark, schema, self._paths(parts))
+
     def _paths(self, parts: list[dict]) -> list[str]:
         return [f"{self.store.root}/{part['folder']}" for part in parts]
 
@@ -151,7 +154,10 @@ class Draft(Release):
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add ``rows`` to the table, and return their number."""
-        return self._add(table, "parts", _as_table(rows, table))
+        appended = self._add(table, "parts", _as_table(rows, table))
+        if len(self._entry(table)["parts"]) > _MAX_PARTS:
+            self._join_small_parts(table)
+        return appended
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Store ``rows``, one per key, in place of the stored rows with their keys.
@@ -166,11 +172,7 @@ class Draft(Release):
         version = F.lit(len(pending))
         self._add(table, "upserts", _as_table(rows, table).withColumn("_version", version))
         if len(pending) >= _MAX_PENDING_UPSERTS:
-            self.compact(table)
-
-    def compact(self, table: Table) -> None:
-        """Rewrite the table as one folder of well-sized files, with the same rows."""
-        self.replace(table, self.read(table).hint("rebalance"))
+            self.replace(table, self.read(table))
 
     def publish(self) -> Release:
         """Switch all changes live at once. A draft without changes publishes nothing."""
@@ -189,6 +191,12 @@ class Draft(Release):
             entry[kind].append(part)
         return part["rows"]
 
+    def _join_small_parts(self, table: Table) -> None:
+        entry = self._entry(table)
+        by_size = sorted(entry["parts"], key=lambda part: part["rows"])
+        small, large = by_size[: _MAX_PARTS // 2], by_size[_MAX_PARTS // 2 :]
+        entry["parts"] = [*large, self._write(table, self._scan(entry["schema"], small))]
+
     def _write(self, table: Table, rows: DataFrame) -> dict:
         folder = f"{table.name}/{self.number + 1:06d}-{uuid.uuid4().hex[:12]}"
         written = Observation()

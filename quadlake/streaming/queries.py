@@ -10,7 +10,7 @@ from quadlake.settings import DEFAULTS, Settings
 from quadlake.sinks.store import TableStore
 from quadlake.sources.landed import read_landed
 from quadlake.streaming import responses, video
-from quadlake.streaming.replay import replay, replay_in_order
+from quadlake.streaming.replay import one_state_store_per_core, replay, replay_in_order
 from quadlake.streaming.sink import drain
 
 
@@ -28,8 +28,9 @@ def stream_closed_hours(
 ) -> DataFrame:
     """The hourly counts that were appended as each hour closed; open hours give no rows."""
     store = TableStore.in_scratch(spark)
-    for events in replay_in_order(spark, folder, "media_events", "event_time"):
-        drain(video.append_closed_hours(events, store, settings.media))
+    with one_state_store_per_core(spark):
+        for events in replay_in_order(spark, folder, "media_events", "event_time"):
+            drain(video.append_closed_hours(events, store, settings.media))
     return store.read(video.CLOSED_HOURLY)
 
 

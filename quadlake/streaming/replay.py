@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,3 +51,19 @@ def replay_in_order(
     for has_begun, has_ended in zip(is_past, is_past[1:]):
         rows.where(has_begun & ~has_ended).write.parquet(f"{staging}/{table}.parquet", "append")
         yield stream_landed(spark, staging, table)
+
+
+@contextmanager
+def one_state_store_per_core(spark: SparkSession) -> Iterator[None]:
+    """Size the state of a stream that starts inside this block for the cluster as it is now.
+
+    Spark keeps a state store per shuffle partition and saves each after every batch. A lasting
+    stream needs room to grow, but for a replay the spare ones are pure overhead.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(configured), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)

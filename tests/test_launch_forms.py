@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from html.parser import HTMLParser
 
-from quadlake.plans.tools.launch import form_fields
+from quadlake.plans.tools.launch import form_fields, launch_outcomes
 from quadlake.plans.tools.queries import launch_form_fields
 from tests.campus import frame
 from tests.compare import in_order, rows_of, run_sql
@@ -59,6 +59,27 @@ def test_character_references_are_decoded_once():
     assert_fields({f'<form><input name=x value="{raw}">': {"x": v} for raw, v in values.items()})
 
 
+def test_a_course_is_stuck_at_the_first_step_that_none_of_its_launches_passed(campus):
+    form, script = "<form></form>", 'scid "a"\nX-XSRF-TOKEN "b"'
+    seen = {
+        2: [("form", "<!-- <form> -->"), ("form", None), ("session", form + script)],
+        3: [("form", form + script), ("session", 'scid "a"')],
+        4: [("form", None), ("form", form), ("session", None), ("session", script)],
+        5: [("form", form), ("session", script)],
+    }
+    pages = [(course_id, "t", *page) for course_id, steps in seen.items() for page in steps]
+    campus.add("launch_pages", *((page_id, *page) for page_id, page in enumerate(pages)))
+    courses = frame("course_id bigint", zip(range(1, 6)))
+    announced = frame("request_key string, total bigint", [("5", 0)])
+    assert rows_of(launch_outcomes(courses, campus.table("launch_pages"), announced)) == [
+        (1, "not_opened", None),
+        (2, "no_form", None),
+        (3, "no_session", None),
+        (4, "no_pages", None),
+        (5, "fetched", 0),
+    ]
+
+
 class FirstForm(HTMLParser):
     def __init__(self):
         super().__init__()

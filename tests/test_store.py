@@ -95,6 +95,14 @@ def test_upserts_act_like_a_dictionary_across_a_rewrite(store):
     assert len(draft.folders(ITEM.name)) < 5
 
 
+def test_many_appends_leave_few_folders(store):
+    draft = store.draft()
+    for key in range(35):
+        draft.append(ITEM, items((key, "x")))
+    assert rows_of(draft.read(ITEM)) == [(key, "x") for key in range(35)]
+    assert len(draft.folders(ITEM.name)) <= 20
+
+
 def test_every_value_survives_csv(store):
     columns = "id bigint, a string, b string, time timestamp_ntz, day date"
     table = Table("mixed", (), plain_fields(columns))
