@@ -26,6 +26,13 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{DATE_SHAPE}\z"), text.try_cast("date"))
 
 
+def parse_dates(texts: Column) -> Column:
+    """``parse_date`` of each element. One match vouches for a whole array that is well shaped."""
+    is_shaped = F.array_join(texts, "|").rlike(rf"\A{DATE_SHAPE}(?:\|{DATE_SHAPE})*+\z")
+    one_by_one = F.transform(texts, parse_date)
+    return F.when(is_shaped, texts.try_cast("array<date>")).otherwise(one_by_one)
+
+
 def parse_utc_time(text: Column) -> Column:
     """A real time shaped exactly like 2020-03-01T09:30:00Z, else null."""
     return F.when(text.rlike(rf"\A{DATE_SHAPE}T{CLOCK_SHAPE}Z\z"), text.try_cast("timestamp_ntz"))

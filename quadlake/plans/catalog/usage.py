@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadlake.functions.text import digits_id, segment_after
-from quadlake.functions.times import parse_date
+from quadlake.functions.times import parse_dates
 from quadlake.model import USAGE
 from quadlake.operators.combine import skew_join
 from quadlake.operators.dedupe import repeated_keys
-from quadlake.sources.pages import answered, read_pages
+from quadlake.sources.pages import answered, first_per_page, usable_responses
 
 PAGE_SCHEMA = "array<struct<date: string, views: bigint, participations: bigint>>"
 
@@ -21,35 +21,43 @@ def activity_course() -> Column:
 
 
 def activity_pages(log: DataFrame) -> DataFrame:
-    """Each page's ``request_key``, its ``course_id`` if the URL gives one, and its ``days``.
+    """Each page's ``request_key``, its ``course_id`` if the URL gives one, and its typed days.
 
-    A page is ``plain`` if it is its course's only one and names each date once, as most are.
+    The days are three parallel arrays, which shuffle far smaller than an array of rows. A page
+    is ``plain`` if it is its course's only one and names each date once, as most are.
     """
-    pages = read_pages(log, "activity", PAGE_SCHEMA).select(
-        "request_key", activity_course(), F.col("payload").alias("days")
+    typed = usable_responses(log, "activity", PAGE_SCHEMA).select(
+        *("request_key", "page", "response_id"),
+        activity_course(),
+        parse_dates(F.col("payload.date")).alias("usage_date"),
+        *("payload.views", "payload.participations"),
     )
-    dates = F.col("days.date")
-    is_plain = F.isnull("pages") & (F.array_size(F.array_distinct(dates)) == F.array_size(dates))
-    judged = skew_join(pages, _courses_with_several_pages(log), ["course_id"], "left")
-    return judged.select(*pages.columns, is_plain.alias("plain"))
+    has_no_repeats = F.array_size(F.array_distinct("usage_date")) == F.array_size("usage_date")
+    several = _courses_with_several_pages(log)
+    return skew_join(first_per_page(typed), several, ["course_id"], "left").select(
+        "request_key", *USAGE.columns, (F.isnull("pages") & has_no_repeats).alias("plain")
+    )
+
+
+def reported_days() -> Column:
+    """A page's parallel arrays as one array of days."""
+    return F.arrays_zip("usage_date", "views", "participations")
 
 
 def usage_records(pages: DataFrame) -> DataFrame:
-    """One typed row per reported day, repeats and unknown courses included."""
-    days = pages.select("course_id", "plain", F.inline("days"))
-    return days.withColumn("usage_date", parse_date(F.col("date"))).select(*USAGE.columns, "plain")
+    """One row per reported day, repeats and unknown courses included."""
+    return pages.select("course_id", F.inline(reported_days()), "plain")
 
 
 def daily_usage(records: DataFrame) -> DataFrame:
     """The distinct records that have a course. A day with conflicting counts keeps each.
 
-    The dated rows of a plain page can't have a twin. They skip the shuffle, and so also stay
-    together for whatever sums them by course.
+    The rows of a plain page can't have a twin. They skip the shuffle, and so also stay together
+    for whatever sums them by course.
     """
     known = records.where(F.col("course_id").isNotNull())
-    is_unique = F.col("plain") & F.isnotnull("usage_date")
-    doubtful = known.where(~is_unique).select(USAGE.columns)
-    return known.where(is_unique).select(USAGE.columns).union(doubtful.distinct())
+    doubtful = known.where(~F.col("plain")).drop("plain")
+    return known.where("plain").drop("plain").union(doubtful.distinct())
 
 
 def usage_totals(usage: DataFrame) -> DataFrame:

@@ -7,11 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quadlake.functions.times import parse_date, utc_literal, week_start
+from quadlake.functions.times import utc_literal, week_start
 from quadlake.operators.combine import skew_join, with_totals
 from quadlake.operators.dedupe import top_per_key
 from quadlake.plans.catalog.courses import is_available
-from quadlake.plans.catalog.usage import usage_totals
+from quadlake.plans.catalog.usage import reported_days, usage_totals
 from quadlake.plans.dashboards.people import ACCOUNT_TERM, student_counts
 from quadlake.session import materialize
 from quadlake.settings import midnight
@@ -86,10 +86,10 @@ def unvisited_courses(
     """
     now = utc_literal(midnight(run_time))
     today = now.cast("date")
-    day = parse_date(F.col("date"))
+    day = F.col("usage_date")
     last_view = F.max(F.when((F.col("views") > 0) & (day < today), day)).alias("last_view_date")
     visits = materialize(
-        activity_pages.select("request_key", "course_id", F.inline_outer("days"))
+        activity_pages.select("request_key", "course_id", F.inline_outer(reported_days()))
         .groupBy("request_key", "course_id")
         .agg(last_view)
     )

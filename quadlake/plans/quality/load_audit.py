@@ -11,28 +11,34 @@ from quadlake.operators.combine import union_all
 
 def record_fates(courses: DataFrame, enrollments: DataFrame, usage: DataFrame) -> DataFrame:
     """Per table, the records dropped for each reason and those kept; one pass per source."""
-    lines = [
-        (courses, [_line(COURSE, "course_id", F.col("has_students"))]),
-        (enrollments, [_line(ENROLLMENT, "enrollment_id"), _line(SECTION, "section_id")]),
-        (usage, [_line(USAGE, "course_id")]),
-    ]
+    has_course, has_students = F.isnotnull("course_id"), F.col("has_students")
+    kept_courses = F.count_distinct(F.when(has_students, F.col("course_id")))
+    doubtful_day = F.when(has_course & ~F.col("plain"), F.struct(*USAGE.columns))
+    kept_days = F.count_if(has_course & F.col("plain")) + F.count_distinct(doubtful_day)
     return union_all(
-        records.agg(F.array(*tables).alias("lines")).select(F.inline("lines"))
-        for records, tables in lines
+        [
+            _lines(courses, _line(COURSE, "course_id", kept_courses, ~has_students)),
+            _lines(
+                enrollments,
+                _line(ENROLLMENT, "enrollment_id", F.count_distinct("enrollment_id")),
+                _line(SECTION, "section_id", F.count_distinct("section_id")),
+            ),
+            _lines(usage, _line(USAGE, "course_id", kept_days)),
+        ]
     )
 
 
-def _line(table: Table, id_column: str, has_students: Column | bool = True) -> Column:
-    has_id = F.col(id_column).isNotNull()
-    is_loadable = has_id & has_students
-    others = [name for name in table.key or table.columns if name != id_column]
-    identity = F.struct(id_column, *others) if others else F.col(id_column)
-    kept = F.count_distinct(F.when(is_loadable, identity))
+def _lines(records: DataFrame, *lines: Column) -> DataFrame:
+    return records.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+
+
+def _line(table: Table, id_column: str, kept: Column, is_empty: Column | bool = False) -> Column:
+    no_students = F.count_if(F.isnotnull(id_column) & is_empty)
     return F.struct(
         F.lit(table.name).alias("table_name"),
         F.count("*").alias("raw_records"),
-        F.count_if(~has_id).alias("no_id"),
-        F.count_if(has_id & ~is_loadable).alias("no_students"),
-        (F.count_if(is_loadable) - kept).alias("duplicates"),
+        F.count_if(F.isnull(id_column)).alias("no_id"),
+        no_students.alias("no_students"),
+        (F.count(id_column) - no_students - kept).alias("duplicates"),
         kept.alias("kept"),
     )

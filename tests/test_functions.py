@@ -6,6 +6,7 @@ import json
 import random
 import re
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,6 +77,13 @@ def test_times_must_be_real_and_exactly_shaped():
     )
 
 
+def test_an_array_of_dates_parses_like_its_elements():
+    texts = ["2020-02-29", "2019-02-29", "2020-3-1", "2020-03-01 ", "2020-03-01|2020-03-02", None]
+    arrays = [list(pair) for pair in product(texts, repeat=2)] + [[], texts[:1] * 50_000]
+    expected = [[date(2020, 2, 29) if v == texts[0] else None for v in array] for array in arrays]
+    assert applied(times.parse_dates, arrays, "array<string>") == expected
+
+
 def test_offset_times_move_to_utc():
     expected = {
         "2020-03-07 22:30:00.5-0400": at("03-08 02:30:00.5"),
