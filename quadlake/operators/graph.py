@@ -17,7 +17,7 @@ def ancestors(tree: DataFrame) -> DataFrame:
     ``tree`` has one row per node. A parent that isn't a node ends the path, and a cycle is gone
     through once. Each pass doubles the length of the paths that are still open.
     """
-    known = tree.join(tree.select(F.col("node").alias("parent")), "parent", "left_semi")
+    known = skew_join(tree, tree.select(F.col("node").alias("parent")), ["parent"], "left_semi")
     paths = tree.select("node", F.col("node").alias("ancestor"), F.lit(0).alias("distance"))
     longer = known.select("node", "parent", F.lit(1))
     reach = 1

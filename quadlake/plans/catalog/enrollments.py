@@ -13,10 +13,16 @@ from quadlake.sources.pages import LISTED_ORDER, first_per_page, usable_response
 STUDENT = "StudentEnrollment"
 TEACHER = "TeacherEnrollment"
 
-PAGE_SCHEMA = """struct<data: struct<course: struct<enrollmentsConnection: struct<
-    nodes: array<struct<
-        _id: string, state: string, type: string, section: struct<_id: string, name: string>,
-        user: struct<_id: string>, course: struct<_id: string>>>>>>>"""
+# The members of a node. Leaving its section out saves about a sixth of the parsing.
+_NODE_MEMBERS = """_id: string, state: string, type: string,
+    user: struct<_id: string>, course: struct<_id: string>"""
+_SECTION_MEMBER = "section: struct<_id: string, name: string>"
+
+
+def page_schema(*members: str) -> str:
+    """The schema of an enrollment page, given the wanted members of its connection."""
+    connection = f"enrollmentsConnection: struct<{', '.join(members)}>"
+    return f"struct<data: struct<course: struct<{connection}>>>"
 
 
 def is_active(role_type: str) -> Column:
@@ -24,14 +30,14 @@ def is_active(role_type: str) -> Column:
     return (F.col("role_type") == role_type) & (F.col("workflow_state") == "active")
 
 
-def enrollment_records(log: DataFrame) -> DataFrame:
+def enrollment_records(log: DataFrame, with_sections: bool = True) -> DataFrame:
     """Every node of the pages that count, flattened. An id that isn't digits becomes null."""
-    return _flatten(first_per_page(_node_lists(log)))
+    return _flatten(first_per_page(_node_lists(log, with_sections)))
 
 
 def enrollment_versions(log: DataFrame) -> DataFrame:
     """The same for every usable response, so also for pages that were fetched again."""
-    return _flatten(_node_lists(log))
+    return _flatten(_node_lists(log, with_sections=True))
 
 
 def identified(records: DataFrame) -> DataFrame:
@@ -41,7 +47,8 @@ def identified(records: DataFrame) -> DataFrame:
 
 def current_enrollments(records: DataFrame) -> DataFrame:
     """One row per enrollment: the last record that lists it, nulls included."""
-    return keep_last(identified(records), ENROLLMENT.key, LISTED_ORDER).select(ENROLLMENT.columns)
+    last = keep_last(identified(records), ENROLLMENT.key, LISTED_ORDER)
+    return last.select(*(name for name in ENROLLMENT.columns if name in records.columns))
 
 
 def active_students(enrollments: DataFrame) -> DataFrame:
@@ -64,21 +71,25 @@ def with_sis_ids(sections: DataFrame, section_dim: DataFrame) -> DataFrame:
     return sections.join(sis_ids, "section_id", "left")
 
 
-def _node_lists(log: DataFrame) -> DataFrame:
-    return usable_responses(log, "enrollments", PAGE_SCHEMA).select(
+def _node_lists(log: DataFrame, with_sections: bool) -> DataFrame:
+    members = f"{_NODE_MEMBERS}, {_SECTION_MEMBER}" if with_sections else _NODE_MEMBERS
+    schema = page_schema(f"nodes: array<struct<{members}>>")
+    return usable_responses(log, "enrollments", schema).select(
         "request_key", "page", "response_id", "payload.data.course.enrollmentsConnection.nodes"
     )
 
 
 def _flatten(pages: DataFrame) -> DataFrame:
-    nodes = pages.select("response_id", F.posexplode("nodes").alias("position", "node"))
-    return nodes.select(
-        *LISTED_ORDER,
-        digits_id(F.col("node._id")).alias("enrollment_id"),
-        digits_id(F.col("node.user._id")).alias("user_id"),
-        digits_id(F.col("node.course._id")).alias("course_id"),
-        digits_id(F.col("node.section._id")).alias("section_id"),
-        F.col("node.type").alias("role_type"),
-        F.col("node.state").alias("workflow_state"),
-        F.col("node.section.name").alias("section_name"),
-    )
+    listed = pages.select("response_id", F.posexplode("nodes").alias("position", "node"))
+    nodes = listed.select(*LISTED_ORDER, "node.*")
+    columns = {
+        "enrollment_id": digits_id(F.col("_id")),
+        "user_id": digits_id(F.col("user._id")),
+        "course_id": digits_id(F.col("course._id")),
+        "role_type": F.col("type"),
+        "workflow_state": F.col("state"),
+    }
+    if "section" in nodes.columns:
+        columns["section_id"] = digits_id(F.col("section._id"))
+        columns["section_name"] = F.col("section.name")
+    return nodes.select(*LISTED_ORDER, *(value.alias(name) for name, value in columns.items()))

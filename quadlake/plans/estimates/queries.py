@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quadlake.plans.dashboards.technology import course_use
 from quadlake.plans.estimates import clusters, forecast, sketches
 from quadlake.plans.gathered import Gathered
+from quadlake.plans.media.starts import video_starts
 from quadlake.settings import DEFAULTS, Settings, midnight
 
 USAGE_TYPES = 5
@@ -17,7 +18,8 @@ def approx_weekly_viewers(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How many people start videos in each course, per week and to date, to within 5%."""
-    return sketches.weekly_viewers(Gathered(spark, folder, settings).starts)
+    events = Gathered(spark, folder).landed("media_events")
+    return sketches.weekly_viewers(video_starts(events, settings.media, with_viewer=True))
 
 
 def approx_student_reach(spark: SparkSession, folder: str) -> DataFrame:

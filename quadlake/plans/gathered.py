@@ -96,7 +96,8 @@ class Gathered:
 
     @cached_property
     def students(self) -> DataFrame:
-        return enrollments.active_students(self.enrollments)
+        records = enrollments.enrollment_records(self.log, with_sections=False)
+        return enrollments.active_students(enrollments.current_enrollments(records))
 
     @cached_property
     def named_sections(self) -> DataFrame:

@@ -18,8 +18,8 @@ from quadlake.settings import MediaRules, midnight
 EVENT_TYPE = "MediaEvent"
 START_ACTION = "Started"
 
-EVENT_SCHEMA = """struct<
-    actor: struct<id: string>, object: struct<extensions: struct<`kaf:course_id`: string>>>"""
+_COURSE_MEMBER = "object: struct<extensions: struct<`kaf:course_id`: string>>"
+_VIEWER_MEMBER = "actor: struct<id: string>"
 _COURSE_TEXT = "parsed.object.extensions.`kaf:course_id`"
 
 
@@ -39,20 +39,22 @@ def seen_by_load(mark: datetime, run_time: datetime) -> Column:
     return in_period(mark, run_time) & (F.col("stored_at") <= utc_literal(run_time))
 
 
-def video_starts(events: DataFrame, rules: MediaRules) -> DataFrame:
+def video_starts(events: DataFrame, rules: MediaRules, with_viewer: bool = False) -> DataFrame:
     """The events, batch or streaming, that start a video in a course.
 
     Filters on the times reach the scan, and only events that pass the plain columns are parsed.
     """
-    candidates = events.where(_is_from_player(rules) & _is_start())
-    parsed = candidates.withColumn("parsed", F.explode(json_if_valid(F.col("event"), EVENT_SCHEMA)))
-    return parsed.select(
-        "event_time",
-        "stored_at",
-        signed_integer(F.col(_COURSE_TEXT)).alias("course_id"),
-        F.col("object_id").alias("media_id"),
-        F.col("parsed.actor.id").alias("viewer"),
-    ).where(F.col("course_id").isNotNull())
+    members, viewer = _COURSE_MEMBER, []
+    if with_viewer:
+        members, viewer = f"{members}, {_VIEWER_MEMBER}", [F.col("parsed.actor.id").alias("viewer")]
+    parsed = F.explode(json_if_valid(F.col("event"), f"struct<{members}>"))
+    course_id = signed_integer(F.col(_COURSE_TEXT)).alias("course_id")
+    return (
+        events.where(_is_from_player(rules) & _is_start())
+        .withColumn("parsed", parsed)
+        .select("event_time", "stored_at", course_id, F.col("object_id").alias("media_id"), *viewer)
+        .where(F.col("course_id").isNotNull())
+    )
 
 
 def hourly_counts(starts: DataFrame, hour: Column | None = None) -> DataFrame:
@@ -81,7 +83,7 @@ def hourly_totals() -> list[Column]:
 def event_outcomes(events: DataFrame, rules: MediaRules, run_time: datetime) -> DataFrame:
     """Per day, how many events are counted as starts and how many fail each test on the way."""
     is_candidate = _is_from_player(rules) & _is_start()
-    values = F.when(is_candidate, json_if_valid(F.col("event"), EVENT_SCHEMA))
+    values = F.when(is_candidate, json_if_valid(F.col("event"), f"struct<{_COURSE_MEMBER}>"))
     parsed = events.select("*", F.posexplode_outer(values).alias("value_index", "parsed"))
     outcome = (
         F.when(~_is_from_player(rules).eqNullSafe(True), "other_app")

@@ -9,6 +9,7 @@ from quadlake.functions.times import minute_start
 from quadlake.operators.combine import skew_join, with_totals
 from quadlake.operators.ordered import running_totals
 from quadlake.operators.sequences import first_missing
+from quadlake.plans.catalog.enrollments import page_schema
 from quadlake.session import materialize
 from quadlake.sources.pages import course_request_key, read_pages
 
@@ -104,8 +105,7 @@ def progress_by_minute(log: DataFrame) -> DataFrame:
 
 def _counted_pages(log: DataFrame, *members: str) -> DataFrame:
     """The pages that hold a course, which an error object doesn't, with the given members."""
-    connection = f"enrollmentsConnection: struct<{', '.join(members)}>"
-    pages = read_pages(log, "enrollments", f"struct<data: struct<course: struct<{connection}>>>")
+    pages = read_pages(log, "enrollments", page_schema(*members))
     return pages.where(F.col("payload.data.course").isNotNull()).select(
         "request_key", "page", "requested_at", "payload.data.course.enrollmentsConnection.*"
     )

@@ -6,17 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadlake.functions.json_text import json_if_valid
-from quadlake.sources.landed import SCHEMAS
+from quadlake.sources.landed import SCHEMAS, file_stream
 
 REQUIRED = ("response_id", "source", "request_key", "page", "attempt", "requested_at", "status")
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Each ``line`` of the files that arrive in ``folder``, with the name of its ``file``."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(folder).selectExpr("_metadata.file_path AS file", "value AS line")
+    lines = file_stream(spark, files_per_batch).text(folder)
+    return lines.selectExpr("_metadata.file_path AS file", "value AS line")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

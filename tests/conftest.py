@@ -14,13 +14,13 @@ from tests.campus import Campus
 
 @pytest.fixture(scope="session", autouse=True)
 def spark():
-    """A session in a zone with daylight saving time, so that any use of the zone shows."""
+    """A session that retries tasks, in a zone whose daylight saving time shows any use of it."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

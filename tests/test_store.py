@@ -8,10 +8,12 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 
 from quadlake.jobs.loading import csv_store, export_csv, insert_ignore
 from quadlake.model import Table, plain_fields
+from quadlake.operators.ordered import number_rows
 from quadlake.sinks.manifests import ConcurrentWrite
 from tests.campus import at, frame
 from tests.compare import in_order, rows_of
@@ -49,6 +51,19 @@ def test_changes_show_together_and_only_once_published(store):
     assert rows_of(before.read(ITEM)) == [(1, "old")]
 
 
+def test_tasks_that_die_halfway_leave_no_rows_or_counts_behind(spark, store):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    values = spark.range(5_000, numPartitions=2).selectExpr("format_string('%04d', id) AS value")
+    numbered = number_rows(values.mapInArrow(die_once, values.schema), ["value"], "key", first=0)
+    draft = store.draft()
+    assert draft.append(ITEM, numbered.mapInArrow(die_once, numbered.schema)) == 5_000
+    assert rows_of(draft.read(ITEM)) == [(key, f"{key:04d}") for key in range(5_000)]
+
+
 def test_the_slower_of_two_writers_fails(store):
     slower = store.draft()
     slower.replace(ITEM, items((1, "slower")))
