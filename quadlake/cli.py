@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from quadlake.jobs import fetch, media, migration, retention, run_log, runner
+from quadlake.jobs import harvest, media, migration, retention, run_log, runner
 from quadlake.plans.gathered import Gathered
 from quadlake.plans.responses.retries import RetryPolicy
 from quadlake.registry import all_queries
@@ -82,12 +82,15 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
 
 def _fetch(spark: SparkSession, options: Namespace) -> None:
-    """Fetch the listings in a Parquet table of source, request_key and url, or resume doing so."""
+    """Fetch the pages that the jobs need for the configured terms, or resume doing so."""
     headers = dict(map(str.strip, header.split(":", 1)) for header in options.header)
-    service = PagedService(HttpClient(headers), options.connections)
-    listings = PARQUET.read(spark, fetch.LISTINGS_SCHEMA, [options.input])
-    store = TableStore(spark, options.output)
-    fetch.fetch_listings(listings, service, store, RetryPolicy.standard(options.attempts))
+    harvest.harvest(
+        Gathered(spark, options.input, _settings(options)),
+        dict(url.split("=", 1) for url in options.url),
+        PagedService(HttpClient(headers), options.connections),
+        TableStore(spark, options.output),
+        RetryPolicy.standard(options.attempts),
+    )
 
 
 def _merge_hours(spark: SparkSession, options: Namespace) -> None:
@@ -162,7 +165,9 @@ def _stream_writer(spark: SparkSession, options: Namespace) -> DataStreamWriter:
 def _settings(options: Namespace) -> Settings:
     apps = tuple(options.app or MediaRules.apps)
     rules = MediaRules(apps, options.category_root, options.default_mark)
-    return Settings(options.run_time, options.csv, options.require_complete, rules)
+    return Settings(
+        options.run_time, options.csv, options.require_complete, rules, options.root_account
+    )
 
 
 def _utc_time(text: str) -> datetime:
@@ -184,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     tuning.add_argument("--default-mark", type=_utc_time, default=MediaRules.default_mark)
     tuning.add_argument("--app", action="append", help="a video player whose events count")
     tuning.add_argument("--category-root", default=MediaRules.category_root)
+    tuning.add_argument("--root-account", type=int, default=Settings.root_account)
 
     parser = _Parser(prog="quadlake", description=__doc__, fromfile_prefix_chars="@")
     parser.add_argument("--log-level", type=str.upper, default="INFO")
@@ -208,7 +214,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running, with a batch every so often: '1 minute'")
     stream.add_argument("--files-per-batch", type=int)
 
-    fetching = add("fetch", _fetch, source, target)
+    fetching = add("fetch", _fetch, source, target, tuning)
+    fetching.add_argument("--url", action="append", required=True, metavar="SOURCE=URL_WITH_{id}")
     fetching.add_argument("--header", action="append", default=[], metavar="'NAME: VALUE'")
     fetching.add_argument("--connections", type=int, default=PagedService.connections)
     fetching.add_argument("--attempts", type=int, default=3)

@@ -27,7 +27,6 @@ from quadlake.sources.pages import LISTING_KEY, PAGE_KEY
 
 logger = logging.getLogger(__name__)
 
-LISTINGS_SCHEMA = "source string, request_key string, url string"
 FETCHED = RESPONSE.extended("usable boolean, fetch_pass int")
 OPEN_REQUEST = Table(
     "open_request",

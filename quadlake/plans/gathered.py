@@ -43,6 +43,10 @@ class Gathered:
             self._inputs.setdefault(table, spread_for_parsing(scan, table))
         return self._inputs[table]
 
+    def with_inputs(self, **inputs: DataFrame) -> Gathered:
+        """The tables as they would be with some inputs replaced."""
+        return Gathered(self.spark, self.folder, self.settings, self._inputs | inputs)
+
     def reusing(self, *names: str) -> Gathered:
         """Compute the named properties now, so that their users don't each parse the pages."""
         steps = [lambda rows=getattr(self, name): materialize(rows) for name in names]

@@ -15,9 +15,9 @@ from quadlake.functions.times import hour_text, utc_literal
 from quadlake.session import materialize
 from quadlake.settings import MediaRules, midnight
 
+# How the players mark the start of a video, and where its event names course and viewer.
 EVENT_TYPE = "MediaEvent"
 START_ACTION = "Started"
-
 _COURSE_MEMBER = "object: struct<extensions: struct<`kaf:course_id`: string>>"
 _VIEWER_MEMBER = "actor: struct<id: string>"
 _COURSE_TEXT = "parsed.object.extensions.`kaf:course_id`"

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quadlake.operators.combine import union_all
 from quadlake.plans.gathered import Gathered
-from quadlake.plans.responses import chains, enrollment_pages, health, retries
+from quadlake.plans.responses import chains, enrollment_pages, health, needs, retries
+from quadlake.settings import DEFAULTS, Settings
 
 
 def accepted_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,6 +32,12 @@ def retry_worklist(
     return retries.failing_pages(Gathered(spark, folder).log, policy)
 
 
+def request_coverage(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The listings that the jobs need against those that were fetched, to find gaps and waste."""
+    data = Gathered(spark, folder, settings).reusing("course_records")
+    return needs.listing_coverage(union_all(stage(data) for stage in needs.STAGES), data.log)
+
+
 def page_chain_walk(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the next links of each listing are complete, broken or in a loop."""
     return chains.walk_listings(Gathered(spark, folder).log)

@@ -38,12 +38,14 @@ class Settings:
         write_csv: Export refreshed tables as CSV too.
         require_complete: Cancel a catalog refresh if a course or account page is unusable.
         media: The rules of the video job.
+        root_account: The account under which all courses are listed.
     """
 
     run_time: datetime
     write_csv: bool = False
     require_complete: bool = False
     media: MediaRules = field(default_factory=MediaRules)
+    root_account: int = 1
 
 
 # The queries report as of this time unless they are given other settings.

@@ -55,6 +55,26 @@ def test_a_query_is_saved_whole(spark, campus, tmp_path):
     assert rows_of(spark.read.parquet(saved)) == [("m", 1, False)]
 
 
+def test_jobs_can_read_the_responses_that_a_fetch_landed(campus, store, tmp_path, caplog):
+    campus.term(7, "Winter")
+    landed, fetched = ["--input", campus.write(tmp_path / "landed")], str(tmp_path / "fetched")
+    # No client knows this made-up scheme, so the attempt fails without touching the network.
+    main(["fetch", *landed, "--output", fetched, "--url", "courses=none:{id}", "--attempts=1"])
+    options = ["--output", store.root, "--responses", fetched, "--require-complete"]
+    assert main(["run", "catalog", *landed, *options]) == 1
+    assert "page 1 of courses 1-7" in caplog.text
+
+
+def test_the_upkeep_commands_work_on_one_store(store, tmp_path, capsys):
+    landed, output = odd_campus().write(tmp_path / "landed"), ["--output", store.root]
+    for command in ("merge-hours", "record-reports", "merge-archive"):
+        assert main([command, "--input", landed, *output]) == 0
+    for command in ("compact-hours", "delete-ended-terms", "tables"):
+        assert main([command, *output]) == 0
+    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
+    assert listed == ["course", "exact_hourly", "hourly", "job_run", "source_status", "unknown_job"]
+
+
 def test_the_history_knows_every_job():
     assert tuple(runner.JOBS) == JOB_NAMES
 

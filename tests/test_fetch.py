@@ -12,10 +12,11 @@ import pytest
 
 from quadlake.jobs.drills import run_until_written
 from quadlake.jobs.fetch import FETCHED, fetch_listings, fetch_outcomes
+from quadlake.jobs.harvest import harvest
 from quadlake.sinks.store import TableStore
 from quadlake.sources import web
 from quadlake.sources.web import NO_ANSWER, Answer, HttpClient, PagedService
-from tests.campus import frame
+from tests.campus import course, frame, tab
 from tests.compare import rows_of
 
 # Per listing: attempts, good pages, failed pages and outcome.
@@ -78,6 +79,35 @@ def test_a_fetch_resumes_after_stops_without_repeating_an_attempt(listings, stor
     assert (fetch(store), store.live().number) == (0, finished)
 
 
+def test_a_harvest_asks_only_for_what_earlier_answers_call_for(campus, store):
+    campus.term(7, "Winter")
+    campus.stored(100, published="02-01")
+    campus.add("tool_types", (1, "Meet", None))
+    campus.add("extra_courses", (50, 10, None))
+    listed = partial(course, enrollment_term_id=7)
+    closed = listed(102, workflow_state="unpublished", published=False)
+    bodies = {
+        "courses/7": [listed(100), listed(101), closed, listed(103, total_students=0)],
+        "tabs/50": [tab(1)],
+    }
+
+    def answer(request) -> Answer:
+        return Answer(200, json.dumps(bodies.get(request["url"], [])))
+
+    asked = {
+        "accounts": [10],
+        "activity": [100, 101],
+        "audit": [101],
+        "courses": [7],
+        "meetings": [50],
+        "tabs": [100, 101, 103, 50],
+    }
+    urls = {source: source + "/{id}" for source in asked}
+    harvest(campus.gathered(), urls, PagedService(answer, connections=2), store)
+    expected = [(f"{source}/{key}",) for source, keys in asked.items() for key in keys]
+    assert rows_of(store.read(FETCHED), "url") == expected
+
+
 @pytest.mark.parametrize(
     ("link", "expected"),
     [

@@ -16,6 +16,7 @@ from quadlake.settings import MediaRules
 from quadlake.sinks.store import Draft
 from quadlake.sources.landed import RESPONSE, SCHEMAS, stream_landed
 from quadlake.streaming import responses, video
+from quadlake.streaming.replay import replay
 from quadlake.streaming.sink import drain
 from tests.campus import CHANNEL, arrow_table, at, enrollment_page, node
 from tests.compare import rows_of
@@ -110,6 +111,14 @@ def test_events_are_equal_only_if_all_but_their_arrival_is(campus, deliver, stor
     assert store.live().row_count(video.CLEAN_EVENT) == 5
 
 
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, campus, deliver, store, tmp_path):
+    for course_id in range(6):
+        campus.entry("m", "03-02", f"{CHANNEL}{course_id}")
+        deliver("media_entries", course_id)
+    drain(video.add_new_links(replay(spark, str(tmp_path), "media_entries"), store, RULES))
+    assert rows_of(store.read(LINK).groupBy("batch").count()) == [(1, 2), (2, 2), (3, 2)]
+
+
 def test_a_link_is_added_once(campus, deliver, store):
     campus.entry("m", "03-02", f"{CHANNEL}1")
     campus.entry("m", "03-02", f"{CHANNEL}01,{CHANNEL}2")
