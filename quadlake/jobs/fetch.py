@@ -20,7 +20,7 @@ from quadlake.operators.dedupe import keep_first, keep_last, top_per_key
 from quadlake.operators.incremental import not_yet_stored
 from quadlake.plans.responses.retries import STANDARD_POLICY, RetryPolicy
 from quadlake.plans.tools.meetings import announced_pages, meeting_pages
-from quadlake.session import materialize_counting
+from quadlake.session import materialize, measured
 from quadlake.sinks.store import Release, TableStore
 from quadlake.sources.landed import RESPONSE
 from quadlake.sources.pages import LISTING_KEY, PAGE_KEY
@@ -55,7 +55,8 @@ def fetch_listings(
     first_pages = keep_first(unstarted, LISTING_KEY, ["url"]).select(
         *LISTING_KEY, F.lit(1).alias("page"), F.lit(1).alias("attempt"), "url"
     )
-    requests, still_open = materialize_counting(first_pages.union(release.read(OPEN_REQUEST)))
+    requests = first_pages.union(release.read(OPEN_REQUEST))
+    requests, still_open = measured(materialize, requests, F.count("*"))
     passes = 0
     while still_open and passes != max_passes:
         release = _run_pass(requests, service, store, policy)

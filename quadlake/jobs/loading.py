@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quadlake.model import Table
 from quadlake.operators.constraints import as_problems, with_reason
 from quadlake.operators.incremental import merged_with_stored, not_yet_stored, with_span
-from quadlake.session import materialize, materialize_counting, side_by_side
+from quadlake.session import materialize, measured, side_by_side
 from quadlake.sinks.formats import CSV
 from quadlake.sinks.store import Draft, Release, TableStore
 
@@ -44,7 +44,7 @@ def replace_with_valid(draft: Draft, table: Table, rows: DataFrame) -> DataFrame
 
 def insert_ignore(draft: Draft, table: Table, batch: DataFrame) -> InsertCounts:
     """Append those rows of ``batch``, which has one per key, whose key isn't stored yet."""
-    batch, offered = materialize_counting(batch)
+    batch, offered = measured(materialize, batch, F.count("*"))
     inserted = draft.append(table, not_yet_stored(batch, draft.read(table), table.key))
     return InsertCounts(inserted, offered - inserted)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadlake.operators.combine import skew_join
-from quadlake.session import materialize, materialize_counting
+from quadlake.session import measured, scratch_table
 
 
 def ancestors(tree: DataFrame) -> DataFrame:
@@ -24,8 +24,8 @@ def ancestors(tree: DataFrame) -> DataFrame:
     while True:
         shortest = paths.union(longer).groupBy("node", "ancestor")
         is_open = F.col("distance") == reach
-        paths, open_paths = materialize_counting(
-            shortest.agg(F.min("distance").alias("distance")), is_open
+        paths, open_paths = measured(
+            scratch_table, shortest.agg(F.min("distance").alias("distance")), F.count_if(is_open)
         )
         if not open_paths:
             return paths.drop("distance")
@@ -49,15 +49,16 @@ def walk_chains(starts: DataFrame, links: DataFrame, key: Sequence[str]) -> Data
     stride = 1
     while True:
         further = visited.join(jumps, at_node).select(*key, "next", F.col("step") + stride)
-        visited, open_walks = materialize_counting(
+        visited, open_walks = measured(
+            scratch_table,
             visited.union(further).groupBy(*at_node).agg(F.min("step").alias("step")),
-            F.col("step") == 2 * stride - 1,
+            F.count_if(F.col("step") == 2 * stride - 1),
         )
         if not open_walks:
             return visited
         first_half = jumps.withColumnRenamed("next", "via")
         second_half = jumps.withColumnRenamed("node", "via")
-        jumps = materialize(skew_join(first_half, second_half, [*key, "via"]).drop("via"))
+        jumps = scratch_table(skew_join(first_half, second_half, [*key, "via"]).drop("via"))
         stride *= 2
 
 
@@ -76,7 +77,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.least(F.min("neighbour"), F.col("node")).alias("lowest"), F.count("*").alias("edges")
         )
         is_unsettled = (F.col("lowest") < F.col("node")) & (F.col("edges") > 1)
-        around, unsettled = materialize_counting(around, is_unsettled)
+        around, unsettled = measured(scratch_table, around, F.count_if(is_unsettled))
         if not unsettled:
             return edges.toDF("node", "component")
         edges = _small_star(_large_star(edges, around))
@@ -86,7 +87,7 @@ def _large_star(edges: DataFrame, around: DataFrame) -> DataFrame:
     """Tie each node's larger neighbours to the lowest node around it."""
     lowest = around.select(F.col("node").alias("low"), "lowest")
     rewired = skew_join(edges, lowest, ["low"]).select("high", F.col("lowest").alias("low"))
-    return materialize(rewired)
+    return scratch_table(rewired)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -98,4 +99,4 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _downward(edges: DataFrame) -> DataFrame:
     ends = edges.select(F.greatest(*edges.columns), F.least(*edges.columns)).toDF("high", "low")
-    return materialize(ends.where(F.col("high") != F.col("low")).distinct())
+    return scratch_table(ends.where(F.col("high") != F.col("low")).distinct())

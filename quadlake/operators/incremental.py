@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadlake.operators.combine import skew_join
-from quadlake.session import materialize_measuring
+from quadlake.session import materialize, measured
 
 
 def high_water_mark(stored: DataFrame, column: str, default: datetime) -> datetime:
@@ -22,8 +22,8 @@ def with_span(batch: DataFrame, column: str) -> tuple[DataFrame, Column]:
 
     The bounds are constants, so a scan of the stored table skips the row groups outside them.
     """
-    batch, bounds = materialize_measuring(batch, low=F.min(column), high=F.max(column))
-    return batch, F.col(column).between(F.lit(bounds["low"]), F.lit(bounds["high"]))
+    batch, low, high = measured(materialize, batch, F.min(column), F.max(column))
+    return batch, F.col(column).between(F.lit(low), F.lit(high))
 
 
 def not_yet_stored(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -16,8 +16,8 @@ from quadlake.session import materialize
 
 Centres = list[list[float]]
 
-# Coordinates are summed in millionths, which makes a sum independent of the order of its terms.
-_UNITS = 1_000_000
+# Every coordinate is a whole number of these units, so sums are exact in any order.
+_UNITS = 2**53
 
 # Learning ends once no more than this share of the rows would change their cluster.
 _SETTLED_SHARE = 0.01
@@ -63,18 +63,18 @@ def _with_more_seeds(points: DataFrame, centres: Centres, clusters: int) -> Cent
 def _means(points: DataFrame, centres: Centres, earlier: Centres) -> tuple[Centres, float]:
     """The mean of each cluster in use, and the share of rows that ``earlier`` placed elsewhere."""
     weight = F.col("weight")
-    units = [F.rint(F.col("point")[axis] * _UNITS) for axis in range(len(centres[0]))]
+    units = [(F.col("point")[axis] * _UNITS).cast("bigint") for axis in range(len(centres[0]))]
     found = (
         points.withColumn("cluster", _nearest(centres))
         .groupBy("cluster")
         .agg(
             F.sum(weight).alias("size"),
             F.sum(weight * (F.col("cluster") != _nearest(earlier)).cast("int")).alias("moved"),
-            F.array(*(F.sum(axis.cast("bigint") * weight) for axis in units)).alias("sums"),
+            F.array(*(F.sum(axis.cast("decimal(18)") * weight) for axis in units)).alias("sums"),
         )
         .collect()
     )
-    means = [[total / row.size / _UNITS for total in row.sums] for row in sorted(found)]
+    means = [[int(total) / (row.size * _UNITS) for total in row.sums] for row in sorted(found)]
     return means, sum(row.moved for row in found) / sum(row.size for row in found)
 
 

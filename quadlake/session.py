@@ -12,7 +12,6 @@ from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -66,17 +65,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``rows`` and, in the same pass, take the named aggregates of them."""
-    seen = Observation()
-    named = (measure.alias(name) for name, measure in measures.items())
-    return materialize(rows.observe(seen, *named)), seen.get
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, which Spark knows the true size of.
+
+    Loops need this. A checkpoint keeps the size that was estimated for it, and every join
+    multiplies the estimates, so after a dozen passes planning does nothing but arithmetic.
+    """
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_counting(rows: DataFrame, where: Column | bool = True) -> tuple[DataFrame, int]:
-    """Materialize ``rows`` and count them, or those that meet a condition, in the same pass."""
-    stored, measured = materialize_measuring(rows, count=F.count_if(F.lit(where)))
-    return stored, measured["count"]
+def measured(
+    action: Callable[[DataFrame], Any], rows: DataFrame, *measures: Column
+) -> tuple[Any, ...]:
+    """What ``action`` makes of ``rows``, followed by aggregates taken of them in the same pass."""
+    seen = Observation()
+    named = {f"measure_{index}": measure for index, measure in enumerate(measures)}
+    result = action(rows.observe(seen, *(measure.alias(name) for name, measure in named.items())))
+    values = seen.get
+    return result, *(values[name] for name in named)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -13,15 +13,16 @@ from __future__ import annotations
 import copy
 import uuid
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadlake.model import Table
 from quadlake.operators.combine import skew_join
 from quadlake.operators.constraints import conform
 from quadlake.operators.dedupe import keep_last
-from quadlake.session import scratch_folder
+from quadlake.session import measured, scratch_folder
 from quadlake.sinks.formats import PARQUET, FileFormat
 from quadlake.sinks.manifests import Manifests
 
@@ -199,12 +200,11 @@ class Draft(Release):
 
     def _write(self, table: Table, rows: DataFrame) -> dict:
         folder = f"{table.name}/{self.number + 1:06d}-{uuid.uuid4().hex[:12]}"
-        written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        self.store.file_format.write(counted, f"{self.store.root}/{folder}")
+        write = partial(self.store.file_format.write, folder=f"{self.store.root}/{folder}")
+        _, written = measured(write, rows, F.count("*"))
         if self.store.on_write:
             self.store.on_write(table.name)
-        return {"folder": folder, "rows": written.get["rows"]}
+        return {"folder": folder, "rows": written}
 
 
 def _as_table(rows: DataFrame, table: Table) -> DataFrame:

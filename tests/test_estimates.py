@@ -148,7 +148,9 @@ def test_usage_types(spark, folder):
     assert_settled(found)
 
 
-@pytest.mark.parametrize("values", [[0, -3], [0, 1, 2, 3, 10**12], range(500)])
+@pytest.mark.parametrize(
+    "values", [[0, -3], [0, 1, 2, 3, 10**12], range(2**31, 2**31 + 9), range(500)]
+)
 def test_clusters_do_not_depend_on_order_or_partitions(values):
     generator = random.Random(12)
     rows = [(number, generator.choice(values), 4) for number in range(400)]

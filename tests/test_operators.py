@@ -91,6 +91,11 @@ def test_components_of_paths_stars_and_random_edges():
     assert rows_of(graph.connected_components(frame("a int, b int", edges))) == in_order(expected)
 
 
+def test_a_long_path_needs_many_passes_but_no_more_planning(spark):
+    components = graph.connected_components(spark.range(10_000).selectExpr("id", "id + 1 AS next"))
+    assert rows_of(components.groupBy("component").count()) == [(0, 10_000)]
+
+
 def test_high_water_mark_keeps_microseconds():
     latest = at("03-08 02:30:00.000001")
     rows = frame("time timestamp_ntz", [(latest,), (None,)])
