@@ -59,7 +59,8 @@ def append_hourly_starts(
     """
     draft = store.draft()
     mark = high_water_mark(draft.read(HOURLY), "event_time_utc_latest", rules.default_mark)
-    new = starts.video_starts(events.where(starts.seen_by_load(mark, run_time)), rules)
+    recent = starts.days_of_period(events, mark, run_time)
+    new = starts.video_starts(recent.where(starts.seen_by_load(mark, run_time)), rules)
     progress = _advance(draft, HOURLY, run_time)
     last_id = progress.get("last_id", 0)
     order = ["event_time_utc_latest", "course_id"]

@@ -129,8 +129,9 @@ class Gathered:
 
     @cached_property
     def counted_starts(self) -> DataFrame:
-        period = starts.in_period(self.settings.media.default_mark, self.settings.run_time)
-        return self.starts.where(period)
+        period = (self.settings.media.default_mark, self.settings.run_time)
+        events = starts.days_of_period(self.landed("media_events"), *period)
+        return starts.video_starts(events.where(starts.in_period(*period)), self.settings.media)
 
     @cached_property
     def hourly(self) -> DataFrame:

@@ -39,6 +39,18 @@ def seen_by_load(mark: datetime, run_time: datetime) -> Column:
     return in_period(mark, run_time) & (F.col("stored_at") <= utc_literal(run_time))
 
 
+def days_of_period(events: DataFrame, mark: datetime, run_time: datetime) -> DataFrame:
+    """Only the period's partitions of an event store that is partitioned by ``event_date``.
+
+    Spark doesn't skip Parquet row groups by a time without zone, so this is what keeps a nightly
+    load from reading all of history.
+    """
+    if "event_date" not in events.columns:
+        return events
+    first_day, run_day = F.lit(midnight(mark).date()), F.lit(midnight(run_time).date())
+    return events.where((F.col("event_date") >= first_day) & (F.col("event_date") < run_day))
+
+
 def video_starts(events: DataFrame, rules: MediaRules, with_viewer: bool = False) -> DataFrame:
     """The events, batch or streaming, that start a video in a course.
 

@@ -173,7 +173,7 @@ class Draft(Release):
         version = F.lit(len(pending))
         self._add(table, "upserts", _as_table(rows, table).withColumn("_version", version))
         if len(pending) >= _MAX_PENDING_UPSERTS:
-            self.replace(table, self.read(table))
+            self.replace(table, self.read(table).sortWithinPartitions(*table.key))
 
     def publish(self) -> Release:
         """Switch all changes live at once. A draft without changes publishes nothing."""

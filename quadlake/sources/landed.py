@@ -55,8 +55,8 @@ _ROW_IDS_OF_TEXT_TABLES = {
 def read_landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The table ``<folder>/<table>.parquet``, which is a file or a folder of files.
 
-    The folder may be partitioned. Partitioning ``response_log`` by ``source`` lets every job
-    skip the responses that it has no use for.
+    The folder may be partitioned. With ``response_log`` by ``source`` and ``media_events`` by
+    ``event_date``, the UTC date of ``event_time``, jobs skip what they have no use for.
     """
     return spark.read.schema(SCHEMAS[table]).parquet(f"{folder}/{table}.parquet")
 

@@ -49,13 +49,15 @@ def ingest_lines(lines: DataFrame, store: TableStore) -> DataStreamWriter:
 
     The stream remembers the files that it has read, so running it again adds nothing.
     """
+    # Copies share their source. Leading with it sorts the files by source, for readers to skip.
+    key = ["source", *RESPONSE.key]
 
     def write(draft: Draft, parsed: DataFrame, _: int) -> None:
         parsed, in_span = with_span(parsed, "response_id")
         draft.append(LINE_QUARANTINE, parsed.where(F.isnotnull("reason")))
-        distinct = keep_first(parsed.where(F.isnull("reason")), RESPONSE.key, ["file"])
+        distinct = keep_first(parsed.where(F.isnull("reason")), key, ["file"])
         stored = draft.read(RESPONSE).where(in_span)
-        draft.append(RESPONSE, not_yet_stored(distinct, stored, RESPONSE.key))
+        draft.append(RESPONSE, not_yet_stored(distinct, stored, key))
 
     return into_store(parse_lines(lines), store, RESPONSE.name, write)
 

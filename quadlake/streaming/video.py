@@ -26,7 +26,7 @@ LIVE_HOURLY = Table("live_hourly", HOUR_KEY, HOUR_FIELDS)
 CLOSED_HOURLY = Table("closed_hourly", HOUR_KEY, HOUR_FIELDS)
 ACCOUNT_DAY = Table(
     "account_day",
-    ("account_id", "event_date"),
+    ("event_date", "account_id"),
     plain_fields("account_id bigint, event_date date, starts bigint, last_start_at timestamp_ntz"),
 )
 CLEAN_EVENT = Table(
@@ -87,9 +87,10 @@ def store_events_once(events: DataFrame, store: TableStore) -> DataStreamWriter:
     digests of its own dates alone, never with the event texts or the rest of history.
     """
     # Each text follows its length, which keeps null, empty and adjoining texts apart.
-    texts = [name for name, kind in events.dtypes if kind == "string"]
+    texts = [field.name for field in CLEAN_EVENT.fields if field.type == "string"]
     framed = F.concat_ws(";", *(F.concat_ws(":", F.octet_length(name), name) for name in texts))
-    digested = events.select("*", event_date(), F.unhex(F.sha2(framed, 256)).alias("digest"))
+    digest = F.unhex(F.sha2(framed, 256))
+    digested = events.withColumns({"event_date": event_date(), "digest": digest})
 
     def write(draft: Draft, deliveries: DataFrame, _: int) -> None:
         batch, in_span = with_span(deliveries, "event_date")

@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 
 from quadlake.operators.combine import skew_join
 from quadlake.operators.dedupe import keep_last
+from quadlake.plans.gathered import Gathered
+from quadlake.plans.media.starts import event_date
 from quadlake.registry import all_queries
 from quadlake.session import shared_folder
+from tests.compare import rows_of
+from tests.odd_campus import odd_campus
 
 
 def final_plan(rows: DataFrame) -> str:
@@ -39,6 +43,20 @@ def test_event_filters_reach_the_scan_and_events_are_parsed_once(plan_of):
     assert plan.count("from_json(") == 1
 
 
+def test_partitioned_inputs_are_pruned_and_give_the_same_rows(spark, tmp_path, configure):
+    configure({"spark.sql.maxMetadataStringLength": "5000"})
+    campus = odd_campus()
+    events = campus.table("media_events").select("*", event_date())
+    events.write.parquet(f"{tmp_path}/media_events.parquet", partitionBy="event_date")
+    log = campus.table("response_log")
+    log.write.parquet(f"{tmp_path}/response_log.parquet", partitionBy="source")
+    partitioned, plain = Gathered(spark, str(tmp_path)), campus.gathered()
+    for name, column in (("hourly", "event_date"), ("courses", "source")):
+        rows = getattr(partitioned, name)
+        assert re.search(rf"PartitionFilters: \[[^]]*{column}#\d+ [<>=]", final_plan(rows))
+        assert rows_of(rows) == rows_of(getattr(plain, name))
+
+
 @pytest.mark.parametrize(
     ("name", "sources"),
     [("course_usage_daily", 1), ("account_term_summary", 4), ("foreign_key_orphans", 4)],
