@@ -20,8 +20,7 @@ class Gathered:
     """The gathered, still unvalidated tables of one folder.
 
     Each property is a lazy plan, except for ``placements`` and the two kinds of meetings.
-    ``*_records`` are the raw elements, before anything is dropped or de-duplicated. ``inputs``
-    stand in for the folder's tables of the same name, so an input may come from any Spark source.
+    ``inputs`` stand in for the folder's tables of the same name, and may come from any source.
     """
 
     def __init__(
@@ -59,130 +58,156 @@ class Gathered:
 
     @property
     def log(self) -> DataFrame:
+        """One row per landed request attempt."""
         return self.landed("response_log")
 
     @cached_property
     def terms(self) -> DataFrame:
+        """The configured terms, typed."""
         return terms.typed_terms(self.landed("term_objects"))
 
     @cached_property
     def course_records(self) -> DataFrame:
+        """Every element of the course listing."""
         return courses.course_records(self.log)
 
     @cached_property
     def courses(self) -> DataFrame:
+        """One row per course that has students."""
         return courses.current_courses(self.course_records)
 
     @cached_property
     def publications(self) -> DataFrame:
+        """Each course's latest publication in the audit log."""
         return publication.latest_publications(self.log)
 
     @cached_property
     def dated_courses(self) -> DataFrame:
+        """The courses with their publication times."""
         stored = publication.stored_dates(self.landed("stored_courses"))
         return publication.with_published_at(self.courses, stored, self.publications)
 
     @cached_property
     def fetched_accounts(self) -> DataFrame:
+        """Every account that was fetched, with its parent."""
         return accounts.fetched_accounts(self.log)
 
     @cached_property
     def accounts(self) -> DataFrame:
+        """The accounts that own a course."""
         return accounts.accounts_of(self.courses, self.fetched_accounts)
 
     @cached_property
     def enrollment_records(self) -> DataFrame:
+        """Every node of the enrollment pages."""
         return enrollments.enrollment_records(self.log)
 
     @cached_property
     def enrollments(self) -> DataFrame:
+        """One row per enrollment."""
         return enrollments.current_enrollments(self.enrollment_records)
 
     @cached_property
     def students(self) -> DataFrame:
+        """Course and user of each active student enrollment."""
         records = enrollments.enrollment_records(self.log, with_sections=False)
         return enrollments.active_students(enrollments.current_enrollments(records))
 
-    @cached_property
-    def named_sections(self) -> DataFrame:
-        return enrollments.named_sections(self.enrollment_records)
-
     @cached_property
     def sections(self) -> DataFrame:
-        return enrollments.with_sis_ids(self.named_sections, self.landed("section_dim"))
+        """The sections of the enrollments, with their student-system ids."""
+        named = enrollments.named_sections(self.enrollment_records)
+        return enrollments.with_sis_ids(named, self.landed("section_dim"))
 
     @cached_property
     def activity_pages(self) -> DataFrame:
+        """The typed activity pages."""
         return usage.activity_pages(self.log)
 
     @cached_property
     def usage_records(self) -> DataFrame:
+        """Every day that an activity page reports."""
         return usage.usage_records(self.activity_pages)
 
     @cached_property
     def usage(self) -> DataFrame:
+        """The distinct daily views and participations."""
         return usage.daily_usage(self.usage_records)
 
     @cached_property
     def starts(self) -> DataFrame:
+        """The video starts of all time."""
         return starts.video_starts(self.landed("media_events"), self.settings.media)
 
     @cached_property
     def counted_starts(self) -> DataFrame:
+        """The video starts between the default mark and the run day."""
         period = (self.settings.media.default_mark, self.settings.run_time)
         events = starts.days_of_period(self.landed("media_events"), *period)
         return starts.video_starts(events.where(starts.in_period(*period)), self.settings.media)
 
     @cached_property
     def hourly(self) -> DataFrame:
+        """The counted starts per course and hour."""
         return starts.hourly_counts(self.counted_starts)
 
     @cached_property
     def media(self) -> DataFrame:
+        """One row per media item."""
         return items.first_deliveries(self.landed("media_entries"))
 
     @cached_property
     def category_paths(self) -> DataFrame:
+        """Every category path of every delivery."""
         return links.category_paths(self.landed("media_entries"), self.settings.media)
 
     @cached_property
     def link_records(self) -> DataFrame:
+        """One link per path that names a course."""
         return links.link_records(self.category_paths).select(*model.LINK.key)
 
     @cached_property
     def links(self) -> DataFrame:
+        """The distinct links between media and courses."""
         return self.link_records.distinct()
 
     @cached_property
     def covered_courses(self) -> DataFrame:
+        """The courses of the tool report."""
         return placements.covered_courses(
             self.course_records, self.landed("term_objects"), self.landed("extra_courses")
         )
 
     @cached_property
     def tool_tabs(self) -> DataFrame:
+        """Every tab of an external tool, in any course."""
         return placements.tool_tabs(self.log)
 
     @cached_property
     def placed_tools(self) -> DataFrame:
+        """The placements without ids, which saves a sort where none are needed."""
         tool_types = self.landed("tool_types")
         return placements.placed_tools(self.covered_courses, self.tool_tabs, tool_types)
 
     @cached_property
     def placements(self) -> DataFrame:
+        """The visible tabs of supported tools in covered courses, numbered."""
         return placements.numbered_placements(self.placed_tools)
 
     @cached_property
     def meeting_pages(self) -> DataFrame:
+        """The typed pages of the meeting histories."""
         return meetings.meeting_pages(self.log)
 
     @cached_property
     def course_meetings(self) -> DataFrame:
+        """The listed meetings, once per course."""
         self.reusing("placed_tools", "meeting_pages")
         return meetings.course_meetings(self.placed_tools, self.meeting_pages)
 
     @cached_property
     def meetings(self) -> DataFrame:
+        """The listed meetings, once per placement, numbered."""
         numbered, pages = side_by_side(
             self.spark, lambda: self.placements, lambda: materialize(self.meeting_pages)
         )
