@@ -58,10 +58,14 @@ class Crf:
         per_kind = self.weights[:, self.features.get(kinds.ravel()).reshape(kinds.shape)].sum(2)
         return sum(table.take(met, axis=0) for table, met in zip(per_kind, around))
 
-    def decode(self, sequences: Sequences) -> np.ndarray:
-        """The label of each token on its sequence's best path, by the Viterbi algorithm."""
+    def decode(self, sequences: Sequences, caution: float = 0.0) -> np.ndarray:
+        """The label of each token on its sequence's best path, by the Viterbi algorithm.
+
+        ``caution`` is added to every token's score for label 0, which trades recall for precision.
+        """
         order, bounds, around = sequences.interleaved()
         best = np.ascontiguousarray(self.emissions(sequences.kinds, around).T)
+        best[0] += caution
         moves = self.transitions[:, :, None]
         for step, (start, end) in enumerate(pairwise(bounds)):
             if step:
@@ -81,14 +85,13 @@ def fit(
     labels: np.ndarray,
     allowed: np.ndarray,
     l2: float = 0.05,
-    transition_l2: float = 2.0,
-    steps: int = 150,
+    steps: int = 120,
 ) -> Crf:
     """Maximise the penalised likelihood of ``labels`` by AdaGrad over the whole batch.
 
-    ``allowed`` tells which label may follow which. Transitions are penalised more than features,
-    so that a label goes on only while tokens speak for it, also in sequences far longer than any
-    example. Without tokens, label 0 wins everywhere.
+    ``allowed`` tells which label may follow which. The likelihood of each token's label by its
+    emissions alone is added to the objective. Thus a label goes on only while tokens speak for it,
+    also in sequences far longer than any example. Without tokens, label 0 wins everywhere.
     """
     hashes, numbers = np.unique(sequences.kinds, return_inverse=True)
     model = Crf(
@@ -105,7 +108,8 @@ def fit(
     for _ in range(steps if len(order) else 0):
         emissions = model.emissions(sequences.kinds, around)
         errors, moves = marginals(emissions, model.transitions, bounds)
-        errors[np.arange(len(order)), labels[order]] -= 1
+        errors += arrays.softmax(emissions)
+        errors[np.arange(len(order)), labels[order]] -= 2
         per_kind = (_sum_by(met, errors, len(sequences.kinds)) for met in around)
         per_feature = [
             _sum_by(numbers.ravel() + 1, np.repeat(sums, numbers.shape[1], 0), len(hashes) + 1)
@@ -113,7 +117,7 @@ def fit(
         ]
         gradients = (
             np.stack(per_feature) + l2 * model.weights,
-            (moves - seen_moves + transition_l2 * model.transitions) * allowed,
+            (moves - seen_moves + l2 * model.transitions) * allowed,
         )
         for values, gradient, total in zip((model.weights, model.transitions), gradients, squares):
             total += gradient**2

@@ -56,7 +56,7 @@ class Ftrl:
                 features, values = rows.features[cells], rows.values[cells]
                 own_pull, before = pull.take(features, axis=0), squares.take(features, axis=0)
                 weights = self._weights(own_pull, before)
-                errors = softmax(values @ weights)
+                errors = arrays.softmax(values @ weights)
                 errors[labels[row]] -= 1
                 gradient = np.outer(values, errors)
                 squares[features] = after = before + gradient**2
@@ -69,12 +69,6 @@ class Ftrl:
         return shrunk / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
 
 
-def softmax(logits: np.ndarray) -> np.ndarray:
-    """Probabilities along the last axis."""
-    scaled = np.exp(logits - logits.max(axis=-1, keepdims=True))
-    return scaled / scaled.sum(axis=-1, keepdims=True)
-
-
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     """The divisor of ``logits`` with the least cross-entropy on rows that weren't trained on.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quadlake.llm import arrays
 from quadlake.llm.corpus import Batches, doc_id, map_batches, whole_text
-from quadlake.llm.ftrl import Ftrl, SparseRows, fit_temperature, softmax
+from quadlake.llm.ftrl import Ftrl, SparseRows, fit_temperature
 from quadlake.llm.texts import Texts, blocks
 
 UNDETERMINED = "und"
@@ -43,8 +43,9 @@ class LanguageModel:
         vectors = tf_idf(texts, self.idf)
         rows = self.rows[vectors.features]
         used = np.flatnonzero(rows)
-        weighted = SparseRows(np.searchsorted(used, vectors.offsets), rows[used], vectors.values[used])
-        return softmax(weighted.times(self.weights).astype(np.float64) / self.temperature)
+        offsets = np.searchsorted(used, vectors.offsets)
+        logits = SparseRows(offsets, rows[used], vectors.values[used]).times(self.weights)
+        return arrays.softmax(logits.astype(np.float64) / self.temperature)
 
 
 def train(

@@ -35,15 +35,19 @@ Span = tuple[str, int, int]
 
 @dataclass(frozen=True)
 class Tagger:
-    """Label 0 is outside any span; label ``2k + 1`` begins ``kinds[k]`` and ``2k + 2`` goes on."""
+    """Label 0 is outside any span; label ``2k + 1`` begins ``kinds[k]`` and ``2k + 2`` goes on.
+
+    Personal data is far rarer in a corpus than among examples, and ``caution`` makes up for that.
+    """
 
     kinds: tuple[str, ...]
     field: crf.Crf
+    caution: float = 2.0
 
     def spans(self, texts: Texts) -> list[list[Span]]:
         """The tagged spans of each text, in characters. A leading ``+`` or ``(`` belongs to one."""
         shaped = shape_words(texts)
-        labels = np.append(self.field.decode(shaped.sequences), 0)
+        labels = np.append(self.field.decode(shaped.sequences, self.caution), 0)
         goes_on = (labels > 0) & (labels % 2 == 0)
         firsts, lasts = np.flatnonzero(labels % 2), np.flatnonzero(labels[:-1] * ~goes_on[1:])
         owners = np.searchsorted(shaped.cores.offsets, firsts, side="right") - 1

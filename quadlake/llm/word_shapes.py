@@ -75,7 +75,8 @@ def shape_words(texts: Texts) -> ShapedWords:
     n_digits = np.searchsorted(digit_places, ends) - np.searchsorted(digit_places, starts)
 
     traits = np.zeros((len(words), 8), np.uint8)
-    traits[:, 0] = _SIZE_CLASS.take(ends - starts, mode="clip")
+    # The size of a word without digits tells nothing, and a small table would be learned by it.
+    traits[:, 0] = _SIZE_CLASS.take(ends - starts, mode="clip") * (n_digits > 0)
     traits[:, 1] = _DIGIT_CLASS.take(n_digits, mode="clip")
     traits[:, 2] = _CUES.get(_caseless_hashes(data, starts, ends))
     traits[:, 3] = data[starts - 1] * (starts > words.starts)
