@@ -43,8 +43,8 @@ class Rules:
     It fails the base rules with fewer than ``min_words`` words, or with more than
     ``max_repeat_percent`` of them in repeated windows. Its language's band of log perplexity
     reaches ``lower_fence`` interquartile ranges below the first quartile and ``upper_fence`` above
-    the third; a range counts as ``min_spread`` at least. A text of fewer than ``steady_bytes``
-    bytes is a noisier measure, and its fences widen with the square root of the shortfall.
+    the third; a range counts as ``min_spread`` at least. A text of fewer than ``steady_words``
+    words is a noisier measure, and its fences widen with the square root of the shortfall.
 
     ``order`` is that of the model. ``resident_entries`` and ``broadcast_rows`` bound what is
     broadcast, and change no result.
@@ -52,10 +52,10 @@ class Rules:
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    lower_fence: float = 2.0
-    upper_fence: float = 6.0
-    min_spread: float = 0.03
-    steady_bytes: int = 1000
+    lower_fence: float = 1.5
+    upper_fence: float = 3.0
+    min_spread: float = 0.25
+    steady_words: int = 300
     order: int = 5
     resident_entries: int = 4_000_000
     broadcast_rows: int = BROADCAST_ROWS
@@ -67,8 +67,8 @@ def judge_quality(
     """A verdict on each document, by its ``text`` and ``lang``.
 
     The columns are ``doc_id``, the ``COUNTS`` of ``text_counts``, ``base_failed``, ``kept``, the
-    ``perplexity`` per byte and the ``min_perplexity`` and ``max_perplexity`` allowed for it. The
-    ``model`` is counted from these documents unless one is given.
+    ``perplexity`` per word (the text's end counting as one) and the ``min_perplexity`` and
+    ``max_perplexity`` allowed for it. The ``model`` is counted from these documents unless given.
 
     A null or empty text has no words and fails the base rules. A text of any length is scored
     whole. Documents without ``lang`` form a language of their own. A language none of whose
@@ -138,7 +138,6 @@ def _scores(texts: DataFrame, model: kneser_ney.Model, resident_entries: int) ->
                 {
                     **{name: block[name] for name in ("doc_id", "lang", "content")},
                     **text_counts(block["text"]),
-                    "n_grams": np.diff(flat.offsets) + 1,
                     "log_prob": log_prob,
                     "unresolved": unresolved,
                 }
@@ -147,7 +146,7 @@ def _scores(texts: DataFrame, model: kneser_ney.Model, resident_entries: int) ->
     schema = (
         "doc_id long, lang string, content struct<a:long,b:long>, "
         + "".join(f"{name} long, " for name in COUNTS)
-        + "n_grams long, log_prob long, unresolved array<long>"
+        + "log_prob long, unresolved array<long>"
     )
     scores = map_batches(texts.withColumn("lang_hash", F.xxhash64("lang")), score, schema)
     scores, unresolved = measured(scratch_table, scores, F.sum(F.size("unresolved")))
@@ -157,7 +156,8 @@ def _scores(texts: DataFrame, model: kneser_ney.Model, resident_entries: int) ->
         found = skew_join(grams, model.log_probabilities(grams), ["lang", "gram"])
         rest = found.groupBy("doc_id").agg(F.sum("log_prob").alias("rest"))
         scores, log_prob = scores.join(rest, "doc_id", "left"), log_prob + F.zeroifnull("rest")
-    return scores.withColumn("log_perplexity", -log_prob / kneser_ney.MILLIONTHS / F.col("n_grams"))
+    per_word = -log_prob / kneser_ney.MILLIONTHS / (F.col("n_words") + 1)
+    return scores.withColumn("log_perplexity", per_word)
 
 
 def _quartiles(scores: DataFrame) -> DataFrame:
@@ -171,6 +171,6 @@ def _quartiles(scores: DataFrame) -> DataFrame:
 
 def _band(rules: Rules) -> tuple[Column, Column]:
     first, third = F.col("quartiles")[0], F.col("quartiles")[1]
-    noise = F.sqrt(F.greatest(rules.steady_bytes / F.col("n_grams"), F.lit(1.0)))
+    noise = F.sqrt(F.greatest(rules.steady_words / (F.col("n_words") + 1), F.lit(1.0)))
     spread = F.greatest(third - first, F.lit(rules.min_spread)) * noise
     return first - rules.lower_fence * spread, third + rules.upper_fence * spread
