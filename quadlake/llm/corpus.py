@@ -53,15 +53,20 @@ def one_per_id(documents: DataFrame) -> DataFrame:
     return documents.groupBy("doc_id").agg(standing).select("row.*")
 
 
-def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow``, with workers that also look for this library where the job found it.
+def reach_library(spark: SparkSession) -> None:
+    """Have Python workers look for this library also where the job found it.
 
     So a checkout runs on one machine as it is. A cluster needs it installed or in ``--py-files``.
     """
-    environment = rows.sparkSession.sparkContext.environment
+    environment = spark.sparkContext.environment
     known = filter(None, environment.get("PYTHONPATH", "").split(os.pathsep))
     home = str(Path(__file__).resolve().parents[2])
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*known, home]))
+
+
+def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` for work that uses this library."""
+    reach_library(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 
@@ -93,5 +98,7 @@ def free_scratch(spark: SparkSession) -> None:
     Spark's cleaner learns of them from garbage collection, which an idle driver may not run for
     half an hour. Without this, a job of several steps holds the disk space of all of them.
     """
+    # Spark's listeners hold on to the last query that ran, so make that an empty one.
+    spark.range(0).collect()
     gc.collect()
     spark.sparkContext._jvm.System.gc()
