@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadlake.llm import contamination, lines, near_duplicates, pieces, quality
-from quadlake.llm.corpus import free_scratch, one_per_id, read_table
+from quadlake.llm.corpus import broadcast_if_few, free_scratch, one_per_id, read_table
 from quadlake.llm.queries import piece_digests, tokenizer_file
-from quadlake.session import scratch_table
+from quadlake.session import measured, scratch_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,6 +72,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    ids = scratch_table(rejected.select("doc_id").distinct())
-    standing = one_per_id(docs)
+    ids, count = measured(scratch_table, rejected.select("doc_id").distinct(), F.count("*"))
+    free_scratch(docs.sparkSession)
+    standing, ids = one_per_id(docs), broadcast_if_few(ids, count)
     return standing.join(ids, standing["doc_id"] == ids["doc_id"], "left_anti")

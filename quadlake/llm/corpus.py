@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadlake.session import measured, scratch_table
+
 # The most narrow rows that an operator broadcasts; a larger side is joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
@@ -70,11 +72,23 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
     return rows.mapInArrow(work, schema)
 
 
-def broadcast_if_few(rows: DataFrame, count: int, limit: int) -> DataFrame:
+def broadcast_if_few(rows: DataFrame, count: int, limit: int = BROADCAST_ROWS) -> DataFrame:
     """``rows``, to be broadcast in a join if their measured ``count`` is within ``limit``."""
     return F.broadcast(rows) if count <= limit else rows
 
 
+def with_texts(rows: DataFrame, texts: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """``rows``, one per ``doc_id``, each with the other columns of its row in ``texts``.
+
+    If there are ``limit`` at most, their ids are broadcast first and no other text is shuffled.
+    """
+    rows, count = measured(scratch_table, rows, F.count("*"))
+    free_scratch(rows.sparkSession)
+    if count <= limit:
+        texts = texts.join(F.broadcast(rows.select("doc_id")), "doc_id", "left_semi")
+    return texts.join(rows.hint("shuffle_hash"), "doc_id")
+
+
 def fingerprint(*columns: Column | str) -> Column:
     """128 bits that stand for the values of these columns, none of which may be null."""
     return F.struct(F.xxhash64(*columns).alias("a"), F.xxhash64(F.lit(1), *columns).alias("b"))

@@ -19,7 +19,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quadlake.llm.corpus import bind, fingerprint, free_scratch, named, one_per_id
+from quadlake.llm.corpus import bind, fingerprint, free_scratch, named, one_per_id, with_texts
 from quadlake.operators.combine import skew_join
 from quadlake.session import scratch_table
 
@@ -45,7 +45,7 @@ def remove_repeated_lines(
     numbers = F.col("n_removed")
     shortened = F.when(numbers.isNull(), F.col("text")).otherwise(_without_lines(numbers))
     kept = {name: named(name) for name in documents.columns} | {"text": shortened.alias("text")}
-    return documents.join(gone, "doc_id", "left").select(
+    return documents.join(gone.hint("shuffle_hash"), "doc_id", "left").select(
         *kept.values(),
         F.coalesce(_parts(F.col("text"), "\n"), F.lit(0)).cast("bigint").alias("n_lines"),
         F.coalesce(F.array_size(numbers), F.lit(0)).cast("bigint").alias("n_removed"),
@@ -87,9 +87,7 @@ def _repeats(texts: DataFrame, max_edits: int, min_words: int) -> DataFrame:
     if not max_edits:
         return exact
 
-    wanted = scratch_table(_sharing_a_segment(lines.where(~is_copy)))
-    free_scratch(texts.sparkSession)
-    suspects = scratch_table(_with_words(wanted, texts))
+    suspects = scratch_table(_with_words(_sharing_a_segment(lines.where(~is_copy)), texts))
     free_scratch(texts.sparkSession)
     repeats = scratch_table(exact.unionByName(_near_repeats(suspects, max_edits)))
     free_scratch(texts.sparkSession)
@@ -146,7 +144,7 @@ def _with_words(wanted: DataFrame, texts: DataFrame) -> DataFrame:
         return F.transform("wanted", lambda one: one.withField("line", lines[one["line_no"]]))
 
     picked = F.inline(bind(F.split("text", "\n"), pick))
-    lines = texts.join(wanted, "doc_id").select("doc_id", picked)
+    lines = with_texts(wanted, texts).select("doc_id", picked)
     return lines.withColumn("line", _evenly_spaced(F.col("line")))
 
 
@@ -198,8 +196,8 @@ def _variants(suspects: DataFrame, max_edits: int) -> DataFrame:
     words = words.withColumn("around", before.bitwiseXOR(after))
     word_deleted = F.when(F.col("at") < F.col("size"), F.col("around"))
     none_deleted = F.when(F.col("has_longer"), F.col("around").bitwiseXOR(F.col("from_end")))
-    variants = words.select(*_PLACE, F.explode(F.array(word_deleted, none_deleted)).alias("variant"))
-    return variants.where(F.col("variant").isNotNull())
+    variant = F.explode(F.array(word_deleted, none_deleted)).alias("variant")
+    return words.select(*_PLACE, variant).where(F.col("variant").isNotNull())
 
 
 def _with_one_hole(words: Column) -> Column:
@@ -233,7 +231,8 @@ def _within(pair: Column, edits: int) -> Column:
         return F.exists(F.array(*rests), lambda rest: _within(rest, edits - 1))
 
     agreement = F.zip_with(left, right, lambda one, other: one.eqNullSafe(other))
-    return F.when(left == right, True).otherwise(bind(F.array_position(agreement, False), try_edits))
+    first_difference = F.array_position(agreement, False)
+    return F.when(left == right, True).otherwise(bind(first_difference, try_edits))
 
 
 def _without_lines(numbers: Column) -> Column:

@@ -29,7 +29,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadlake.llm import shingles
-from quadlake.llm.corpus import Batches, doc_id, free_scratch, map_batches, one_per_id, whole_text
+from quadlake.llm.corpus import (
+    Batches,
+    doc_id,
+    free_scratch,
+    map_batches,
+    one_per_id,
+    whole_text,
+    with_texts,
+)
 from quadlake.operators.combine import skew_join
 from quadlake.operators.graph import connected_components
 from quadlake.session import measured, scratch_table
@@ -74,7 +82,7 @@ def group_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> Da
     described = (F.first(name).alias(name) for name in ("n_shingles", "signature", "sketch"))
     by_set = signed.where("n_shingles > 0").groupBy("set_id")
     distinct = scratch_table(by_set.agg(F.min("doc_id").alias("doc_id"), *described))
-    suspects = scratch_table(_sharing_a_root(distinct, forest).join(texts, "doc_id"))
+    suspects = scratch_table(with_texts(_sharing_a_root(distinct, forest), texts))
     free_scratch(spark)
 
     neighbours = scratch_table(_neighbours(_entries(suspects, forest), forest))
@@ -126,14 +134,14 @@ def _neighbours(entries: DataFrame, forest: Forest) -> DataFrame:
     runs = F.ceil(F.col("size") / forest.run_length)
     run = Window.partitionBy("root", F.pmod(F.xxhash64("root", "doc_id"), runs))
     in_order = run.orderBy("path", "doc_id")
-    previous_path = F.lag("path").over(in_order)
+    previous = {"other": F.lag("doc_id").over(in_order), "before": F.lag("path").over(in_order)}
     ends = range(shingles.LABEL_BYTES, (forest.max_depth + 1) * shingles.LABEL_BYTES)
     agreements = (
-        (F.substring("path", 1, end) == F.substring("previous_path", 1, end)).cast("int")
+        (F.substring("path", 1, end) == F.substring("before", 1, end)).cast("int")
         for end in ends[:: shingles.LABEL_BYTES]
     )
     adjacent = (
-        entries.withColumns({"other": F.lag("doc_id").over(in_order), "previous_path": previous_path})
+        entries.withColumns(previous)
         .where(F.col("other").isNotNull())
         .select(
             F.greatest("doc_id", "other").alias("doc_id"),
@@ -142,7 +150,7 @@ def _neighbours(entries: DataFrame, forest: Forest) -> DataFrame:
         )
     )
     centre = F.max(F.struct("typical", F.col("doc_id").alias("other"))).alias("centre")
-    central = skew_join(entries.select("root", "doc_id"), entries.groupBy("root").agg(centre), ["root"])
+    central = skew_join(entries, entries.groupBy("root").agg(centre), ["root"])
     central = central.select("doc_id", "centre.*").where(F.col("doc_id") != F.col("other"))
     pairs = adjacent.unionByName(central, allowMissingColumns=True).groupBy("doc_id", "other")
     return pairs.agg(F.sum("prefix").alias("prefix"), F.max("typical").alias("typical"))
