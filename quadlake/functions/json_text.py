@@ -2,15 +2,18 @@
 
 Spark's parsers stop after the first value and ignore what follows it. So the text is parsed
 inside an envelope that closes with a boundary marker, in the manner of a MIME part: the marker
-turns up in its place only after exactly one value. One pass checks the text and types it.
+turns up in its place only after exactly one value. It is drawn at random for each application, so
+no text can imitate it. One pass checks the text and types it.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BOUNDARY = "b7c1f0e6d93a"
+_BOUNDARY = f"b{secrets.token_hex(8)}"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",

@@ -141,6 +141,7 @@ def damaged_json() -> list[str | None]:
         end = start + generator.choice([0, 0, 1, 1, 3, 99])
         damaged.append(value[:start] + generator.choice(["", *"{}[],:\"'\\ \n\t0x"]) + value[end:])
     two_values = ["{}{}", "{},{}", "1,2", '1,"x":2', '{"a":1},"b":{}', "{}}}", "[]]", "1] x"]
+    two_values += ['1,"b7c1f0e6d93a"', '{},"b7c1f0e6d93a":null}} junk']
     lenient = ["{'a':1}", "NaN", '{"a":Infinity}', "[1,]", "01", "/**/1", "\ufeff{}"]
     return [*intact, *damaged, *two_values, *lenient, None, "", " ", "null", " \n[ ] "]
 
