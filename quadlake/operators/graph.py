@@ -1,4 +1,4 @@
-"""Trees, chains and groups of any depth, in a number of passes that grows with its logarithm."""
+"""Chains and groups of any depth, in a number of passes that grows with its logarithm."""
 
 from __future__ import annotations
 
@@ -11,32 +11,6 @@ from quadlake.operators.combine import skew_join
 from quadlake.session import measured, scratch_table
 
 
-def ancestors(tree: DataFrame) -> DataFrame:
-    """Each ``node`` with itself and every ``ancestor`` that following ``parent`` reaches.
-
-    ``tree`` has one row per node. A parent that isn't a node ends the path, and a cycle is gone
-    through once. Each pass doubles the length of the paths that are still open.
-    """
-    known = skew_join(tree, tree.select(F.col("node").alias("parent")), ["parent"], "left_semi")
-    paths = tree.select("node", F.col("node").alias("ancestor"), F.lit(0).alias("distance"))
-    longer = known.select("node", "parent", F.lit(1))
-    reach = 1
-    while True:
-        shortest = paths.union(longer).groupBy("node", "ancestor")
-        is_open = F.col("distance") == reach
-        paths, open_paths = measured(
-            scratch_table, shortest.agg(F.min("distance").alias("distance")), F.count_if(is_open)
-        )
-        if not open_paths:
-            return paths.drop("distance")
-        ends = paths.where(is_open).select("node", F.col("ancestor").alias("via"))
-        onward = paths.where(F.col("distance") > 0).withColumnRenamed("node", "via")
-        longer = skew_join(ends, onward, ["via"]).select(
-            "node", "ancestor", F.col("distance") + reach
-        )
-        reach *= 2
-
-
 def walk_chains(starts: DataFrame, links: DataFrame, key: Sequence[str]) -> DataFrame:
     """Every ``node`` reached from a key's start, with the ``step`` of its first visit, from 0.
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadlake.operators.combine import skew_join, with_totals
-from quadlake.operators.graph import ancestors
+from quadlake.operators.hierarchy import Hierarchy
 from quadlake.plans.catalog.courses import is_available
 from quadlake.plans.catalog.enrollments import STUDENT, TEACHER, is_active
 from quadlake.plans.catalog.usage import usage_totals
+from quadlake.session import scratch_table, side_by_side
 
 ACCOUNT_TERM = ["account_id", "term_id"]
 
@@ -81,27 +82,25 @@ def account_terms(
 def account_subtrees(accounts: DataFrame, courses: DataFrame, students: DataFrame) -> DataFrame:
     """Each account's courses and students, including those of all accounts below it.
 
-    Courses are counted and students made distinct per account before they go up the tree.
+    Only counts travel through the tree, so its depth multiplies neither courses nor students.
     """
-    tree = accounts.select(F.col("account_id").alias("node"), F.col("parent_id").alias("parent"))
-    lineage = ancestors(tree)
-    owners = courses.select("course_id", F.col("account_id").alias("node")).dropna()
-    owned = owners.groupBy("node").agg(F.count("*").alias("courses"))
-    is_own = F.col("node") == F.col("ancestor")
-    subtrees = (
-        lineage.join(owned, "node", "left")
-        .groupBy("ancestor")
-        .agg(
-            F.count("*").alias("subtree_accounts"),
-            F.sum(F.when(is_own, F.col("courses"))).alias("own_courses"),
-            F.sum("courses").alias("subtree_courses"),
-        )
+    tree = Hierarchy(accounts.select("account_id", "parent_id").toDF("node", "parent"))
+    owners = scratch_table(courses.select("course_id", F.col("account_id").alias("node")).dropna())
+    owned = owners.groupBy("node").agg(F.count("*").alias("own_courses"))
+    nodes = with_totals(tree.units, ["node"], owned)
+    own = nodes.groupBy("unit").agg(
+        F.count("*").alias("subtree_accounts"), F.sum("own_courses").alias("subtree_courses")
     )
-    members = skew_join(students, owners, ["course_id"]).select("node", "user_id").distinct()
-    reached = student_counts(skew_join(members, lineage, ["node"]), "ancestor")
-    depths = lineage.groupBy(F.col("node").alias("ancestor")).agg(
-        (F.count("*") - 1).alias("ancestors")
+    members = skew_join(students, skew_join(owners, tree.units, ["node"]), ["course_id"])
+    totals = side_by_side(
+        accounts.sparkSession,
+        lambda: tree.sums_above(own.select("unit", F.col("subtree_accounts").alias("above"))),
+        lambda: tree.sums_below(own),
+        lambda: tree.distinct_below(members.where(F.isnotnull("user_id")), "user_id"),
     )
-    return with_totals(depths, ["ancestor"], subtrees, reached).withColumnsRenamed(
-        {"ancestor": "account_id", "students": "subtree_students"}
+    return with_totals(nodes, ["unit"], *totals).select(
+        F.col("node").alias("account_id"),
+        (F.col("above") - 1).alias("ancestors"),
+        *("subtree_accounts", "own_courses", "subtree_courses"),
+        F.col("count").alias("subtree_students"),
     )

@@ -82,7 +82,9 @@ def _of_meeting_tool(placements: DataFrame) -> DataFrame:
 
 def _with_meetings(owners: DataFrame, pages: DataFrame) -> DataFrame:
     readers = owners.select("*", course_request_key()).join(announced_pages(pages), "request_key")
-    listed = _expected_only(pages, readers.drop("total")).select(
+    # A course may have many owners and many pages, so the pairs are spread before they are opened.
+    pairs = _expected_only(pages, readers.drop("total")).repartition(*owners.columns, "page")
+    listed = pairs.select(
         *owners.columns, "page", F.posexplode("list").alias("position", "meeting")
     )
     return listed.select(

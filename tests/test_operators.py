@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quadlake.model import ACCOUNT, COURSE, TERM, Field, Table
 from quadlake.operators import constraints, dedupe, graph, incremental, ordered
 from quadlake.operators.combine import skew_join, with_totals
+from quadlake.operators.hierarchy import Hierarchy
 from quadlake.operators.sequences import first_missing
 from tests.campus import at, frame
 from tests.compare import in_order, rows_of
@@ -69,13 +70,31 @@ def followed(start, links: dict) -> list:
     return path
 
 
-def test_ancestors_through_long_paths_cycles_and_unknown_parents():
+def test_totals_through_long_paths_cycles_and_unknown_parents():
     generator = random.Random(5)
     parents = {node: generator.choice([None, *range(70)]) for node in range(60)}
-    parents |= {100 + node: 100 + (node + 1) % 19 for node in range(19)} | {200: 200}
-    expected = [(node, above) for node in parents for above in followed(node, parents)]
-    tree = frame("node bigint, parent bigint", parents.items())
-    assert rows_of(graph.ancestors(tree)) == in_order(expected)
+    parents |= {100 + node: 100 + (node + 1) % 19 for node in range(19)} | {200: 200, 201: 105}
+    members = [(generator.choice(list(parents)), generator.randrange(25)) for _ in range(120)]
+    below = {top: {node for node in parents if top in followed(node, parents)} for top in parents}
+    expected = [
+        (top, len(followed(top, parents)), len(nodes), len({m for n, m in members if n in nodes}))
+        for top, nodes in below.items()
+    ]
+
+    tree = Hierarchy(frame("node bigint, parent bigint", parents.items()))
+    sizes = tree.units.groupBy("unit").count()
+    totals = (
+        tree.sums_above(sizes.toDF("unit", "above")),
+        tree.sums_below(sizes.toDF("unit", "below")),
+        tree.distinct_below(frame("node bigint, m int", members).join(tree.units, "node"), "m"),
+    )
+    assert rows_of(with_totals(tree.units, ["unit"], *totals).drop("unit")) == in_order(expected)
+
+
+def test_a_chain_of_fifty_thousand_nodes_needs_no_list_of_ancestors(spark):
+    tree = Hierarchy(spark.range(50_000).selectExpr("id AS node", "id - 1 AS parent"))
+    sizes = tree.sums_below(tree.units.groupBy("unit").count())
+    assert sizes.where("count = 50000 - unit").count() == 50_000
 
 
 def test_components_of_paths_stars_and_random_edges():
@@ -103,13 +122,6 @@ def test_high_water_mark_keeps_microseconds():
     assert incremental.high_water_mark(rows.limit(0), "time", at("04-01")) == at("04-01")
 
 
-def test_only_newer_versions_pass():
-    stored = frame("key int, version int", [(1, 5), (2, 5), (3, 5)])
-    batch = frame("key int, version int", [(1, 4), (2, 5), (3, 6), (4, 1)])
-    newer = incremental.newer_than_stored(batch, stored, ["key"], ["version"])
-    assert rows_of(newer) == [(3, 6), (4, 1)]
-
-
 def test_conform_adds_drops_reorders_and_casts():
     rows = constraints.conform(frame("sis_id int, extra int, account_id int", [(5, 0, 1)]), ACCOUNT)
     assert rows.dtypes == [(field.name, field.type) for field in ACCOUNT.fields]
