@@ -75,7 +75,12 @@ def apply_changes(
 
 
 def merge_archived_courses(archived: DataFrame, stored: DataFrame, store: TableStore) -> list[str]:
-    """Write the course table from ``stored`` and those archived courses that it doesn't have."""
+    """Add to the course table the ``stored`` courses that it lacks, then the ``archived`` ones.
+
+    Live courses stay as they are, so nothing that points at them is orphaned.
+    """
+    live = store.read(COURSE).select(COURSE.columns)
+    stored = live.union(not_yet_stored(stored.select(COURSE.columns), live, COURSE.key))
     changes = {**COURSE_CHANGES, "merge_stored_courses": partial(_beneath, stored)}
     return apply_changes(store, MERGED_COURSE, archived, changes)
 
