@@ -9,11 +9,14 @@ import shlex
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from quadlake.jobs import harvest, media, migration, retention, run_log, runner
+from quadlake import model
+from quadlake.jobs import harvest, landing, media, migration, retention, run_log, runner
+from quadlake.jobs.outcome import JobCancelled
 from quadlake.plans.gathered import Gathered
 from quadlake.plans.responses.retries import RetryPolicy
 from quadlake.registry import all_queries
@@ -37,6 +40,16 @@ STREAMS = (
     "accounts",
     "links",
 )
+_APPENDED_TABLES = (
+    *model.MEDIA_TABLES,
+    *model.RUN_TABLES,
+    model.MEDIA_FINDING,
+    landing.LANDED_EVENT,
+    video.CLOSED_HOURLY,
+    video.CLEAN_EVENT,
+    responses.ATTEMPT,
+    responses.LINE_QUARANTINE,
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -56,6 +69,8 @@ def _run(spark: SparkSession, options: Namespace) -> int:
         if release.is_empty(RESPONSE):
             raise SystemExit(f"{options.responses} holds no responses")
         inputs["response_log"] = release.read(RESPONSE)
+    if options.events:
+        inputs["media_events"] = _events(spark, options)
     data = Gathered(spark, options.input, _settings(options), inputs)
     summary = runner.run_jobs(data, TableStore(spark, options.output), options.jobs)
     return 1 if summary.cancelled or summary.unknown else 0
@@ -83,19 +98,35 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
 def _fetch(spark: SparkSession, options: Namespace) -> None:
     """Fetch the pages that the jobs need for the configured terms, or resume doing so."""
-    headers = dict(map(str.strip, header.split(":", 1)) for header in options.header)
     harvest.harvest(
         Gathered(spark, options.input, _settings(options)),
         dict(url.split("=", 1) for url in options.url),
-        PagedService(HttpClient(headers), options.connections),
+        _service(options),
         TableStore(spark, options.output),
         RetryPolicy.standard(options.attempts),
     )
 
 
+def _fetch_catalog(spark: SparkSession, options: Namespace) -> None:
+    """Fetch what the catalog needs of the table fetch_requests, and refresh the catalog from it."""
+    data = Gathered(spark, options.input, _settings(options))
+    stores = TableStore(spark, options.responses), TableStore(spark, options.output)
+    requests, policy = data.landed("fetch_requests"), RetryPolicy.standard(options.attempts)
+    try:
+        harvest.fetch_and_refresh_catalog(data, requests, _service(options), *stores, policy)
+    except JobCancelled as reason:
+        raise SystemExit(f"The refresh was cancelled: {reason}") from reason
+
+
+def _land_events(spark: SparkSession, options: Namespace) -> None:
+    """File the events that have arrived by day, in an event store for other commands' --events."""
+    arrivals = read_landed(spark, options.input, "media_events")
+    landing.land_events(arrivals, TableStore(spark, options.output), options.run_time)
+
+
 def _merge_hours(spark: SparkSession, options: Namespace) -> None:
     """Bring the exact hourly counts up to date, late starts included."""
-    events, settings = read_landed(spark, options.input, "media_events"), _settings(options)
+    events, settings = _events(spark, options), _settings(options)
     store = TableStore(spark, options.output)
     media.merge_hourly_starts(events, store, settings.run_time, settings.media)
 
@@ -123,6 +154,11 @@ def _compact_hours(spark: SparkSession, options: Namespace) -> None:
     media.compact_hourly_starts(TableStore(spark, options.output))
 
 
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Join the small folders that loads and streams have appended to their tables."""
+    retention.compact_tables(TableStore(spark, options.output), _APPENDED_TABLES)
+
+
 def _clear(spark: SparkSession, options: Namespace) -> None:
     """Empty the tables of a job, so that its next run starts afresh."""
     retention.clear_tables(TableStore(spark, options.output), runner.JOBS[options.job].tables)
@@ -135,6 +171,19 @@ def _tables(spark: SparkSession, options: Namespace) -> None:
         print(name, *release.folders(name), sep="\t")
 
 
+def _service(options: Namespace) -> PagedService:
+    headers = dict(map(str.strip, header.split(":", 1)) for header in options.header)
+    files = dict(query.split("=", 1) for query in options.graphql)
+    queries = {source: Path(file).read_text(encoding="utf-8") for source, file in files.items()}
+    return PagedService(HttpClient(headers, queries=queries), options.connections)
+
+
+def _events(spark: SparkSession, options: Namespace) -> DataFrame:
+    if options.events:
+        return landing.landed_events(TableStore(spark, options.events).live())
+    return read_landed(spark, options.input, "media_events")
+
+
 def _stream_writer(spark: SparkSession, options: Namespace) -> DataStreamWriter:
     store, rules = TableStore(spark, options.output), _settings(options).media
 
@@ -166,7 +215,12 @@ def _settings(options: Namespace) -> Settings:
     apps = tuple(options.app or MediaRules.apps)
     rules = MediaRules(apps, options.category_root, options.default_mark)
     return Settings(
-        options.run_time, options.csv, options.require_complete, rules, options.root_account
+        options.run_time,
+        options.csv,
+        options.require_complete,
+        rules,
+        options.root_account,
+        options.parse_tasks,
     )
 
 
@@ -180,16 +234,22 @@ class _Parser(argparse.ArgumentParser):
 
 
 def _parser() -> argparse.ArgumentParser:
-    source, target, tuning = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    source, target, tuning, web = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     source.add_argument("--input", required=True, help="folder of landed input")
     target.add_argument("--output", required=True, help="folder of the stored tables")
     tuning.add_argument("--run-time", type=_utc_time, default=utc_now(), help="ISO time; now")
     tuning.add_argument("--csv", action="store_true", help="write CSV")
-    tuning.add_argument("--require-complete", action="store_true", help="cancel on failed pages")
+    tuning.add_argument("--require-complete", action="store_true", help="cancel on any gap")
     tuning.add_argument("--default-mark", type=_utc_time, default=MediaRules.default_mark)
     tuning.add_argument("--app", action="append", help="a video player whose events count")
     tuning.add_argument("--category-root", default=MediaRules.category_root)
     tuning.add_argument("--root-account", type=int, default=Settings.root_account)
+    tuning.add_argument("--parse-tasks", type=int, help="spread raw text that comes in few files")
+    tuning.add_argument("--events", help="take the events from this output of land-events")
+    web.add_argument("--header", action="append", default=[], metavar="'NAME: VALUE'")
+    web.add_argument("--graphql", action="append", default=[], metavar="SOURCE=QUERY_FILE")
+    web.add_argument("--connections", type=int, default=PagedService.connections)
+    web.add_argument("--attempts", type=int, default=3)
 
     parser = _Parser(prog="quadlake", description=__doc__, fromfile_prefix_chars="@")
     parser.add_argument("--log-level", type=str.upper, default="INFO")
@@ -214,13 +274,15 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running, with a batch every so often: '1 minute'")
     stream.add_argument("--files-per-batch", type=int)
 
-    fetching = add("fetch", _fetch, source, target, tuning)
+    fetching = add("fetch", _fetch, source, target, tuning, web)
     fetching.add_argument("--url", action="append", required=True, metavar="SOURCE=URL_WITH_{id}")
-    fetching.add_argument("--header", action="append", default=[], metavar="'NAME: VALUE'")
-    fetching.add_argument("--connections", type=int, default=PagedService.connections)
-    fetching.add_argument("--attempts", type=int, default=3)
+
+    whole = add("fetch-catalog", _fetch_catalog, source, target, tuning, web)
+    whole.add_argument("--responses", required=True, help="a folder for this run's responses")
 
     add("merge-hours", _merge_hours, source, target, tuning)
+    add("land-events", _land_events, source, target, tuning)
+    add("compact", _compact, target)
     add("compact-hours", _compact_hours, target)
     add("record-reports", _record_reports, source, target)
     add("merge-archive", _merge_archive, source, target)

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadlake.jobs.loading import export_csv, replace_with_valid
+from quadlake.jobs.loading import replace_with_valid
 from quadlake.jobs.outcome import JobCancelled, JobResult, SourceStatus
 from quadlake.model import (
     ACCOUNT,
@@ -29,10 +29,14 @@ from quadlake.plans.catalog.publication import stored_dates, with_published_at
 from quadlake.plans.catalog.terms import unparsed_values
 from quadlake.plans.catalog.usage import daily_usage, usage_records
 from quadlake.plans.gathered import Gathered
+from quadlake.plans.responses import needs
+from quadlake.plans.responses.chains import walk_listings
 from quadlake.plans.responses.retries import STANDARD_POLICY, failing_pages
 from quadlake.plans.runs.history import warehouse_date
 from quadlake.session import side_by_side
+from quadlake.sinks.export import CsvExport
 from quadlake.sinks.store import Draft, Release, TableStore
+from quadlake.sources.pages import LISTING_KEY
 
 logger = logging.getLogger(__name__)
 
@@ -40,21 +44,26 @@ logger = logging.getLogger(__name__)
 ESSENTIAL_SOURCES = ("courses", "accounts")
 
 
-def refresh_catalog(data: Gathered, store: TableStore) -> JobResult:
+def refresh_catalog(
+    data: Gathered, store: TableStore, listings: DataFrame | None = None
+) -> JobResult:
     """Replace the six catalog tables together.
 
     A row with a missing or overlong value, or without its parent, goes to the quarantine table.
     Repeated names and unreadable term values are listed in the findings table.
+
+    With ``require_complete`` the run is cancelled, and the live tables stay, unless the course
+    ``listings`` (by default one per configured term) and their courses' accounts came in full.
     """
     settings = data.settings
     if settings.require_complete:
-        _cancel_if_incomplete(data.log)
+        _cancel_if_incomplete(data, needs.course_listings(data) if listings is None else listings)
     warehouse_time = _warehouse_time(data)
     draft = store.draft()
     draft.replace(CATALOG_QUARANTINE, _load_tables(data, draft))
     release = draft.publish()
     if settings.write_csv:
-        export_csv(store, {table: release.read(table) for table in CATALOG_TABLES})
+        CsvExport.of(store).write({table: release.read(table) for table in CATALOG_TABLES})
     result = JobResult(
         (SourceStatus("LMS_API", settings.run_time), SourceStatus("WAREHOUSE", warehouse_time)),
         {table.name: release.row_count(table) for table in CATALOG_TABLES},
@@ -83,13 +92,13 @@ def _load_tables(data: Gathered, draft: Draft) -> DataFrame:
     children = side_by_side(
         data.spark,
         lambda: replace_with_valid(draft, ENROLLMENT, data.enrollments),
-        lambda: replace_with_valid(draft, NUMBERED_USAGE, _usage_of_available_courses(data)),
+        lambda: replace_with_valid(draft, NUMBERED_USAGE, _usage_of_available_courses(data), "id"),
     )
     return union_all([*parents, *children])
 
 
 def _load_courses(data: Gathered, draft: Draft) -> DataFrame:
-    """Publication times come from the landed course table, else the live one, else the audit."""
+    """Publication times come from a landed course table, else the live one, else the audit."""
     data.reusing("courses", "publications", "fetched_accounts")
     _, *rejected = side_by_side(
         data.spark,
@@ -97,8 +106,10 @@ def _load_courses(data: Gathered, draft: Draft) -> DataFrame:
         lambda: replace_with_valid(draft, TERM, data.terms),
         lambda: replace_with_valid(draft, ACCOUNT, data.accounts),
     )
-    landed = stored_dates(data.landed("stored_courses"))
-    known = landed.union(not_yet_stored(stored_dates(draft.read(COURSE)), landed, COURSE.key))
+    known = stored_dates(draft.read(COURSE))
+    if data.has("stored_courses"):
+        landed = stored_dates(data.landed("stored_courses"))
+        known = landed.union(not_yet_stored(known, landed, COURSE.key))
     courses = with_published_at(data.courses, known, data.publications)
     return union_all([*rejected, replace_with_valid(draft, COURSE, courses)])
 
@@ -106,8 +117,7 @@ def _load_courses(data: Gathered, draft: Draft) -> DataFrame:
 def _usage_of_available_courses(data: Gathered) -> DataFrame:
     available = data.courses.where(is_available()).select("course_id")
     pages = skew_join(data.activity_pages, available, ["course_id"], "left_semi")
-    # Nothing points at these ids, so they are unique but not worth a global sort.
-    return daily_usage(usage_records(pages)).withColumn("id", F.monotonically_increasing_id() + 1)
+    return daily_usage(usage_records(pages))
 
 
 def _findings(data: Gathered) -> DataFrame:
@@ -129,9 +139,17 @@ def _warehouse_time(data: Gathered) -> datetime:
     return noted or data.settings.run_time
 
 
-def _cancel_if_incomplete(log: DataFrame) -> None:
-    essential = log.where(F.col("source").isin(*ESSENTIAL_SOURCES))
+def _cancel_if_incomplete(data: Gathered, listings: DataFrame) -> None:
+    essential = data.log.where(F.col("source").isin(*ESSENTIAL_SOURCES))
     if failed := failing_pages(essential, STANDARD_POLICY).first():
         raise JobCancelled(
             f"No usable response for page {failed.page} of {failed.source} {failed.request_key}"
         )
+    needed = listings.select(*LISTING_KEY).distinct().union(needs.account_listings(data))
+    states = needs.listing_coverage(needed, essential)
+    walks = walk_listings(essential).join(needed, list(LISTING_KEY), "left_semi")
+    states = states.union(walks.select(*LISTING_KEY, "outcome"))
+    if gap := states.where(~F.col("state").isin("answered", "unneeded", "complete")).first():
+        raise JobCancelled(f"The listing of {gap.source} {gap.request_key} is {gap.state}")
+    if needed.isEmpty():
+        raise JobCancelled("No course listing is asked for")

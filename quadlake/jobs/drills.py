@@ -20,7 +20,7 @@ def run_until_written(job: Callable[[TableStore], object], store: TableStore, ta
             raise _Stop
 
     try:
-        job(TableStore(store.spark, store.root, store.file_format, stop_at_table))
+        job(TableStore(store.spark, store.root, stop_at_table))
     except _Stop:
         return
     raise RuntimeError(f"The job finished without writing table {table.name}")

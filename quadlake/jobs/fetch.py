@@ -16,47 +16,54 @@ from pyspark.sql import functions as F
 
 from quadlake.model import Table, plain_fields
 from quadlake.operators.combine import skew_join, union_all
-from quadlake.operators.dedupe import keep_first, keep_last, top_per_key
+from quadlake.operators.dedupe import keep_first, keep_last
 from quadlake.operators.incremental import not_yet_stored
+from quadlake.plans.responses.paging import with_continuation, with_parameter
 from quadlake.plans.responses.retries import STANDARD_POLICY, RetryPolicy
 from quadlake.plans.tools.meetings import announced_pages, meeting_pages
-from quadlake.session import materialize, measured
+from quadlake.session import measured, scratch_table
 from quadlake.sinks.store import Release, TableStore
 from quadlake.sources.landed import RESPONSE
 from quadlake.sources.pages import LISTING_KEY, PAGE_KEY
 
 logger = logging.getLogger(__name__)
 
-FETCHED = RESPONSE.extended("usable boolean, fetch_pass int")
+FETCHED = RESPONSE.extended(
+    "usable boolean, request_url string, follow_url string, ending string, fetch_pass int"
+)
 OPEN_REQUEST = Table(
     "open_request",
     PAGE_KEY,
     plain_fields("source string, request_key string, page int, attempt int, url string"),
 )
 
-# A loop of links longer than this is noticed between passes instead of within a turn.
-_REMEMBERED_PAGES = 1_000
+# Turns requests into attempts, as ``PagedService`` does. It may give them ids of its own.
+Service = Callable[[DataFrame], DataFrame]
+
+_PAGES_PER_BLOCK = 65_536
 
 
 def fetch_listings(
     listings: DataFrame,
-    service: Callable[[DataFrame], DataFrame],
+    service: Service,
     store: TableStore,
     policy: RetryPolicy = STANDARD_POLICY,
     max_passes: int | None = None,
 ) -> int:
     """Fetch ``listings``, given by ``source``, ``request_key`` and the ``url`` of the first page.
 
-    Returns the number of requests left open, which is 0 unless ``max_passes`` cut the fetch short.
+    Of several requests for one listing the lowest ``request_id``, or else URL, counts. Returns the
+    number of requests left open, which is 0 unless ``max_passes`` cut the fetch short.
     """
     release = store.live()
     started = release.read(FETCHED).where(F.col("page") == 1)
     unstarted = not_yet_stored(listings, started, LISTING_KEY)
-    first_pages = keep_first(unstarted, LISTING_KEY, ["url"]).select(
+    order = ["request_id"] if "request_id" in listings.columns else ["url"]
+    first_pages = keep_first(unstarted, LISTING_KEY, order).select(
         *LISTING_KEY, F.lit(1).alias("page"), F.lit(1).alias("attempt"), "url"
     )
     requests = first_pages.union(release.read(OPEN_REQUEST))
-    requests, still_open = measured(materialize, requests, F.count("*"))
+    requests, still_open = measured(scratch_table, requests, F.count("*"))
     passes = 0
     while still_open and passes != max_passes:
         release = _run_pass(requests, service, store, policy)
@@ -67,76 +74,87 @@ def fetch_listings(
 
 
 def fetch_outcomes(release: Release, policy: RetryPolicy = STANDARD_POLICY) -> DataFrame:
-    """Per listing: what was landed, and whether it is complete, open, refused or exhausted."""
+    """Per listing: what was landed, and its ``outcome``.
+
+    That is ``open`` while requests remain, else ``exhausted`` or ``refused`` if a page failed, else
+    the ending of its last page, or ``loop`` if that page leads back to an earlier one.
+    """
     pages = keep_last(release.read(FETCHED), PAGE_KEY, ["attempt"])
-    decision = F.when(~F.col("usable"), policy.decision(F.col("attempt"), F.col("status")))
+    failure = F.when(~F.col("usable"), policy.decision(F.col("attempt"), F.col("status")))
     listings = pages.groupBy(*LISTING_KEY).agg(
         F.sum("attempt").alias("attempts"),
         F.count_if("usable").alias("good_pages"),
         F.count_if(~F.col("usable")).alias("failed_pages"),
         F.max("fetch_pass").alias("last_pass"),
-        F.min(decision).alias("outcome"),
+        F.coalesce(F.min(failure), F.max_by("ending", "page"), F.lit("loop")).alias("outcome"),
     )
     unfinished = release.read(OPEN_REQUEST).select(*LISTING_KEY, F.lit("open").alias("open"))
     return (
         listings.join(unfinished.distinct(), list(LISTING_KEY), "left")
-        .withColumn("outcome", F.coalesce("open", "outcome", F.lit("complete")))
+        .withColumn("outcome", F.coalesce("open", "outcome"))
         .drop("open")
     )
 
 
 def _run_pass(
-    requests: DataFrame,
-    service: Callable[[DataFrame], DataFrame],
-    store: TableStore,
-    policy: RetryPolicy,
+    requests: DataFrame, service: Service, store: TableStore, policy: RetryPolicy
 ) -> Release:
     draft = store.draft()
-    last_id, last_pass = draft.read(FETCHED).agg(F.max("response_id"), F.max("fetch_pass")).first()
+    earlier = draft.read(FETCHED)
+    last_id, last_pass = earlier.agg(F.max("response_id"), F.max("fetch_pass")).first()
     this_pass = (last_pass or 0) + 1
     rules = {"attempt_limit": policy.limit(), "retry_statuses": policy.statuses()}
-    stamps = {
-        "response_id": F.monotonically_increasing_id() + (last_id or 0) + 1,
-        "fetch_pass": F.lit(this_pass),
-    }
-    briefed = skew_join(requests, _recent_urls(draft.read(FETCHED)), LISTING_KEY, "left")
-    draft.append(FETCHED, service(briefed.withColumns(rules)).withColumns(stamps))
+    attempts = service(requests.withColumns(rules)).withColumn("fetch_pass", F.lit(this_pass))
+    if "response_id" not in attempts.columns:
+        new_id = F.monotonically_increasing_id() + (last_id or 0) + 1
+        attempts = attempts.withColumn("response_id", new_id)
+    attempts = scratch_table(with_continuation(attempts).select(FETCHED.columns))
+    draft.append(FETCHED, _before_loops(attempts, earlier))
     landed = draft.read(FETCHED)
     attempts = landed.where(F.col("fetch_pass") == this_pass)
     draft.replace(OPEN_REQUEST, _next_requests(attempts, landed, policy))
     return draft.publish()
 
 
-def _recent_urls(landed: DataFrame) -> DataFrame:
-    """The last pages that each listing has ``visited``, so that a turn sees a link lead back."""
-    linking = landed.where(F.col("usable") & F.isnotnull("next_url"))
-    recent = top_per_key(linking, LISTING_KEY, [F.desc("page")], _REMEMBERED_PAGES, "age")
-    return recent.groupBy(*LISTING_KEY).agg(F.collect_list("url").alias("visited"))
+def _before_loops(attempts: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The attempts up to where a turn, which knows only its own URLs, came upon a landed one."""
+    landed = earlier.select(*LISTING_KEY, "request_url", F.col("page").alias("landed_page"))
+    again = attempts.join(landed, [*LISTING_KEY, "request_url"]).where("page > landed_page")
+    loops = scratch_table(again.groupBy(*LISTING_KEY).agg(F.min("page").alias("loops_at")))
+    judged = skew_join(attempts, loops, LISTING_KEY, "left")
+    return judged.where(F.isnull("loops_at") | (F.col("page") < F.col("loops_at")))
 
 
 def _next_requests(attempts: DataFrame, landed: DataFrame, policy: RetryPolicy) -> DataFrame:
-    """Retries, links that lead somewhere new, and the pages that a first page announces."""
+    """Retries, links and cursors that lead somewhere new, and the pages that a first announces."""
     last = keep_last(attempts.drop("body"), PAGE_KEY, ["attempt"])
     may_retry = policy.decision(F.col("attempt"), F.col("status")) == "retry"
     retries = last.where(~F.col("usable") & may_retry).withColumn("attempt", F.col("attempt") + 1)
 
-    linked = attempts.where(F.col("usable") & F.isnotnull("next_url")).withColumns(
-        {"page": F.col("page") + 1, "attempt": F.lit(1), "url": F.col("next_url")}
+    onward = attempts.where(F.isnotnull("follow_url")).withColumns(
+        {"page": F.col("page") + 1, "attempt": F.lit(1), "request_url": F.col("follow_url")}
     )
-    unvisited = not_yet_stored(linked, landed, [*LISTING_KEY, "url"])
+    unvisited = not_yet_stored(onward, landed, [*LISTING_KEY, "request_url"])
     parts = (retries, unvisited, _numbered_requests(attempts))
-    return union_all(part.select(OPEN_REQUEST.columns) for part in parts)
+    url = F.col("request_url").alias("url")
+    return union_all(part.select(*PAGE_KEY, "attempt", url) for part in parts)
 
 
 def _numbered_requests(attempts: DataFrame) -> DataFrame:
-    """Meeting pages are asked for by number, so all after the first are fetched side by side."""
+    """Meeting pages are asked for by number, so all after the first are fetched side by side.
+
+    The service states how many there are. So they are made in blocks that are spread over tasks.
+    """
     first = attempts.where((F.col("source") == "meetings") & (F.col("page") == 1) & F.col("usable"))
     counts = announced_pages(meeting_pages(first)).where(F.col("expected_pages") > 1)
-    without_page = F.regexp_replace("url", r"(?<=[?&])page=[^&]*&|[?&]page=[^&]*\z", "")
-    joiner = F.when(without_page.contains("?"), "&page=").otherwise("?page=")
+    blocks = F.sequence(F.lit(2), "expected_pages", F.lit(_PAGES_PER_BLOCK))
+    pages = F.sequence("page", F.least(F.col("page") + _PAGES_PER_BLOCK - 1, "expected_pages"))
+    numbered = with_parameter(F.col("request_url"), "page", F.col("page"))
     return (
         first.where(F.isnull("next_url"))
         .join(counts, "request_key")
-        .withColumn("page", F.explode(F.sequence(F.lit(2), F.col("expected_pages").cast("int"))))
-        .withColumns({"attempt": F.lit(1), "url": F.concat(without_page, joiner, "page")})
+        .withColumn("page", F.explode(blocks))
+        .repartition("request_key", "page")
+        .withColumn("page", F.explode(pages))
+        .withColumns({"attempt": F.lit(1), "request_url": numbered})
     )

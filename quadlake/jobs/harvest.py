@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadlake.functions.text import last_piece
-from quadlake.jobs.fetch import FETCHED, fetch_listings
+from quadlake.jobs.catalog import refresh_catalog
+from quadlake.jobs.fetch import FETCHED, Service, fetch_listings
+from quadlake.jobs.outcome import JobResult
+from quadlake.model import COURSE
 from quadlake.plans.gathered import Gathered
-from quadlake.plans.responses.needs import STAGES
+from quadlake.plans.responses.needs import STAGES, catalog_details
 from quadlake.plans.responses.retries import STANDARD_POLICY, RetryPolicy
 from quadlake.sinks.store import TableStore
+from quadlake.sources.pages import LISTING_KEY
 
 
 def harvest(
     data: Gathered,
     first_urls: Mapping[str, str],
-    service: Callable[[DataFrame], DataFrame],
+    service: Service,
     store: TableStore,
     policy: RetryPolicy = STANDARD_POLICY,
 ) -> None:
@@ -33,3 +37,25 @@ def harvest(
     for needed in STAGES:
         listings = needed(data.with_inputs(response_log=store.read(FETCHED)))
         fetch_listings(listings.withColumn("url", url).dropna(), service, store, policy)
+
+
+def fetch_and_refresh_catalog(
+    data: Gathered,
+    requests: DataFrame,
+    service: Service,
+    responses: TableStore,
+    store: TableStore,
+    policy: RetryPolicy = STANDARD_POLICY,
+) -> JobResult:
+    """Run the catalog job from its first request to the live tables of ``store``.
+
+    Of the first-page ``requests``, the course listings are fetched first, and then only what their
+    courses need and the live course table lacks; that table may be empty. Every attempt lands in
+    ``responses``. Take a new such store for each run, and the same one to resume after a stop.
+    """
+    listings = requests.where(F.col("source") == "courses")
+    fetch_listings(listings, service, responses, policy)
+    data = data.with_inputs(stored_courses=store.read(COURSE), response_log=responses.read(FETCHED))
+    needed = catalog_details(data.reusing("courses"))
+    fetch_listings(requests.join(needed, list(LISTING_KEY), "semi"), service, responses, policy)
+    return refresh_catalog(data.with_inputs(response_log=responses.read(FETCHED)), store, listings)

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from quadlake.model import Table
 from quadlake.operators.constraints import as_problems, with_reason
-from quadlake.operators.incremental import merged_with_stored, not_yet_stored, with_span
-from quadlake.session import materialize, measured, side_by_side
-from quadlake.sinks.formats import CSV
-from quadlake.sinks.store import Draft, Release, TableStore
+from quadlake.operators.incremental import not_yet_stored
+from quadlake.session import side_by_side
+from quadlake.sinks.store import Batch, Draft
 
 
 class InsertCounts(NamedTuple):
@@ -30,45 +29,32 @@ def replace_all(draft: Draft, tables: Mapping[Table, DataFrame]) -> None:
     side_by_side(draft.store.spark, *writes)
 
 
-def replace_with_valid(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
+def replace_with_valid(
+    draft: Draft, table: Table, rows: DataFrame, new_id: str | None = None
+) -> DataFrame:
     """Replace the table with those ``rows`` that meet its rules; return the others as problems.
 
     Foreign keys are checked against the draft, so parents are loaded first. A rejected row thus
-    takes everything that depends on it along.
+    takes everything that depends on it along. The column ``new_id`` is filled with unique ids by
+    the writing tasks themselves; no shuffle follows, so a retry cannot hand one out twice.
     """
-    parents = {parent: draft.read(parent) for parent in table.parents}
-    judged = materialize(with_reason(rows.select(table.columns), table, parents))
-    draft.replace(table, judged.where(F.isnull("reason")))
-    return as_problems(judged, table)
-
-
-def insert_ignore(draft: Draft, table: Table, batch: DataFrame) -> InsertCounts:
-    """Append those rows of ``batch``, which has one per key, whose key isn't stored yet."""
-    batch, offered = measured(materialize, batch, F.count("*"))
-    inserted = draft.append(table, not_yet_stored(batch, draft.read(table), table.key))
-    return InsertCounts(inserted, offered - inserted)
-
-
-def merge_totals(
-    draft: Draft, table: Table, batch: DataFrame, measures: Sequence[Column], period: str
-) -> None:
-    """Fold a batch of totals into the stored ones by ``measures``.
-
-    Only the range of the key column ``period`` that the batch spans is read.
-    """
-    if not draft.is_empty(table):
-        batch, in_span = with_span(batch, period)
-        batch = merged_with_stored(batch, draft.read(table).where(in_span), table.key, measures)
-    draft.upsert(table, batch)
-
-
-def csv_store(store: TableStore) -> TableStore:
-    """Where the CSV exports of ``store`` go."""
-    return TableStore(store.spark, f"{store.root}/_csv", CSV)
-
-
-def export_csv(store: TableStore, tables: Mapping[Table, DataFrame]) -> Release:
-    """Write a CSV folder per table, and let them replace the earlier export together."""
-    draft = csv_store(store).draft()
-    replace_all(draft, tables)
-    return draft.publish()
+    judged = with_reason(rows, table, {parent: draft.read(parent) for parent in table.parents})
+    if new_id:
+        judged = judged.withColumn(new_id, F.monotonically_increasing_id() + 1)
+    return as_problems(draft.replace_unless(table, judged, "reason"), table)
+
+
+def insert_ignore(draft: Draft, table: Table, rows: DataFrame) -> InsertCounts:
+    """Append those ``rows``, of which there is one per key, whose key isn't stored yet."""
+    batch = Batch.of(rows, table)
+    new = not_yet_stored(batch.rows, draft.read_matching(table, batch), table.key)
+    inserted = draft.append(table, new)
+    return InsertCounts(inserted, batch.count - inserted)
+
+
+def merge_totals(draft: Draft, table: Table, rows: DataFrame, measures: Sequence[Column]) -> Batch:
+    """Fold ``rows`` of totals into the stored rows of their keys by ``measures``."""
+    batch = Batch.of(rows, table)
+    both = batch.rows.unionByName(draft.read_matching(table, batch))
+    draft.upsert(table, batch, both.groupBy(*table.key).agg(*measures))
+    return batch

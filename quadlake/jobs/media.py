@@ -21,9 +21,9 @@ from quadlake.operators.incremental import high_water_mark, not_yet_stored
 from quadlake.operators.ordered import number_rows
 from quadlake.plans.gathered import Gathered
 from quadlake.plans.media import items, links, starts
-from quadlake.session import materialize, side_by_side
+from quadlake.session import side_by_side
 from quadlake.settings import MediaRules, as_utc
-from quadlake.sinks.store import Draft, TableStore
+from quadlake.sinks.store import Batch, Draft, TableStore
 
 logger = logging.getLogger(__name__)
 
@@ -96,19 +96,22 @@ def merge_hourly_starts(
 ) -> None:
     """Add every start that no earlier load took to its hour, however late it arrived.
 
-    A load sees all that the one before it saw, so that one's run time tells what is taken.
+    A load sees all that the one before it saw, so that one's run time tells what is taken. Of
+    a landed event store only the days that have closed or received events since then are read.
     """
     draft = store.draft()
+    events = starts.days_of_period(events, rules.default_mark, run_time)
     is_new = starts.seen_by_load(rules.default_mark, run_time)
     if last_time := _last_run_time(draft, EXACT_HOURLY):
         if as_utc(run_time) <= last_time:
             return
+        events = starts.days_since_load(events, last_time)
         is_new &= ~starts.seen_by_load(rules.default_mark, last_time)
     run = F.lit(_advance(draft, EXACT_HOURLY, run_time)["run"])
     counts = starts.hourly_counts(starts.video_starts(events.where(is_new), rules))
     runs = [F.min("first_run").alias("first_run"), F.max("last_run").alias("last_run")]
     batch = counts.withColumns({"first_run": run, "last_run": run})
-    merge_totals(draft, EXACT_HOURLY, batch, starts.hourly_totals() + runs, "event_hour_utc")
+    merge_totals(draft, EXACT_HOURLY, batch, starts.hourly_totals() + runs)
     draft.publish()
 
 
@@ -121,21 +124,21 @@ def append_new_media(
     links that were never written.
     """
     draft = store.draft()
-    stored = draft.read(MEDIA)
-    mark = high_water_mark(stored, "created_at", rules.default_mark)
-    taken = items.entries_to_load(entries, rules, mark, run_time)
+    mark = high_water_mark(draft.read(MEDIA), "created_at", rules.default_mark)
+    taken = Batch.of(items.entries_to_load(entries, rules, mark, run_time), MEDIA)
     run = _advance(draft, MEDIA, run_time)["run"]
 
-    new = materialize(not_yet_stored(items.first_deliveries(taken), stored, MEDIA.key))
-    inserted = draft.append(MEDIA, new.withColumn("run", F.lit(run)))
-    details = side_by_side(
+    known = draft.read_matching(MEDIA, taken)
+    new = not_yet_stored(items.first_deliveries(taken.rows), known, MEDIA.key)
+    outcomes = side_by_side(
         store.spark,
-        lambda: insert_links(draft, taken, rules, run),
+        lambda: draft.append(MEDIA, new.withColumn("run", F.lit(run))),
+        lambda: insert_links(draft, taken.rows, rules, run),
         lambda: draft.append(MEDIA_FINDING, as_problems(with_reason(new, MEDIA), MEDIA)),
-        lambda: links.invalid_course_paths(links.category_paths(taken, rules), rules).count(),
+        lambda: links.invalid_course_paths(links.category_paths(taken.rows, rules), rules).count(),
     )
     draft.publish()
-    load = MediaLoad(inserted, *details)
+    load = MediaLoad(*outcomes)
     logger.info("Loaded media created since %s: %s", mark, load)
     return load
 

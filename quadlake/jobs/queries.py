@@ -14,12 +14,23 @@ from pyspark.sql import functions as F
 
 from quadlake import model
 from quadlake.functions.times import utc_literal
-from quadlake.jobs import catalog, media, migration, readback, retention, run_log, runner, tools
+from quadlake.jobs import (
+    catalog,
+    landing,
+    media,
+    migration,
+    readback,
+    retention,
+    run_log,
+    runner,
+    tools,
+)
 from quadlake.jobs.drills import run_until_written
-from quadlake.jobs.loading import export_csv, replace_all
+from quadlake.jobs.loading import replace_all
 from quadlake.operators.constraints import conform, problem_counts
 from quadlake.plans.gathered import Gathered
 from quadlake.settings import DEFAULT_LOAD_TIMES, DEFAULTS, MediaRules, Settings, midnight
+from quadlake.sinks.export import CsvExport
 from quadlake.sinks.store import TableStore
 from quadlake.sources.landed import read_landed
 
@@ -65,7 +76,8 @@ def catalog_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     data = Gathered(spark, folder).reusing("courses", "enrollment_records")
     plain = (model.TERM, model.ACCOUNT, model.SECTION, model.ENROLLMENT, model.USAGE)
     tables = {model.COURSE: data.dated_courses, **{table: data.rows_for(table) for table in plain}}
-    return readback.table_measures(export_csv(TableStore.in_scratch(spark), tables), list(tables))
+    export = CsvExport.of(TableStore.in_scratch(spark)).write(tables)
+    return readback.table_measures(export, list(tables))
 
 
 def course_snapshot_restart(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +127,7 @@ def tool_placement_refresh(
 
 
 def media_extract_job(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Stop the media job between media and links, restart it, and sum up its tables by course."""
+    """Stop the media job once it has written media, restart it, and sum up its tables by course."""
     store = TableStore.in_scratch(spark)
     extract = partial(media.extract_media, Gathered(spark, folder, settings))
     run_until_written(extract, store, model.MEDIA)
@@ -123,6 +135,16 @@ def media_extract_job(spark: SparkSession, folder: str, settings: Settings = DEF
     return readback.written_video_use(store.live())
 
 
+def media_event_landing(
+    spark: SparkSession, folder: str, load_times: Sequence[datetime] = DEFAULT_LOAD_TIMES
+) -> DataFrame:
+    """Land events at each of ``load_times`` and then the rest; count them per day and load."""
+    arrivals, store = read_landed(spark, folder, "media_events"), TableStore.in_scratch(spark)
+    for until in (*load_times, None):
+        landing.land_events(arrivals, store, until)
+    return readback.landed_days(landing.landed_events(store.live()))
+
+
 def media_hourly_incremental_load(
     spark: SparkSession,
     folder: str,
@@ -156,7 +178,9 @@ def media_hourly_upsert(
     load_times: Sequence[datetime] = DEFAULT_LOAD_TIMES,
 ) -> DataFrame:
     """The hourly counts after merging loads, which also count the starts that arrive late."""
-    events = Gathered(spark, folder).landed("media_events")
+    event_store = TableStore.in_scratch(spark)
+    landing.land_events(read_landed(spark, folder, "media_events"), event_store)
+    events = landing.landed_events(event_store.live())
     store = _after_loads(media.merge_hourly_starts, events, settings, load_times)
     return store.read(model.EXACT_HOURLY)
 

@@ -8,9 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadlake import model
+from quadlake.jobs.fetch import FETCHED
 from quadlake.jobs.runner import JOBS
 from quadlake.operators.combine import skew_join, union_all, with_totals
+from quadlake.plans.catalog.publication import stored_dates
+from quadlake.sinks.export import CsvExport
 from quadlake.sinks.store import Release
+from quadlake.sources.pages import course_request_key
+from quadlake.sources.web import NO_ANSWER
 
 
 def written_courses(release: Release) -> DataFrame:
@@ -39,6 +44,21 @@ def written_courses(release: Release) -> DataFrame:
     return with_totals(named, ["course_id"], enrolled, used)
 
 
+def fetched_courses(before: Release, after: Release, responses: Release) -> DataFrame:
+    """Each course that a run wrote: where its date came from, and the audit responses it took."""
+    received = (F.col("source") == "audit") & (F.col("status") != NO_ANSWER)
+    audited = responses.read(FETCHED).where(received).groupBy("request_key").count()
+    courses = written_courses(after).select("*", course_request_key())
+    courses = courses.join(stored_dates(before.read(model.COURSE)), "course_id", "left")
+    origin = F.when(F.isnotnull("stored_at"), "stored").when(F.isnotnull("published_at"), "audit")
+    return with_totals(courses, ["request_key"], audited).select(
+        "course_id",
+        origin.otherwise("none").alias("origin"),
+        F.col("count").alias("audit_attempts"),
+        *("published_at", "account_name", "enrollments", "sis_sections", "views"),
+    )
+
+
 def written_placements(release: Release) -> DataFrame:
     """Each placement with its meetings, their hosts and the start of the last one."""
     met = (
@@ -84,6 +104,16 @@ def written_video_use(release: Release) -> DataFrame:
     return watched.join(shelved, "course_id", "full").fillna(0)
 
 
+def landed_days(events: DataFrame) -> DataFrame:
+    """What each load added to each day of the event store."""
+    return events.groupBy("event_date", "run").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("event_id").alias("event_ids"),
+        F.sum(F.zeroifnull(F.length("event"))).alias("event_length"),
+        F.max("stored_at").alias("last_stored_at"),
+    )
+
+
 def recorded_sources(release: Release) -> DataFrame:
     """Each status record with its job, and the rows that the job's tables hold."""
     job_rows = F.create_map(
@@ -103,12 +133,12 @@ def recorded_sources(release: Release) -> DataFrame:
     )
 
 
-def table_measures(release: Release, tables: Sequence[model.Table]) -> DataFrame:
+def table_measures(export: CsvExport, tables: Sequence[model.Table]) -> DataFrame:
     """Per table its rows, null values and characters of text, to compare two copies of it."""
 
     def measure(table: model.Table) -> DataFrame:
         texts = [field.name for field in table.fields if field.type == "string"]
-        return release.read(table).agg(
+        return export.read(table).agg(
             F.lit(table.name).alias("table_name"),
             F.count("*").alias("row_count"),
             _added([F.count_if(F.isnull(name)) for name in table.columns]).alias("null_cells"),

@@ -54,3 +54,11 @@ def clear_tables(store: TableStore, tables: Sequence[Table]) -> Release:
         draft.clear(table)
         draft.notes.pop(table.name, None)
     return draft.publish()
+
+
+def compact_tables(store: TableStore, tables: Sequence[Table]) -> Release:
+    """Rewrite those of the tables that hold rows, to join the small folders that appends leave."""
+    draft = store.draft()
+    filled = (table for table in tables if not draft.is_empty(table))
+    replace_all(draft, {table: draft.read(table).hint("rebalance") for table in filled})
+    return draft.publish()

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import logging
 
-from quadlake.jobs.loading import export_csv, replace_with_valid
+from quadlake.jobs.loading import replace_with_valid
 from quadlake.jobs.outcome import JobResult, SourceStatus
 from quadlake.model import MEETING, PLACEMENT, TOOL_QUARANTINE, TOOL_TABLES
 from quadlake.plans.gathered import Gathered
+from quadlake.sinks.export import CsvExport
 from quadlake.sinks.store import TableStore
 
 logger = logging.getLogger(__name__)
@@ -23,7 +24,7 @@ def refresh_tools(data: Gathered, store: TableStore) -> JobResult:
     draft.replace(TOOL_QUARANTINE, rejected.union(replace_with_valid(draft, MEETING, meetings)))
     release = draft.publish()
     if data.settings.write_csv:
-        export_csv(store, {table: release.read(table) for table in TOOL_TABLES})
+        CsvExport.of(store).write({table: release.read(table) for table in TOOL_TABLES})
     result = JobResult(
         (SourceStatus("LMS_TOOLS", data.settings.run_time),),
         {table.name: release.row_count(table) for table in TOOL_TABLES},

@@ -5,7 +5,7 @@ Readers, writers, quality reports and the quarantine all work from these definit
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -31,11 +31,16 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A named table. An empty ``key`` means that rows may repeat."""
+    """A named table. An empty ``key`` means that rows may repeat.
+
+    ``partitioning`` is a SQL expression that files each row under a date or a bucket number. It
+    depends on the key alone, so a load finds a key by reading one partition.
+    """
 
     name: str
     key: tuple[str, ...]
     fields: tuple[Field, ...]
+    partitioning: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -59,7 +64,7 @@ class Table:
 
     def extended(self, columns: str) -> Table:
         """The same table with further columns at its end."""
-        return Table(self.name, self.key, self.fields + plain_fields(columns))
+        return replace(self, fields=self.fields + plain_fields(columns))
 
 
 def plain_fields(columns: str) -> tuple[Field, ...]:
@@ -67,6 +72,16 @@ def plain_fields(columns: str) -> tuple[Field, ...]:
     return tuple(Field(*column.split()) for column in columns.split(", "))
 
 
+def hash_buckets(columns: str, count: int = 16) -> str:
+    """A partitioning for keys without order, which spreads them evenly."""
+    return f"pmod(xxhash64({columns}), {count})"
+
+
+def id_blocks(column: str, size: int = 1 << 24, count: int = 4096) -> str:
+    """A partitioning for ids that are handed out in order, which keeps recent ones together."""
+    return f"pmod({column} DIV {size}, {count})"
+
+
 TERM = Table(
     "term",
     ("term_id",),
@@ -163,9 +178,11 @@ LINK = Table(
         Field("delivery_id", "bigint"),
         Field("batch", "int"),
     ),
+    hash_buckets("media_id"),
 )
 
 HOUR_KEY = ("event_hour_utc", "course_id")
+HOUR_DAY = "left(event_hour_utc, 10)"
 HOUR_FIELDS = (
     Field("event_hour_utc", "string"),
     Field("course_id", "bigint", int32=True),
@@ -182,7 +199,10 @@ HOURLY = Table(
 
 # One row per hour and course, late events included.
 EXACT_HOURLY = Table(
-    "exact_hourly", HOUR_KEY, (*HOUR_FIELDS, Field("first_run", "int"), Field("last_run", "int"))
+    "exact_hourly",
+    HOUR_KEY,
+    (*HOUR_FIELDS, Field("first_run", "int"), Field("last_run", "int")),
+    HOUR_DAY,
 )
 
 PLACEMENT = Table(

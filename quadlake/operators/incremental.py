@@ -8,7 +8,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadlake.operators.combine import skew_join
 from quadlake.session import materialize, measured
 
 
@@ -29,20 +28,3 @@ def with_span(batch: DataFrame, column: str) -> tuple[DataFrame, Column]:
 def not_yet_stored(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of ``batch`` whose key is new. Of the stored table only the key is read."""
     return batch.join(stored.select(*key), list(key), "left_anti")
-
-
-def newer_than_stored(
-    batch: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """The rows of ``batch`` whose key is new, or that come after the stored row in ``order``."""
-    known = stored.select(*key, F.struct(*order).alias("_stored"))
-    is_newer = F.isnull("_stored") | (F.struct(*order) > F.col("_stored"))
-    return batch.join(known, list(key), "left").where(is_newer).drop("_stored")
-
-
-def merged_with_stored(
-    batch: DataFrame, stored: DataFrame, key: Sequence[str], measures: Sequence[Column]
-) -> DataFrame:
-    """One row per key of ``batch``: ``measures`` over its rows there and in the stored table."""
-    touched = skew_join(stored, batch.select(*key), key, "left_semi")
-    return batch.unionByName(touched).groupBy(*key).agg(*measures)

@@ -13,7 +13,7 @@ from quadlake.plans.media import items, links, starts
 from quadlake.plans.tools import meetings, placements
 from quadlake.session import materialize, side_by_side
 from quadlake.settings import DEFAULTS, Settings
-from quadlake.sources.landed import read_landed, spread_for_parsing
+from quadlake.sources.landed import is_landed, read_landed, spread_for_parsing
 
 
 class Gathered:
@@ -39,9 +39,14 @@ class Gathered:
         """An input table. Its files are listed once, so all who use it see the same rows."""
         if table not in self._inputs:
             scan = read_landed(self.spark, self.folder, table)
-            self._inputs.setdefault(table, spread_for_parsing(scan, table))
+            spread = spread_for_parsing(scan, table, self.settings.parse_tasks)
+            self._inputs.setdefault(table, spread)
         return self._inputs[table]
 
+    def has(self, table: str) -> bool:
+        """Whether an input table that a job can do without is there."""
+        return table in self._inputs or is_landed(self.spark, self.folder, table)
+
     def with_inputs(self, **inputs: DataFrame) -> Gathered:
         """The tables as they would be with some inputs replaced."""
         return Gathered(self.spark, self.folder, self.settings, self._inputs | inputs)

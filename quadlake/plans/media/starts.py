@@ -51,6 +51,17 @@ def days_of_period(events: DataFrame, mark: datetime, run_time: datetime) -> Dat
     return events.where((F.col("event_date") >= first_day) & (F.col("event_date") < run_day))
 
 
+def days_since_load(events: DataFrame, last_time: datetime) -> DataFrame:
+    """Only those partitions of a landed event store that the load at ``last_time`` left open.
+
+    That load took every event but those of its own day or later and those that arrived after it.
+    """
+    if not {"event_date", "stored_date"} <= set(events.columns):
+        return events
+    last_day = F.lit(midnight(last_time).date())
+    return events.where(F.greatest("event_date", "stored_date") >= last_day)
+
+
 def video_starts(events: DataFrame, rules: MediaRules, with_viewer: bool = False) -> DataFrame:
     """The events, batch or streaming, that start a video in a course.
 

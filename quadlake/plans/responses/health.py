@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadlake.functions.json_text import is_empty_json, is_json
@@ -78,19 +78,28 @@ def attempts_by_url_course(log: DataFrame) -> DataFrame:
     )
 
 
-def listing_states(attempts: DataFrame) -> DataFrame:
+def page_states(attempts: DataFrame) -> DataFrame:
+    """Per page: its attempts, whether one was good, and the id, status and time of the last."""
+    single = attempts.withColumns({"attempts": F.lit(1), "good": F.col("usable")})
+    return single.groupBy(*PAGE_KEY).agg(*page_totals())
+
+
+def page_totals() -> list[Column]:
+    """The aggregates that fold several states of one page into one."""
+    return [
+        F.sum("attempts").alias("attempts"),
+        F.bool_or("good").alias("good"),
+        F.max("response_id").alias("response_id"),
+        *(F.max_by(name, "response_id").alias(name) for name in ("status", "requested_at")),
+    ]
+
+
+def listing_states(pages: DataFrame) -> DataFrame:
     """Per source and request key: the pages that have succeeded, and those still failing."""
-    pages = attempts.groupBy(*PAGE_KEY).agg(
-        F.count("*").alias("attempts"),
-        F.bool_or("usable").alias("good"),
-        F.max("response_id").alias("last_id"),
-        F.max_by("status", "response_id").alias("status"),
-        F.max_by("requested_at", "response_id").alias("requested_at"),
-    )
     return pages.groupBy(*LISTING_KEY).agg(
         F.sum("attempts").alias("attempts"),
         F.count_if("good").alias("good_pages"),
         F.count_if(~F.col("good")).alias("failing_pages"),
-        F.max_by("status", "last_id").alias("last_status"),
-        F.max_by("requested_at", "last_id").alias("last_requested_at"),
+        F.max_by("status", "response_id").alias("last_status"),
+        F.max_by("requested_at", "response_id").alias("last_requested_at"),
     )

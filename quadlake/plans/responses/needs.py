@@ -10,12 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadlake.operators.combine import union_all
+from quadlake.operators.dedupe import top_per_key
 from quadlake.operators.incremental import not_yet_stored
+from quadlake.operators.sequences import first_missing
 from quadlake.plans.catalog.courses import is_available
 from quadlake.plans.catalog.publication import stored_dates
 from quadlake.plans.gathered import Gathered
+from quadlake.plans.responses.paging import GOOD_ENDINGS, with_continuation
 from quadlake.plans.tools.meetings import meeting_courses
-from quadlake.sources.pages import LISTING_KEY, is_usable
+from quadlake.session import materialize
+from quadlake.sources.pages import LISTING_KEY, PAGE_KEY, is_usable
 
 
 def course_listings(data: Gathered) -> DataFrame:
@@ -24,25 +28,37 @@ def course_listings(data: Gathered) -> DataFrame:
     return _listings("courses", data.terms, key)
 
 
-def detail_listings(data: Gathered) -> DataFrame:
-    """Accounts and enrollments of all kept courses, and the tabs of those in the tool report.
+def account_listings(data: Gathered) -> DataFrame:
+    """The account of each kept course."""
+    accounts = data.courses.select("account_id").dropna().distinct()
+    return _listings("accounts", accounts, F.col("account_id"))
+
+
+def catalog_details(data: Gathered) -> DataFrame:
+    """Accounts and enrollments of all kept courses.
 
     Only available courses have activity, and only those without a stored date need their audit.
     """
-    course_id, available = F.col("course_id"), data.courses.where(is_available())
-    undated = not_yet_stored(available, stored_dates(data.landed("stored_courses")), ["course_id"])
-    accounts = data.courses.select("account_id").dropna().distinct()
+    course_id = F.col("course_id")
+    undated = available = data.courses.where(is_available())
+    if data.has("stored_courses"):
+        dated = stored_dates(data.landed("stored_courses"))
+        undated = not_yet_stored(available, dated, ["course_id"])
     return union_all(
         [
-            _listings("accounts", accounts, F.col("account_id")),
+            account_listings(data),
             _listings("enrollments", data.courses, course_id),
             _listings("activity", available, course_id),
             _listings("audit", undated, course_id),
-            _listings("tabs", data.covered_courses, course_id),
         ]
     )
 
 
+def detail_listings(data: Gathered) -> DataFrame:
+    """The catalog's details, and the tabs of the courses in the tool report."""
+    return catalog_details(data).union(_listings("tabs", data.covered_courses, F.col("course_id")))
+
+
 def meeting_listings(data: Gathered) -> DataFrame:
     """The meeting history of each course that shows the meeting tool."""
     return _listings("meetings", meeting_courses(data.placed_tools), F.col("course_id"))
@@ -53,16 +69,39 @@ STAGES = (course_listings, detail_listings, meeting_listings)
 
 
 def listing_coverage(needed: DataFrame, log: DataFrame) -> DataFrame:
-    """Each listing that is needed or logged: answered, failed, unrequested or unneeded."""
-    logged = log.groupBy(*LISTING_KEY).agg(F.bool_or(is_usable()).alias("answered"))
+    """The ``state`` of each listing that is needed or logged.
+
+    A needed one is ``answered`` if every page up to its end is usable and no other is failing,
+    ``partial`` if only some are, ``failed`` if none is, or else ``unrequested``. Others are
+    ``unneeded``.
+    """
+    pages = materialize(_page_verdicts(log))
+    logged = pages.groupBy(*LISTING_KEY).agg(
+        F.bool_and("usable").alias("faultless"), F.min("last_page").alias("last_page")
+    )
+    gaps = first_missing(pages.where("usable"), LISTING_KEY, "page")
     state = (
         F.when(F.isnull("needed"), "unneeded")
-        .when(F.isnull("answered"), "unrequested")
-        .when(F.col("answered"), "answered")
-        .otherwise("failed")
+        .when(F.isnull("faultless"), "unrequested")
+        .when(F.isnull("first_missing"), "failed")
+        .when(F.col("faultless") & (F.col("last_page") < F.col("first_missing")), "answered")
+        .otherwise("partial")
     )
     both = needed.withColumn("needed", F.lit(True)).join(logged, list(LISTING_KEY), "full")
-    return both.select(*LISTING_KEY, state.alias("state"))
+    return both.join(gaps, list(LISTING_KEY), "left").select(*LISTING_KEY, state.alias("state"))
+
+
+def _page_verdicts(log: DataFrame) -> DataFrame:
+    """Whether each page is ``usable``, and the ``last_page`` of its listing if it tells that."""
+    known = {"usable": is_usable(), "request_url": F.col("url"), "link_withheld": F.lit(False)}
+    attempts = log if "ending" in log.columns else with_continuation(log.withColumns(known))
+    is_numbered, page = F.col("source") == "meetings", F.col("page")
+    sizes = F.from_json("body", "result struct<total: bigint, pageSize: bigint>")["result"]
+    announced = F.when(sizes["pageSize"] > 0, F.ceil(sizes["total"] / sizes["pageSize"]))
+    last_page = F.when(is_numbered, F.when(page == 1, F.greatest(announced, page))).otherwise(page)
+    last_page = F.when(F.col("ending").isin(*GOOD_ENDINGS), last_page).alias("last_page")
+    judged = attempts.select(*PAGE_KEY, "response_id", "usable", last_page)
+    return top_per_key(judged, PAGE_KEY, [F.desc("usable"), F.asc("response_id")], 1, "place")
 
 
 def _listings(source: str, rows: DataFrame, key: Column) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quadlake.operators.combine import union_all
+from quadlake.plans.catalog.publication import lookup_worklist
 from quadlake.plans.gathered import Gathered
-from quadlake.plans.responses import chains, enrollment_pages, health, needs, retries
+from quadlake.plans.responses import chains, enrollment_pages, health, lookups, needs, retries
 from quadlake.settings import DEFAULTS, Settings
 
 
@@ -57,3 +58,12 @@ def enrollment_fetch_worklist(spark: SparkSession, folder: str) -> DataFrame:
 def enrollment_fetch_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Minute by minute, how many courses the enrollment fetch has started and completed."""
     return enrollment_pages.progress_by_minute(Gathered(spark, folder).log)
+
+
+def publication_lookup_state(
+    spark: SparkSession, folder: str, policy: retries.RetryPolicy = retries.STANDARD_POLICY
+) -> DataFrame:
+    """Whether each undated course's audit log gave a date, ended without, or must be continued."""
+    data = Gathered(spark, folder)
+    worklist = lookup_worklist(data.courses, data.landed("stored_courses"))
+    return lookups.lookup_states(worklist, data.log, policy)

@@ -1,4 +1,4 @@
-"""Numbered JSON manifests in a folder, on whatever file system Spark is set up for."""
+"""Numbered JSON manifests in a folder."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from quadlake.sinks.folders import Folder
+
 
 class ConcurrentWrite(RuntimeError):
     """Another run published while this one was working."""
@@ -16,29 +18,18 @@ class Manifests:
     """A folder in which the manifest with the highest number is the one in force."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._folder = self._path(folder)
-        self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._folder = Folder(spark, folder)
 
     def latest(self) -> dict | None:
         """The manifest in force; None only if there is none yet. Read errors are raised."""
-        in_order = self._files.globStatus(self._path(self._folder, "[0-9]*.json"))
-        if not in_order:
-            return None
-        stream = self._files.open(in_order[-1].getPath())
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        name = self._folder.last_name("[0-9]*.json")
+        return json.loads(self._folder.read(name)) if name else None
 
     def add(self, number: int, manifest: dict) -> None:
         """Put ``manifest`` in force under ``number``, whole or not at all."""
-        final = self._path(self._folder, f"{number:012d}.json")
-        pending = self._path(self._folder, f".{uuid.uuid4().hex}.pending")
-        stream = self._files.create(pending, False)
+        pending = f".{uuid.uuid4().hex}.pending"
+        self._folder.create(pending, json.dumps(manifest, indent=1).encode())
         try:
-            stream.write(json.dumps(manifest, indent=1).encode())
-        finally:
-            stream.close()
-        if self._files.exists(final) or not self._files.rename(pending, final):
-            raise ConcurrentWrite(f"{final.toString()} was published by another run")
+            self._folder.rename(pending, f"{number:012d}.json")
+        except FileExistsError as taken:
+            raise ConcurrentWrite(f"{taken} was published by another run") from taken

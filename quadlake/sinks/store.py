@@ -5,6 +5,9 @@ that make up each table, and publishing the next release is the only step that r
 A stopped run leaves nothing but folders that no release names, so it needs no clean-up, and a
 job can read the very table that it replaces. Nothing is ever overwritten or removed here.
 
+The folders are plain Parquet and hold exactly the table's rows. A table that is loaded batch by
+batch has folders per partition, and a batch reads and rewrites only those that its keys fall in.
+
 A store has one writer at a time, and any number of readers.
 """
 
@@ -12,25 +15,36 @@ from __future__ import annotations
 
 import copy
 import uuid
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Collection
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadlake.model import Table
 from quadlake.operators.combine import skew_join
 from quadlake.operators.constraints import conform
-from quadlake.operators.dedupe import keep_last
-from quadlake.session import measured, scratch_folder
-from quadlake.sinks.formats import PARQUET, FileFormat
+from quadlake.session import measured, scratch_folder, scratch_table
+from quadlake.sinks.folders import Folder
 from quadlake.sinks.manifests import Manifests
 
-# An upsert rewrites the table once this many wait to be folded into it.
-_MAX_PENDING_UPSERTS = 16
+# The name under which Spark files the rows of a partitioned table.
+PARTITION = "partition"
+
+
+class Batch(NamedTuple):
+    """Rows for a table that lie in scratch space, their number, and the partitions they are for."""
 
-# Once appends have given a table more folders than this, the smaller half become one.
-_MAX_PARTS = 32
+    rows: DataFrame
+    count: int
+    partitions: frozenset[str]
+
+    @classmethod
+    def of(cls, rows: DataFrame, table: Table) -> Batch:
+        """Compute ``rows`` once. Spark then knows their size, and broadcasts them if it is small."""
+        touched = F.collect_set(_partition_of(table))
+        rows, count, partitions = measured(scratch_table, rows, F.count("*"), touched)
+        return cls(rows, count, frozenset(partitions))
 
 
 class TableStore:
@@ -40,15 +54,10 @@ class TableStore:
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        file_format: FileFormat = PARQUET,
-        on_write: Callable[[str], None] | None = None,
+        self, spark: SparkSession, root: str, on_write: Callable[[str], None] | None = None
     ):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.file_format = file_format
         self.on_write = on_write
         self.manifests = Manifests(spark, f"{self.root}/_releases")
 
@@ -95,39 +104,44 @@ class Release:
         return self._tables[table.name]["schema"] if table.name in self._tables else None
 
     def folders(self, table_name: str) -> list[str]:
-        """The folders that hold a table, for programs that read its files directly."""
-        entry = self._tables[table_name]
-        return self._paths(entry["parts"] + entry["upserts"])
+        """The Parquet folders that hold just the table's rows, for programs that read them."""
+        return self._paths(self._tables[table_name]["parts"])
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows as they were written; a table that doesn't exist has none."""
+    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table's rows, or those of some ``partitions``; a missing table has none."""
         entry = self._entry(table)
-        rows = self._scan(entry["schema"], entry["parts"])
-        if not entry["upserts"]:
-            return rows
-        versions = self._scan(f"{entry['schema']}, _version int", entry["upserts"])
-        unchanged = skew_join(rows, versions.select(*table.key), table.key, "left_anti")
-        if len(entry["upserts"]) > 1:
-            versions = keep_last(versions, table.key, ["_version"])
-        return unchanged.union(versions.drop("_version"))
+        parts = [p for p in entry["parts"] if partitions is None or _is_in(p, partitions)]
+        return self._scan(entry["schema"], parts)
+
+    def read_with_partition(self, table: Table) -> DataFrame:
+        """A partitioned table with the column ``partition``. Filters on it skip whole folders."""
+        entry, base = self._entry(table), f"{self.store.root}/{table.name}"
+        rows = self._scan(f"{entry['schema']}, {PARTITION} string", entry["parts"], basePath=base)
+        return rows.drop("write")
+
+    def read_matching(self, table: Table, batch: Batch, key: Collection[str] = ()) -> DataFrame:
+        """The stored rows that agree with a row of ``batch`` in ``key``, or in the table's key."""
+        key = list(key or table.key)
+        stored = self.read(table, batch.partitions)
+        return skew_join(stored, batch.rows.select(key), key, "left_semi")
 
     def is_empty(self, table: Table) -> bool:
         """Whether the table has no rows, or doesn't exist."""
-        return not _rows_in(self._entry(table)["parts"])
+        return all(part["rows"] == 0 for part in self._entry(table)["parts"])
 
     def row_count(self, table: Table) -> int:
-        """The number of rows, which is known without a scan unless upserts are pending."""
-        entry = self._entry(table)
-        return self.read(table).count() if entry["upserts"] else _rows_in(entry["parts"])
+        """The number of rows, which is known without a scan unless the table is partitioned."""
+        counts = [part["rows"] for part in self._entry(table)["parts"]]
+        return self.read(table).count() if None in counts else sum(counts)
 
     def _entry(self, table: Table) -> dict:
         return self._tables.get(table.name) or _new_entry(table, [])
 
-    def _scan(self, schema: str, parts: list[dict]) -> DataFrame:
+    def _scan(self, schema: str, parts: list[dict], **options: str) -> DataFrame:
         spark = self.store.spark
         if not parts:
             return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
-        return self.store.file_format.read(spark, schema, self._paths(parts))
+        return spark.read.schema(schema).options(**options).parquet(*self._paths(parts))
 
     def _paths(self, parts: list[dict]) -> list[str]:
         return [f"{self.store.root}/{part['folder']}" for part in parts]
@@ -149,31 +163,37 @@ class Draft(Release):
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Make ``rows`` the whole table, and return their number."""
-        part = self._write(table, _as_table(rows, table))
-        self._tables[table.name] = _new_entry(table, [part])
-        return part["rows"]
+        parts, written = self._write(table, _clustered(rows, table))
+        self._tables[table.name] = _new_entry(table, parts)
+        return written
+
+    def replace_unless(self, table: Table, rows: DataFrame, objection: str) -> DataFrame:
+        """Make those ``rows`` the table whose column ``objection`` is null, and return the others.
+
+        Both kinds are written in one pass, so the table's files also have that empty column.
+        """
+        folder, is_good = self._new_folder(table), F.isnull(objection)
+        rows = conform(rows, table.extended(f"{objection} string")).withColumn("good", is_good)
+        written = self._save(table, rows, folder, ["good"], F.count_if("good"))
+        parts = [{"folder": f"{folder}/good=true", "rows": written}] if written else []
+        self._tables[table.name] = _new_entry(table, parts)
+        both = self.store.spark.read.schema(rows.schema).parquet(f"{self.store.root}/{folder}")
+        return both.where(~F.col("good")).drop("good")
 
     def append(self, table: Table, rows: DataFrame) -> int:
-        """Add ``rows`` to the table, and return their number."""
-        appended = self._add(table, "parts", _as_table(rows, table))
-        if len(self._entry(table)["parts"]) > _MAX_PARTS:
-            self._join_small_parts(table)
-        return appended
+        """Add ``rows`` to the table, and return their number. No stored file is touched."""
+        return self._exchange(table, (), _clustered(rows, table))
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Store ``rows``, one per key, in place of the stored rows with their keys.
+    def upsert(self, table: Table, batch: Batch, rows: DataFrame | None = None) -> None:
+        """Store ``rows``, or the batch's own, in place of the stored rows with the batch's keys.
 
-        Only ``rows`` are written, and reading sets the outdated rows aside. The table is
-        rewritten when the upserts have piled up, so a small batch rarely pays for a large table.
+        Only the batch's partitions are read and written anew.
         """
-        if self.is_empty(table):
-            self.replace(table, rows)
-            return
-        pending = self._entry(table)["upserts"]
-        version = F.lit(len(pending))
-        self._add(table, "upserts", _as_table(rows, table).withColumn("_version", version))
-        if len(pending) >= _MAX_PENDING_UPSERTS:
-            self.replace(table, self.read(table).sortWithinPartitions(*table.key))
+        if batch.count:
+            stored = self.read(table, batch.partitions)
+            others = skew_join(stored, batch.rows.select(*table.key), table.key, "left_anti")
+            changed = _clustered(batch.rows if rows is None else rows, table)
+            self._exchange(table, batch.partitions, others.unionByName(changed))
 
     def publish(self) -> Release:
         """Switch all changes live at once. A draft without changes publishes nothing."""
@@ -183,37 +203,57 @@ class Draft(Release):
             self.store.manifests.add(manifest["release"], manifest)
         return Release(self.store, copy.deepcopy(manifest))
 
-    def _add(self, table: Table, kind: str, rows: DataFrame) -> int:
+    def _exchange(self, table: Table, outdated: Collection[str], rows: DataFrame) -> int:
         entry = self._tables.setdefault(table.name, _new_entry(table, []))
         if entry["schema"] != table.schema:
             raise ValueError(f"Table {table.name} has an older schema; migrate it first")
-        part = self._write(table, rows)
-        if part["rows"]:
-            entry[kind].append(part)
-        return part["rows"]
-
-    def _join_small_parts(self, table: Table) -> None:
-        entry = self._entry(table)
-        by_size = sorted(entry["parts"], key=lambda part: part["rows"])
-        small, large = by_size[: _MAX_PARTS // 2], by_size[_MAX_PARTS // 2 :]
-        entry["parts"] = [*large, self._write(table, self._scan(entry["schema"], small))]
-
-    def _write(self, table: Table, rows: DataFrame) -> dict:
-        folder = f"{table.name}/{self.number + 1:06d}-{uuid.uuid4().hex[:12]}"
-        write = partial(self.store.file_format.write, folder=f"{self.store.root}/{folder}")
-        _, written = measured(write, rows, F.count("*"))
+        parts, written = self._write(table, rows)
+        staying = [part for part in entry["parts"] if not _is_in(part, outdated)]
+        entry["parts"] = staying + parts if written else staying
+        return written
+
+    def _write(self, table: Table, rows: DataFrame) -> tuple[list[dict], int]:
+        folder = self._new_folder(table)
+        if not table.partitioning:
+            written = self._save(table, rows, folder, [], F.count("*"))
+            return [{"folder": folder, "rows": written}], written
+        rows = rows.withColumn(PARTITION, _partition_of(table))
+        written = self._save(table, rows, folder, [PARTITION], F.count("*"))
+        names = Folder(self.store.spark, f"{self.store.root}/{folder}").names(f"{PARTITION}=*")
+        parts = [
+            {"folder": f"{folder}/{name}", "rows": None, PARTITION: name.partition("=")[2]}
+            for name in names
+        ]
+        return parts, written
+
+    def _new_folder(self, table: Table) -> str:
+        return f"{table.name}/write={self.number + 1:06d}-{uuid.uuid4().hex[:12]}"
+
+    def _save(self, table: Table, rows: DataFrame, folder: str, by: list[str], count: Column) -> int:
+        path = f"{self.store.root}/{folder}"
+        _, written = measured(lambda seen: seen.write.parquet(path, partitionBy=by), rows, count)
         if self.store.on_write:
             self.store.on_write(table.name)
-        return {"folder": folder, "rows": written}
+        return written
 
 
-def _as_table(rows: DataFrame, table: Table) -> DataFrame:
-    return conform(rows.select(table.columns), table)
+def _partition_of(table: Table) -> Column:
+    return F.coalesce(F.expr(table.partitioning or "NULL").cast("string"), F.lit("none"))
 
 
-def _new_entry(table: Table, parts: list[dict]) -> dict:
-    return {"schema": table.schema, "parts": parts, "upserts": []}
+def _is_in(part: dict, partitions: Collection[str]) -> bool:
+    """A folder that isn't one partition may hold rows of any."""
+    return part[PARTITION] in partitions if PARTITION in part else bool(partitions)
+
 
+def _clustered(rows: DataFrame, table: Table) -> DataFrame:
+    """``rows`` in the table's layout, gathered by partition; Spark splits one that is large."""
+    rows = conform(rows.select(table.columns), table)
+    if not table.partitioning:
+        return rows
+    filed = rows.withColumn(PARTITION, _partition_of(table))
+    return filed.hint("rebalance", PARTITION).drop(PARTITION)
 
-def _rows_in(parts: list[dict]) -> int:
-    return sum(part["rows"] for part in parts)
+
+def _new_entry(table: Table, parts: list[dict]) -> dict:
+    return {"schema": table.schema, "parts": parts}

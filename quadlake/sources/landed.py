@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from quadlake.model import Table, plain_fields
+from quadlake.sinks.folders import Folder
 
 SCHEMAS = {
     "response_log": (
@@ -35,6 +36,7 @@ SCHEMAS = {
         "report_id bigint, job_name string, started_epoch double, finished_epoch double, "
         "sources array<struct<name:string,updated_at:string>>"
     ),
+    "fetch_requests": "request_id bigint, source string, request_key string, url string",
     "term_objects": (
         "term_id bigint, name string, sis_term_id string, start_at string, end_at string"
     ),
@@ -61,18 +63,20 @@ def read_landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{folder}/{table}.parquet")
 
 
-def spread_for_parsing(scan: DataFrame, table: str) -> DataFrame:
-    """The scan of a table of raw text, shuffled over all cores if its files would idle most.
+def is_landed(spark: SparkSession, folder: str, table: str) -> bool:
+    """Whether the folder has this table."""
+    return bool(Folder(spark, folder).names(f"{table}.parquet"))
 
-    A few megabytes of Parquet hold seconds of parsing. Filters and column pruning still happen
-    before the shuffle, and a table of any real size has splits enough to be left as it is.
+
+def spread_for_parsing(scan: DataFrame, table: str, tasks: int | None) -> DataFrame:
+    """The scan of a table of raw text, shuffled over so many ``tasks`` if a number is given.
+
+    A few megabytes of Parquet hold seconds of parsing, so this pays for a table that comes as one
+    file. Filters and column pruning still happen before the shuffle.
     """
-    if table not in _ROW_IDS_OF_TEXT_TABLES:
-        return scan
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() > cores:
+    if not tasks or table not in _ROW_IDS_OF_TEXT_TABLES:
         return scan
-    return scan.repartition(cores, _ROW_IDS_OF_TEXT_TABLES[table])
+    return scan.repartition(tasks, _ROW_IDS_OF_TEXT_TABLES[table])
 
 
 def stream_landed(

@@ -40,7 +40,7 @@ def usable_responses(log: DataFrame, source: str, schema: str) -> DataFrame:
     """All usable responses of ``source``, repeats included, the body parsed into ``payload``."""
     payload = F.explode(json_if_valid(F.col("body"), schema)).alias("payload")
     return answered(log, source).select(
-        "request_key", "page", "response_id", "requested_at", "url", payload
+        "request_key", "page", "response_id", "requested_at", "url", "next_url", payload
     )
 
 

@@ -1,8 +1,8 @@
 """Requesting pages from the executors.
 
 A link to the next page is known only once a page has arrived, so one listing cannot be fetched in
-parallel. Listings can. A task gives each of its open requests a *turn*: it follows the links and
-retries failures until the listing ends, the retry rule says stop, or the turn is used up.
+parallel. Listings can. A task gives each of its open requests a *turn*: it follows links or
+cursors and retries failures until the listing ends, the retry rule says stop, or the turn is used up.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from http.client import HTTPException
 from itertools import islice
 from typing import NamedTuple
 from urllib.error import HTTPError
-from urllib.parse import urljoin, urlsplit
+from urllib.parse import parse_qsl, quote_plus, urljoin, urlsplit
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
@@ -41,9 +41,12 @@ _ATTEMPT = pa.schema(
         "next_url": pa.string(),
         "body": pa.string(),
         "usable": pa.bool_(),
+        "request_url": pa.string(),
+        "link_withheld": pa.bool_(),
     }
 )
 _ATTEMPTS_PER_BATCH = 256
+_CURSOR_PARAMETER = re.compile(r"(?<=[?&])after=[^&]*&|[?&]after=[^&]*\Z")
 _NEXT_LINK = re.compile(r'<([^>]*)>[^<]*;\s*rel="?next\b')
 
 
@@ -53,6 +56,7 @@ class Answer(NamedTuple):
     status: int
     body: str | None = None
     next_url: str | None = None
+    link_withheld: bool = False
 
 
 @dataclass(frozen=True)
@@ -60,21 +64,24 @@ class HttpClient:
     """Answers a request by HTTP GET, taking the next page from the ``Link`` header.
 
     ``headers`` may hold credentials. They don't follow redirects, and a link to another site is
-    not handed on.
+    withheld. A source that has one of the GraphQL ``queries`` is asked by POST instead, with the
+    parameters of its URL as the variables; the cursor of a later page is the variable ``after``.
     """
 
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     timeout_seconds: float = 60
+    queries: Mapping[str, str] = field(default_factory=dict)
 
     def __call__(self, request: Mapping) -> Answer:
         url = request["url"]
         try:
-            call = Request(url)
+            query = self.queries.get(request.get("source"))
+            call = _posted(url, query) if query else Request(url)
             for name, value in self.headers.items():
                 call.add_unredirected_header(name, value)
             with urlopen(call, timeout=self.timeout_seconds) as response:
                 body = response.read().decode("utf-8", "replace")
-                return Answer(response.status, body, _next_link(url, response.headers.get("Link")))
+                return Answer(response.status, body, *_next_link(url, response.headers.get("Link")))
         except HTTPError as refusal:
             return Answer(refusal.code)
         except (OSError, HTTPException, ValueError):
@@ -108,17 +115,18 @@ class PagedService:
             yield pa.RecordBatch.from_pylist(landed, _ATTEMPT)
 
     def _turn(self, request: dict) -> Iterator[dict]:
-        visited = {None, *(request["visited"] or ())}
+        visited = {None}
         for _ in range(self.turn_length):
             if request["attempt"] > 1:
                 time.sleep(self.pause_seconds * 2 ** (request["attempt"] - 2))
             requested_at = datetime.now(timezone.utc).replace(tzinfo=None)
             answer = self.client(request)
             usable = answer.status == 200 and _is_json(answer.body)
-            yield {**request, **answer._asdict(), "requested_at": requested_at, "usable": usable}
+            noted = {"requested_at": requested_at, "usable": usable, "request_url": request["url"]}
+            yield request | answer._asdict() | noted
             visited.add(request["url"])
-            if usable and answer.next_url not in visited:
-                request.update(page=request["page"] + 1, attempt=1, url=answer.next_url)
+            if usable and (onward := _onward_url(request, answer)) not in visited:
+                request.update(page=request["page"] + 1, attempt=1, url=onward)
             elif not usable and _may_retry(request, answer.status):
                 request["attempt"] += 1
             else:
@@ -139,12 +147,40 @@ def _is_json(body: str | None) -> bool:
     return True
 
 
-def _next_link(url: str, link_header: str | None) -> str | None:
+def _onward_url(request: Mapping, answer: Answer) -> str | None:
+    """Where a turn runs ahead to. It keeps to the rules that the fetch applies between passes."""
+    if request["source"] == "audit":
+        match json.loads(answer.body):
+            case {"events": [*events]} if not any(map(_is_publication, events)):
+                return answer.next_url
+        return None
+    if request["source"] == "enrollments" and not answer.next_url:
+        match json.loads(answer.body):
+            case {"data": {"course": {"enrollmentsConnection": {"pageInfo": {**info}}}}}:
+                if info.get("hasNextPage") is True and isinstance(info.get("endCursor"), str):
+                    rest = _CURSOR_PARAMETER.sub("", request["url"])
+                    joiner = "&" if "?" in rest else "?"
+                    return f"{rest}{joiner}after={quote_plus(info['endCursor'])}"
+    return answer.next_url
+
+
+def _is_publication(event: object) -> bool:
+    return isinstance(event, dict) and event.get("event_type") == "published"
+
+
+def _posted(url: str, query: str) -> Request:
+    endpoint, _, parameters = url.partition("?")
+    body = json.dumps({"query": query, "variables": dict(parse_qsl(parameters))})
+    return Request(endpoint, body.encode(), {"Content-Type": "application/json"})
+
+
+def _next_link(url: str, link_header: str | None) -> tuple[str | None, bool]:
+    """The next page on the same site, and whether one on another site was withheld."""
     found = _NEXT_LINK.search(link_header or "")
     target = urljoin(url, found[1]) if found else None
-    return target if target and urlsplit(target)[:2] == urlsplit(url)[:2] else None
+    is_foreign = bool(target) and urlsplit(target)[:2] != urlsplit(url)[:2]
+    return None if is_foreign else target, is_foreign
 
 
-# This is the only module whose code runs in tasks. It travels with them, so that executors
-# needn't have the package installed.
+# This module travels with the tasks, so that executors needn't have the package to fetch.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -8,26 +8,27 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadlake.functions.times import utc_literal
 from quadlake.session import scratch_folder
-from quadlake.sources.landed import read_landed, stream_landed
+from quadlake.sources.landed import SCHEMAS, file_stream, read_landed, stream_landed
 
 BATCHES = 3
 
 
-def replay(spark: SparkSession, folder: str, table: str, batches: int = BATCHES) -> DataFrame:
+def replay(
+    spark: SparkSession, folder: str, table: str, batches: int = BATCHES, in_place: bool = False
+) -> DataFrame:
     """A landed table as a stream of about ``batches`` batches, in no particular order.
 
-    The table is read where it lies, unless it has too few files for that.
+    The table is first copied, without a shuffle, into enough files for that. ``in_place`` saves
+    the copy, and gives as many batches as the table's own files allow.
     """
-    rows = read_landed(spark, folder, table)
-    if len(rows.inputFiles()) < max(batches, 2):
-        folder = scratch_folder(spark, "replay")
+    if not in_place:
+        rows, folder = read_landed(spark, folder, table), scratch_folder(spark, "replay")
         pieces = batches * max(rows.rdd.getNumPartitions(), 1)
         writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces))
         writer.parquet(f"{folder}/{table}.parquet")
@@ -40,30 +41,17 @@ def replay_in_order(
 ) -> Iterator[DataFrame]:
     """Deliver a landed table period by period of its column ``time``, so that no row is late.
 
-    Yields the same stream after each delivery; drain it before asking for the next.
+    The table is staged in one partitioned write. Each stream yielded sees one period more than
+    the last; drain it under the same checkpoint before asking for the next.
     """
     rows, staging = read_landed(spark, folder, table), scratch_folder(spark, "replay")
     first, last = rows.agg(F.min(time), F.max(time)).first()
     if first is None:
         return
     cuts = [utc_literal(first + (last - first) * at / periods) for at in range(1, periods)]
-    is_past = [F.lit(True), *(F.col(time) >= cut for cut in cuts), F.lit(False)]
-    for has_begun, has_ended in zip(is_past, is_past[1:]):
-        rows.where(has_begun & ~has_ended).write.parquet(f"{staging}/{table}.parquet", "append")
-        yield stream_landed(spark, staging, table)
-
-
-@contextmanager
-def one_state_store_per_core(spark: SparkSession) -> Iterator[None]:
-    """Size the state of a stream that starts inside this block for the cluster as it is now.
-
-    Spark keeps a state store per shuffle partition and saves each after every batch. A lasting
-    stream needs room to grow, but for a replay the spare ones are pure overhead.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    configured = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(configured), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, configured)
+    period = sum(((F.col(time) >= cut).cast("int") for cut in cuts), F.lit(0))
+    rows.withColumn("period", period).write.parquet(staging, partitionBy="period")
+    for latest in range(periods):
+        delivered = ",".join(map(str, range(latest + 1)))
+        reader = file_stream(spark, None).schema(SCHEMAS[table])
+        yield reader.parquet(f"{staging}/period={{{delivered}}}")

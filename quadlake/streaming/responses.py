@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quadlake.model import ENROLLMENT, Table, plain_fields
-from quadlake.operators.combine import skew_join
+from quadlake.jobs.loading import merge_totals
+from quadlake.model import ENROLLMENT, Table, hash_buckets, id_blocks, plain_fields
 from quadlake.operators.dedupe import keep_first, keep_last
-from quadlake.operators.incremental import newer_than_stored, not_yet_stored, with_span
+from quadlake.operators.incremental import not_yet_stored, with_span
 from quadlake.plans.catalog.enrollments import enrollment_versions, identified
-from quadlake.plans.responses.health import judged_attempts, listing_states
-from quadlake.sinks.store import Draft, TableStore
+from quadlake.plans.responses import health
+from quadlake.sinks.store import Batch, Draft, TableStore
 from quadlake.sources.json_lines import parse_lines
 from quadlake.sources.landed import RESPONSE
-from quadlake.sources.pages import LISTED_ORDER, LISTING_KEY
+from quadlake.sources.pages import LISTED_ORDER, LISTING_KEY, PAGE_KEY
 from quadlake.streaming.sink import into_store
 
 LINE_QUARANTINE = Table(
@@ -25,14 +25,19 @@ LIVE_ENROLLMENT = Table(
     "live_enrollment",
     ENROLLMENT.key,
     plain_fields(f"{ENROLLMENT.schema}, response_id bigint, position int"),
+    id_blocks("enrollment_id"),
 )
 ATTEMPT = Table(
-    "attempt",
-    ("response_id",),
+    "attempt", ("response_id",), plain_fields("response_id bigint"), id_blocks("response_id")
+)
+PAGE_STATE = Table(
+    "page_state",
+    PAGE_KEY,
     plain_fields(
-        "response_id bigint, source string, request_key string, page int, "
-        "requested_at timestamp_ntz, status int, usable boolean"
+        "source string, request_key string, page int, attempts bigint, good boolean, "
+        "response_id bigint, status int, requested_at timestamp_ntz"
     ),
+    hash_buckets("source, request_key"),
 )
 FETCH_STATE = Table(
     "fetch_state",
@@ -41,6 +46,7 @@ FETCH_STATE = Table(
         "source string, request_key string, attempts bigint, good_pages bigint, "
         "failing_pages bigint, last_status int, last_requested_at timestamp_ntz"
     ),
+    PAGE_STATE.partitioning,
 )
 
 
@@ -67,9 +73,9 @@ def keep_enrollments_current(log: DataFrame, store: TableStore) -> DataStreamWri
     table = LIVE_ENROLLMENT
 
     def write(draft: Draft, versions: DataFrame, _: int) -> None:
-        batch, in_span = with_span(keep_last(versions, table.key, LISTED_ORDER), "enrollment_id")
-        stored = draft.read(table).where(in_span)
-        draft.upsert(table, newer_than_stored(batch, stored, table.key, LISTED_ORDER))
+        batch = Batch.of(keep_last(versions, table.key, LISTED_ORDER), table)
+        both = batch.rows.unionByName(draft.read_matching(table, batch))
+        draft.upsert(table, batch, keep_last(both, table.key, LISTED_ORDER))
 
     versions = identified(enrollment_versions(log)).select(table.columns)
     return into_store(versions, store, table.name, write)
@@ -78,16 +84,16 @@ def keep_enrollments_current(log: DataFrame, store: TableStore) -> DataStreamWri
 def track_fetch_state(log: DataFrame, store: TableStore) -> DataStreamWriter:
     """Keep, per request key, the pages that have succeeded and those still failing.
 
-    A table of the attempts, without their bodies, recognises repeats across batches. The state is
-    worked out again from it for just those keys that a batch touches.
+    The ids of the attempts seen recognise repeats across batches. New attempts are merged into
+    totals per page, and only the keys that they touch are summed up again.
     """
 
     def write(draft: Draft, responses: DataFrame, _: int) -> None:
-        batch, in_span = with_span(judged_attempts(responses), "response_id")
-        seen = draft.read(ATTEMPT).where(in_span)
-        if draft.append(ATTEMPT, not_yet_stored(batch, seen, ATTEMPT.key)):
-            touched = batch.select(*LISTING_KEY).distinct()
-            attempts = skew_join(draft.read(ATTEMPT), touched, LISTING_KEY, "left_semi")
-            draft.upsert(FETCH_STATE, listing_states(attempts))
+        batch = Batch.of(health.judged_attempts(responses), ATTEMPT)
+        new = not_yet_stored(batch.rows, draft.read_matching(ATTEMPT, batch), ATTEMPT.key)
+        if draft.append(ATTEMPT, new):
+            changed = merge_totals(draft, PAGE_STATE, health.page_states(new), health.page_totals())
+            pages = draft.read_matching(PAGE_STATE, changed, LISTING_KEY)
+            draft.upsert(FETCH_STATE, changed, health.listing_states(pages))
 
     return into_store(log, store, FETCH_STATE.name, write)

@@ -11,28 +11,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quadlake.functions.times import to_instant
-from quadlake.jobs.loading import merge_totals
+from quadlake.jobs.loading import insert_ignore, merge_totals
 from quadlake.jobs.media import insert_links
-from quadlake.model import HOUR_FIELDS, HOUR_KEY, LINK, Table, plain_fields
+from quadlake.model import HOUR_DAY, HOUR_FIELDS, HOUR_KEY, LINK, Table, plain_fields
 from quadlake.operators.dedupe import keep_first
-from quadlake.operators.incremental import not_yet_stored, with_span
 from quadlake.plans.media.starts import event_date, hourly_counts, hourly_totals, video_starts
 from quadlake.settings import MediaRules
 from quadlake.sinks.store import Draft, TableStore
 from quadlake.sources.landed import SCHEMAS
 from quadlake.streaming.sink import into_store
 
-LIVE_HOURLY = Table("live_hourly", HOUR_KEY, HOUR_FIELDS)
+LIVE_HOURLY = Table("live_hourly", HOUR_KEY, HOUR_FIELDS, HOUR_DAY)
 CLOSED_HOURLY = Table("closed_hourly", HOUR_KEY, HOUR_FIELDS)
 ACCOUNT_DAY = Table(
     "account_day",
     ("event_date", "account_id"),
     plain_fields("account_id bigint, event_date date, starts bigint, last_start_at timestamp_ntz"),
+    "event_date",
 )
 CLEAN_EVENT = Table(
     "clean_event",
     ("event_id", "event_time", "digest"),
     plain_fields(f"{SCHEMAS['media_events']}, event_date date, digest binary"),
+    "CAST(event_time AS date)",
 )
 
 
@@ -40,7 +41,7 @@ def keep_hours_current(events: DataFrame, store: TableStore, rules: MediaRules)
     """Add each batch's starts to the counts of their hour and course, however late they are."""
 
     def write(draft: Draft, starts: DataFrame, _: int) -> None:
-        merge_totals(draft, LIVE_HOURLY, hourly_counts(starts), hourly_totals(), "event_hour_utc")
+        merge_totals(draft, LIVE_HOURLY, hourly_counts(starts), hourly_totals())
 
     starts = video_starts(events, rules).select("event_time", "course_id")
     return into_store(starts, store, LIVE_HOURLY.name, write)
@@ -74,7 +75,7 @@ def keep_account_days_current(
             F.count("*").alias("starts"), F.max("event_time").alias("last_start_at")
         )
         days = course_days.join(owners, "course_id", "left").groupBy(*ACCOUNT_DAY.key).agg(*totals)
-        merge_totals(draft, ACCOUNT_DAY, days, totals, "event_date")
+        merge_totals(draft, ACCOUNT_DAY, days, totals)
 
     starts = video_starts(events, rules).select("event_time", "course_id")
     return into_store(starts, store, ACCOUNT_DAY.name, write)
@@ -93,10 +94,7 @@ def store_events_once(events: DataFrame, store: TableStore) -> DataStreamWriter:
     digested = events.withColumns({"event_date": event_date(), "digest": digest})
 
     def write(draft: Draft, deliveries: DataFrame, _: int) -> None:
-        batch, in_span = with_span(deliveries, "event_date")
-        distinct = keep_first(batch, CLEAN_EVENT.key, ["stored_at"])
-        stored = draft.read(CLEAN_EVENT).where(in_span)
-        draft.append(CLEAN_EVENT, not_yet_stored(distinct, stored, CLEAN_EVENT.key))
+        insert_ignore(draft, CLEAN_EVENT, keep_first(deliveries, CLEAN_EVENT.key, ["stored_at"]))
 
     return into_store(digested, store, CLEAN_EVENT.name, write)
 

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from quadlake.session import build_session
 from quadlake.sinks.store import TableStore
-from tests.campus import Campus
+from quadlake.sources.landed import SCHEMAS, stream_landed
+from tests.campus import Campus, arrow_table
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -38,11 +41,14 @@ def configure(spark):
 
     def change(settings: dict[str, str]) -> None:
         for name, value in settings.items():
-            earlier.setdefault(name, spark.conf.get(name))
+            earlier.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
-    change(earlier)
+    for name, value in earlier.items():
+        spark.conf.unset(name)
+        if value is not None:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
@@ -53,3 +59,19 @@ def campus() -> Campus:
 @pytest.fixture
 def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "tables"))
+
+
+@pytest.fixture
+def deliver(spark, campus, tmp_path, configure):
+    """Lands the given rows of a campus table as one new file, and returns the table's stream."""
+    configure({"spark.sql.shuffle.partitions": "2"})
+    numbers = count()
+
+    def land(table: str, *positions: int):
+        folder = tmp_path / f"{table}.parquet"
+        folder.mkdir(exist_ok=True)
+        rows = [campus.rows[table][position] for position in positions]
+        pq.write_table(arrow_table(SCHEMAS[table], rows), folder / f"{next(numbers)}.parquet")
+        return stream_landed(spark, str(tmp_path), table)
+
+    return land

@@ -12,20 +12,25 @@ import pytest
 
 from quadlake.jobs.drills import run_until_written
 from quadlake.jobs.fetch import FETCHED, fetch_listings, fetch_outcomes
-from quadlake.jobs.harvest import harvest
+from quadlake.jobs.harvest import fetch_and_refresh_catalog, harvest
+from quadlake.model import COURSE
 from quadlake.sinks.store import TableStore
 from quadlake.sources import web
 from quadlake.sources.web import NO_ANSWER, Answer, HttpClient, PagedService
-from tests.campus import course, frame, tab
+from tests.campus import at, audit_page, course, frame, tab
 from tests.compare import rows_of
 
 # Per listing: attempts, good pages, failed pages and outcome.
 EXPECTED = {
     ("activity", "down"): (4, 0, 1, "exhausted"),
     ("activity", "forbidden"): (1, 0, 1, "refused"),
-    ("audit", "circle"): (2, 2, 0, "complete"),
+    ("audit", "circle"): (2, 2, 0, "loop"),
+    ("audit", "published"): (2, 2, 0, "found"),
     ("courses", "down"): (3, 0, 1, "exhausted"),
     ("courses", "forbidden"): (3, 0, 1, "exhausted"),
+    ("courses", "foreign"): (1, 1, 0, "foreign_link"),
+    ("enrollments", "cursor"): (3, 3, 0, "complete"),
+    ("enrollments", "cursorless"): (1, 1, 0, "cut_off"),
     ("enrollments", "flaky"): (6, 4, 0, "complete"),
     ("meetings", "numbered"): (3, 3, 0, "complete"),
 }
@@ -33,11 +38,20 @@ EXPECTED = {
 
 def service(turn_length: int) -> PagedService:
     def answer(request) -> Answer:
-        key, page = request["request_key"], int(request["url"].rpartition("?page=")[2])
+        key, page = request["request_key"], int(request["url"][-1])
         if key in ("down", "forbidden"):
             return Answer(500 if key == "down" else 403)
         if key == "circle":
-            return Answer(200, "{}", f"circle?page={page % 2 + 1}")
+            return Answer(200, '{"events": []}', f"circle?page={page % 2 + 1}")
+        if key == "published":
+            events = [{"event_type": "published" if page > 1 else "updated"}]
+            return Answer(200, json.dumps({"events": events}), f"published?page={page + 1}")
+        if key == "foreign":
+            return Answer(200, "[]", link_withheld=True)
+        if key.startswith("cursor"):
+            cursor = f"a/{page + 1}" if key == "cursor" else None
+            info = {"pageInfo": {"hasNextPage": page < 3, "endCursor": cursor}}
+            return Answer(200, json.dumps({"data": {"course": {"enrollmentsConnection": info}}}))
         if key == "numbered":
             return Answer(200, json.dumps({"result": {"total": 5, "pageSize": 2}}))
         body = "[" if page == 2 and request["attempt"] < 3 else "[]"
@@ -61,10 +75,21 @@ def test_links_are_followed_and_failures_retried_by_the_rule_of_the_source(listi
     assert outcomes(store) == EXPECTED
     numbered = rows_of(store.read(FETCHED).where("source = 'meetings'"), "page", "url")
     assert numbered == [(page, f"numbered?page={page}") for page in (1, 2, 3)]
+    by_cursor = rows_of(store.read(FETCHED).where("request_key = 'cursor' AND page > 1"), "url")
+    assert by_cursor == [(f"cursor?page=1&after=a%2F{page}",) for page in (2, 3)]
+
+
+def test_a_loop_longer_than_a_turn_lands_each_page_once(store):
+    def answer(request) -> Answer:
+        return Answer(200, "[]", str(int(request["url"]) % 1_100 + 1))
+
+    listing = frame("source string, request_key string, url string", [("courses", "1-1", "1")])
+    fetch_listings(listing, PagedService(answer, connections=1, turn_length=1_050), store)
+    assert outcomes(store) == {("courses", "1-1"): (1_100, 1_100, 0, "loop")}
 
 
 def test_a_fetch_resumes_after_stops_without_repeating_an_attempt(listings, store):
-    assert fetch_listings(listings, service(1), store, max_passes=1) == 7
+    assert fetch_listings(listings, service(1), store, max_passes=1) == 9
     assert outcomes(store)["enrollments", "flaky"] == (1, 1, 0, "open")
     fetch = partial(fetch_listings, listings, service(2))
     run_until_written(fetch, store, FETCHED)
@@ -108,12 +133,45 @@ def test_a_harvest_asks_only_for_what_earlier_answers_call_for(campus, store):
     assert rows_of(store.read(FETCHED), "url") == expected
 
 
+def test_a_second_catalog_run_asks_for_no_date_that_the_first_found(spark, campus, store):
+    campus.term(1, "Winter")
+    bodies = {
+        "courses/1-1": [course(100), course(101), course(102, workflow_state="unpublished")],
+        "accounts/10": {"id": 10, "name": "Arts"},
+        "accounts/11": {"id": 11, "name": "Unneeded"},
+        "audit/100": audit_page(("published", 100, "2020-02-01T00:00:00Z")),
+        "audit/101": audit_page(),
+        "audit/102": audit_page(),
+    }
+    listed = [(*url.split("/"), url) for url in bodies]
+    requests = frame("source string, request_key string, url string", listed)
+    answering = PagedService(lambda request: Answer(200, json.dumps(bodies[request["url"]])), 1)
+    for audited in (["audit/100", "audit/101"], ["audit/101"]):
+        responses = TableStore.in_scratch(spark)
+        fetch_and_refresh_catalog(campus.gathered(), requests, answering, responses, store)
+        asked = [url for (url,) in rows_of(responses.read(FETCHED), "url")]
+        assert asked == ["accounts/10", *audited, "courses/1-1"]
+        dates = rows_of(store.read(COURSE), "course_id", "published_at")
+        assert dates == [(100, at("02-01")), (101, None), (102, None)]
+
+
+def test_the_client_posts_a_query_with_the_parameters_as_variables(monkeypatch):
+    def respond(call, timeout):
+        assert (call.get_method(), call.full_url) == ("POST", "https://lms.test/graphql")
+        return addinfourl(io.BytesIO(call.data), {}, call.full_url, 200)
+
+    monkeypatch.setattr(web, "urlopen", respond)
+    request = {"source": "enrollments", "url": "https://lms.test/graphql?id=7&after=a%2Fb"}
+    answer = HttpClient(queries={"enrollments": "{ x }"})(request)
+    assert json.loads(answer.body) == {"query": "{ x }", "variables": {"id": "7", "after": "a/b"}}
+
+
 @pytest.mark.parametrize(
     ("link", "expected"),
     [
-        ('</a?p=1>; rel="current", </a?p=2>; rel="next"', "https://lms.test/a?p=2"),
-        ('<https://elsewhere.test/a>; rel="next"', None),
-        (None, None),
+        ('</a?p=1>; rel="current", </a?p=2>; rel="next"', ("https://lms.test/a?p=2", False)),
+        ('<https://elsewhere.test/a>; rel="next"', (None, True)),
+        (None, (None, False)),
     ],
 )
 def test_the_client_hands_on_next_links_of_the_same_site(monkeypatch, link, expected):
@@ -123,7 +181,7 @@ def test_the_client_hands_on_next_links_of_the_same_site(monkeypatch, link, expe
 
     monkeypatch.setattr(web, "urlopen", respond)
     client = HttpClient({"Authorization": "Bearer made-up"})
-    assert client({"url": "https://lms.test/a"}) == Answer(200, "[]", expected)
+    assert client({"url": "https://lms.test/a"}) == Answer(200, "[]", *expected)
     assert "made-up" not in repr(client)
 
 

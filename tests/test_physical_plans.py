@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import re
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -17,6 +18,7 @@ from quadlake.plans.gathered import Gathered
 from quadlake.plans.media.starts import event_date
 from quadlake.registry import all_queries
 from quadlake.session import shared_folder
+from quadlake.settings import DEFAULTS
 from tests.compare import rows_of
 from tests.odd_campus import odd_campus
 
@@ -81,6 +83,14 @@ def test_only_the_list_of_report_groups_is_gathered_for_tool_adoption(plan_of, c
         assert "partial_collect_set(report_group" in gathered
 
 
+def test_raw_text_is_spread_for_parsing_only_on_request(spark, sample_data):
+    folder = str(sample_data / "sf0.001")
+    plain, spread = (Gathered(spark, folder, replace(DEFAULTS, parse_tasks=n)) for n in (None, 5))
+    assert "REPARTITION" not in final_plan(plain.courses)
+    assert "5), REPARTITION" in final_plan(spread.courses)
+    assert rows_of(plain.courses) == rows_of(spread.courses)
+
+
 @pytest.fixture
 def lopsided(spark) -> DataFrame:
     """Rows of which a third share one key."""

@@ -11,13 +11,16 @@ import pytest
 from quadlake import model
 from quadlake.jobs.catalog import refresh_catalog
 from quadlake.jobs.drills import run_until_written
-from quadlake.jobs.loading import csv_store, replace_all
+from quadlake.jobs.loading import replace_all
+from quadlake.jobs.migration import merge_archived_courses
 from quadlake.jobs.outcome import JobCancelled, SourceStatus
 from quadlake.jobs.retention import delete_ended_terms
 from quadlake.jobs.tools import refresh_tools
+from quadlake.plans.gathered import Gathered
 from quadlake.settings import DEFAULTS
+from quadlake.sinks.export import CsvExport
 from quadlake.sinks.store import TableStore
-from tests.campus import at
+from tests.campus import at, course
 from tests.compare import contents, rows_of
 from tests.odd_campus import HUGE, odd_campus
 
@@ -82,7 +85,7 @@ def test_every_key_is_unique_and_the_csv_export_equals_the_tables(refreshed):
     store, _ = refreshed
     written = contents(store, model.CATALOG_TABLES)
     assert all(len({row[0] for row in rows}) == len(rows) for rows in written.values())
-    assert contents(csv_store(store), model.CATALOG_TABLES) == written
+    assert contents(CsvExport.of(store), model.CATALOG_TABLES) == written
 
 
 def test_a_rerun_keeps_the_rows_even_without_the_audit_log(catalog):
@@ -104,6 +107,44 @@ def test_a_failed_account_request_can_cancel_the_refresh(store):
     assert store.live().number == 0
 
 
+@pytest.mark.parametrize(
+    ("pages", "reason"),
+    [
+        ({}, "courses 1-1 is unrequested"),
+        ({1: "second"}, "courses 1-1 is partial|broken"),
+        ({2: None}, "courses 1-1 is partial"),
+        ({1: "elsewhere", 2: None}, "courses 1-1 is broken"),
+        ({1: None}, "accounts 10 is unrequested"),
+    ],
+)
+def test_an_absent_or_broken_listing_cancels_and_keeps_the_tables(catalog, campus, pages, reason):
+    campus.term(1, "Winter")
+    for page, link in pages.items():
+        campus.respond("courses", "1-1", [course(page)], page=page, next_url=link)
+    if "accounts" not in reason:
+        campus.respond("accounts", 10, {"id": 10, "name": "Arts"})
+    with pytest.raises(JobCancelled, match=reason):
+        refresh_catalog(campus.gathered(replace(DEFAULTS, require_complete=True)), catalog)
+    assert catalog.live().number == 1
+
+
+def test_a_complete_first_run_needs_no_earlier_course_table(spark, store, campus, tmp_path):
+    campus.term(1, "Winter")
+    campus.respond("courses", "1-1", [course(100)])
+    campus.respond("accounts", 10, {"id": 10, "name": "Arts"})
+    del campus.rows["stored_courses"]
+    strict = replace(DEFAULTS, require_complete=True)
+    refresh_catalog(Gathered(spark, campus.write(tmp_path / "landed"), strict), store)
+    assert rows_of(store.read(model.COURSE), "course_id", "published_at") == [(100, None)]
+
+
+def test_merging_the_archive_keeps_every_live_course(catalog):
+    live, campus = rows_of(catalog.read(model.COURSE)), odd_campus()
+    merge_archived_courses(campus.table("legacy_courses"), campus.table("stored_courses"), catalog)
+    merged = rows_of(catalog.read(model.COURSE), *model.COURSE.columns)
+    assert set(live) < set(merged) and len({row[0] for row in merged}) == len(merged)
+
+
 def test_a_cascading_delete_is_all_or_nothing_and_can_be_repeated(catalog):
     before = contents(catalog, model.CATALOG_TABLES)
     delete = partial(delete_ended_terms, before=at("04-30"))
@@ -120,7 +161,7 @@ def test_tools_are_numbered_then_validated_and_replaced_together(store, campus):
     assert result.statuses == (SourceStatus("LMS_TOOLS", DEFAULTS.run_time),)
     written = contents(store, model.TOOL_TABLES)
     assert [[row[0] for row in rows] for rows in written.values()] == [[1, 2, 7, 8], [0, 1, 3, 4]]
-    assert contents(csv_store(store), model.TOOL_TABLES) == written
+    assert contents(CsvExport.of(store), model.TOOL_TABLES) == written
     assert reasons(store, model.TOOL_QUARANTINE, model.MEETING) == {
         2: "host_id is null",
         5: "host_id is null",

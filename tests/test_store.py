@@ -11,15 +11,19 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 
-from quadlake.jobs.loading import csv_store, export_csv, insert_ignore
+from quadlake.jobs.loading import insert_ignore
+from quadlake.jobs.retention import compact_tables
 from quadlake.model import Table, plain_fields
 from quadlake.operators.ordered import number_rows
+from quadlake.sinks.export import CsvExport
 from quadlake.sinks.manifests import ConcurrentWrite
+from quadlake.sinks.store import Batch
 from tests.campus import at, frame
 from tests.compare import in_order, rows_of
 
 ITEM = Table("item", ("key",), plain_fields("key bigint, value string"))
 OTHER = Table("other", ITEM.key, ITEM.fields)
+FILED = Table("filed", ITEM.key, ITEM.fields, "key DIV 4")
 
 
 def items(*rows):
@@ -98,24 +102,37 @@ def test_insert_ignore_leaves_stored_rows_alone(store):
     assert rows_of(store.read(ITEM)) == [(1, "stored"), (2, "new")]
 
 
-def test_upserts_act_like_a_dictionary_across_a_rewrite(store):
+@pytest.mark.parametrize("table", [ITEM, FILED], ids=["whole", "partitioned"])
+def test_upserts_act_like_a_dictionary_also_for_readers_of_the_folders(spark, store, table):
     generator, expected, draft = random.Random(7), {}, store.draft()
-    for step in range(20):
+    for step in range(20 if table.partitioning else 3):
         batch = {key: f"{step}" for key in generator.sample([None, *range(12)], 3)}
         expected |= batch
-        draft.upsert(ITEM, items(*batch.items()).coalesce(1))
-        if step in (1, 5, 19):
-            assert rows_of(draft.read(ITEM)) == in_order(expected.items())
-    assert draft.row_count(ITEM) == len(expected)
-    assert len(draft.folders(ITEM.name)) < 5
+        draft.upsert(table, Batch.of(items(*batch.items()), table))
+        if step < 6 or step == 19:
+            outside = spark.read.parquet(*draft.folders(table.name))
+            assert rows_of(draft.read(table)) == rows_of(outside) == in_order(expected.items())
+    assert draft.row_count(table) == len(expected)
+    assert len(draft.folders(table.name)) < 5
 
 
-def test_many_appends_leave_few_folders(store):
+def test_an_upsert_rewrites_only_the_partitions_of_its_keys(store):
+    draft = store.draft()
+    draft.replace(FILED, items(*((key, "old") for key in range(12))))
+    before = set(draft.folders(FILED.name))
+    draft.upsert(FILED, Batch.of(items((5, "new")), FILED))
+    changed = before ^ set(draft.folders(FILED.name))
+    assert [Path(folder).name for folder in changed] == ["partition=1"] * 2
+
+
+def test_compacting_joins_the_folders_of_many_appends(store):
     draft = store.draft()
     for key in range(35):
         draft.append(ITEM, items((key, "x")))
-    assert rows_of(draft.read(ITEM)) == [(key, "x") for key in range(35)]
-    assert len(draft.folders(ITEM.name)) <= 20
+    draft.publish()
+    release = compact_tables(store, [ITEM, OTHER])
+    assert rows_of(release.read(ITEM)) == [(key, "x") for key in range(35)]
+    assert (release.table_names, len(release.folders(ITEM.name))) == (["item"], 1)
 
 
 def test_every_value_survives_csv(store):
@@ -129,13 +146,12 @@ def test_every_value_survives_csv(store):
         (2**63 - 1 - n, text, texts[-n], times[n % 4], [None, date(1500, 1, 1)][n % 2])
         for n, text in enumerate(texts)
     ]
-    assert rows_of(export_csv(store, {table: frame(columns, rows)}).read(table)) == in_order(rows)
+    export = CsvExport.of(store).write({table: frame(columns, rows)})
+    assert rows_of(export.read(table)) == in_order(rows)
 
 
 def test_a_new_export_replaces_the_old_and_is_plain_csv(store):
-    export_csv(store, {ITEM: items((1, "old"))})
-    export_csv(store, {ITEM: items((2, 'a,"b"\n'))})
-    (folder,) = csv_store(store).live().folders(ITEM.name)
-    (file,) = Path(folder).glob("*.csv")
+    CsvExport.of(store).write({ITEM: items((1, "old"))}).write({ITEM: items((2, 'a,"b"\n'))})
+    (file,) = Path(store.root, "csv", ITEM.name).rglob("*.csv")
     with file.open(encoding="utf-8", newline="") as lines:
         assert list(csv.reader(lines)) == [["key", "value"], ["2", 'a,"b"\n']]

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import json
-from itertools import count
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -14,32 +12,16 @@ from quadlake.cli import main
 from quadlake.model import LINK
 from quadlake.settings import MediaRules
 from quadlake.sinks.store import Draft
-from quadlake.sources.landed import RESPONSE, SCHEMAS, stream_landed
+from quadlake.sources.landed import RESPONSE
 from quadlake.streaming import responses, video
 from quadlake.streaming.replay import replay
 from quadlake.streaming.sink import drain
-from tests.campus import CHANNEL, arrow_table, at, enrollment_page, node
+from tests.campus import CHANNEL, at, enrollment_page, node
 from tests.compare import rows_of
 
 RULES = MediaRules()
 
 
-@pytest.fixture
-def deliver(spark, campus, tmp_path, configure):
-    """Lands the given rows of a campus table as one new file, and returns the table's stream."""
-    configure({"spark.sql.shuffle.partitions": "2"})
-    numbers = count()
-
-    def land(table: str, *positions: int):
-        folder = tmp_path / f"{table}.parquet"
-        folder.mkdir(exist_ok=True)
-        rows = [campus.rows[table][position] for position in positions]
-        pq.write_table(arrow_table(SCHEMAS[table], rows), folder / f"{next(numbers)}.parquet")
-        return stream_landed(spark, str(tmp_path), table)
-
-    return land
-
-
 def drain_and_crash(writer, published: bool) -> None:
     """Fail the first batch just before or just after it goes live, so that Spark repeats it."""
     publish = Draft.publish
@@ -111,11 +93,13 @@ def test_events_are_equal_only_if_all_but_their_arrival_is(campus, deliver, stor
     assert store.live().row_count(video.CLEAN_EVENT) == 5
 
 
-def test_a_table_of_many_files_is_replayed_where_it_lies(spark, campus, deliver, store, tmp_path):
+@pytest.mark.parametrize("in_place", [False, True])
+def test_a_table_is_replayed_in_three_batches(spark, campus, deliver, store, tmp_path, in_place):
     for course_id in range(6):
         campus.entry("m", "03-02", f"{CHANNEL}{course_id}")
         deliver("media_entries", course_id)
-    drain(video.add_new_links(replay(spark, str(tmp_path), "media_entries"), store, RULES))
+    entries = replay(spark, str(tmp_path), "media_entries", in_place=in_place)
+    drain(video.add_new_links(entries, store, RULES))
     assert rows_of(store.read(LINK).groupBy("batch").count()) == [(1, 2), (2, 2), (3, 2)]
 
 
