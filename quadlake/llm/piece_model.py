@@ -45,9 +45,11 @@ class PieceModel:
             if not any(is_kind(id_) for is_kind in reserved)
         }
         self._byte_ids = np.array([source.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
-        self._opens_word = np.zeros(self.size, bool)
-        self._opens_word[[id_ for piece, id_ in pieces.items() if piece[0] == " "]] = True
-        scores = np.array([source.get_score(id_) for id_ in range(self.size)])
+        ids = range(self.size)
+        self._is_control = np.array([source.is_control(id_) for id_ in ids])
+        self._continues_character = np.isin(ids, self._byte_ids[0x80:0xC0])
+        self._opens_word = np.isin(ids, [id_ for piece, id_ in pieces.items() if piece[0] == " "])
+        scores = np.array([source.get_score(id_) for id_ in ids])
         self._ranks = np.append(np.unique(-scores, return_inverse=True)[1], _NO_RANK)
         self._index_pairs(pieces)
         if self.encode(pa.array([_PROBE]), framed=False).to_pylist() != [source.encode(_PROBE)]:
@@ -182,7 +184,9 @@ class PieceModel:
         if len(ids) and not 0 <= ids.min() <= ids.max() < self.size:
             raise ValueError(f"Ids must lie between 0 and {self.size - 1}")
         id_offsets = arrays.offsets_of(column.value_lengths().fill_null(0).to_numpy())
-        surfaces = Texts.of(self._surfaces.take(ids))
+        # No character goes on across a control id; 0xFF stands for a byte that is part of none.
+        is_stranded = np.roll(self._is_control[ids], 1) & self._continues_character[ids]
+        surfaces = Texts.of(self._surfaces.take(np.where(is_stranded, self._byte_ids[0xFF], ids)))
         offsets = surfaces.offsets[id_offsets]
         filled = np.flatnonzero(np.diff(offsets))
         first_visible = np.searchsorted(surfaces.offsets, offsets[filled], side="right") - 1
