@@ -56,6 +56,14 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return differs
 
 
+def true_runs(flags: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and exclusive end of each run of set flags. No run goes on into another segment."""
+    joined = np.zeros(len(flags) + 1, bool)
+    np.logical_and(flags[1:], flags[:-1], out=joined[1:-1])
+    joined[offsets] = False
+    return np.flatnonzero(flags & ~joined[:-1]), np.flatnonzero(flags & ~joined[1:]) + 1
+
+
 def occurs_twice(values: np.ndarray) -> np.ndarray:
     """Whether each value also stands somewhere else in the array."""
     order = np.argsort(values)

@@ -26,7 +26,7 @@ from quadlake.llm.corpus import (
     one_per_id,
     whole_text,
 )
-from quadlake.llm.texts import Texts, blocks
+from quadlake.llm.texts import Texts, blocks, sliding_hashes
 from quadlake.operators.combine import skew_join
 from quadlake.session import measured, scratch_table
 
@@ -103,7 +103,9 @@ def text_counts(column: pa.Array) -> dict[str, np.ndarray]:
     texts = Texts.of(column)
     words = texts.words()
     word_bytes = arrays.segment_sums(words.ends - words.starts, words.offsets)
-    owners, firsts, hashes = words.windows(_REPEAT_WINDOW)
+    firsts = words.window_starts(_REPEAT_WINDOW)
+    hashes = sliding_hashes(words.hashes(), _REPEAT_WINDOW)[firsts]
+    owners = arrays.segment_numbers(words.offsets)[firsts]
     repeated = firsts[arrays.occurs_twice(arrays.combine(hashes, owners))]
     in_repeat = arrays.covered(len(words), repeated, repeated + _REPEAT_WINDOW)
     filled_lines = (

@@ -1,222 +1,186 @@
 """Removing word sequences that occur more than once in a corpus, by level-wise doubling.
 
 A window can repeat only if both its halves do (Karp, Miller and Rosenberg, "Rapid identification
-of repeated patterns in strings, trees and arrays", 1972). The first level names every short window
-by a hash and keeps those whose name occurs twice. Each further level names a window by the names
-of its two surviving halves, so it needs no text, until the wanted length is reached or nothing
-survives. The last step lets the halves overlap.
-
-Windows travel packed, one row per bucket and batch, and there are as many buckets as keep each to
-a few megabytes. Names have 64 bits: among ``n`` distinct surviving windows, each is taken for
-another with a chance of ``n / 2**64``.
+of repeated patterns in strings, trees and arrays", 1972). At the first level every short window is
+a candidate. Those found repeated are paired into candidates of twice the length, and so on until
+none survives or the wanted length is reached; the last step lets the halves overlap.
+
+Documents are dealt into shards once, and every level reads that one shuffle again. A shard sends
+the distinct hashes of its candidates to the buckets that own them, and gets a bit for each that
+tells whether another shard sent it too. So no position ever travels, and however common a window
+is, its bucket hears of it once per shard.
+
+Levels before the last send 32 bits of each hash, as a false survivor only costs time. The last
+sends 64: among its ``n`` candidates, each is taken for another with a chance of ``n / 2**64``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quadlake.llm import arrays
-from quadlake.llm.corpus import Batches, doc_id, free_scratch, map_batches, one_per_id, whole_text
-from quadlake.llm.texts import Texts, blocks
-from quadlake.operators.combine import union_all
-from quadlake.session import materialize, measured
-
-_WINDOW = np.dtype([("name", "<u8"), ("start", "<u4"), ("repeats", "?"), ("doc_id", ">i8")])
-_PACKED = "bucket bigint, windows binary"
-_TEXT_PER_BUCKET = 1 << 22
+from quadlake.llm.corpus import doc_id, one_per_id, reach_library, whole_text
+from quadlake.llm.texts import Texts, Words, sliding_hashes
 
+_MESSAGES = "bucket bigint, shard bigint, payload binary"
+_CLEANED = (
+    "doc_id bigint, n_words bigint, n_removed bigint, "
+    "spans array<struct<start:bigint,end:bigint>>, text string"
+)
+_SMALLEST_SHARD, _LARGEST_SHARD = 1 << 22, 1 << 26
 
-@dataclass(frozen=True)
-class _Level:
-    """The ``count`` repeated windows of one ``length``, packed in buckets of whole documents."""
 
-    length: int
-    windows: DataFrame
-    count: int
-
-
-def remove_repeats(
-    documents: DataFrame, window: int = 35, first_length: int = 9, first_passes: int = 2
-) -> DataFrame:
+def remove_repeats(documents: DataFrame, window: int = 35, first_length: int = 9) -> DataFrame:
     """Each document without the words of any ``window`` that also starts anywhere else.
 
     Words are runs of anything but ASCII white space. All occurrences go, the first too, and so do
-    repeats within one document. The columns are ``doc_id``, ``n_words``, ``n_removed``, the
-    ``spans`` of ``repeated_spans`` and ``text``, the kept words joined by single blanks.
+    repeats within one document. The columns are ``doc_id``, ``n_words``, ``n_removed``, the removed
+    ``spans`` (in words from 0, ending exclusively) and ``text``, the kept words joined by single
+    blanks. ``first_length`` is the length at the first level and doesn't change the result.
 
     A null or empty text has no words, and one shorter than the window loses none. Texts of any
     length are searched whole. Rows without an id or with the same id are read as by
     ``one_per_id``, so a repeated row doesn't erase itself.
     """
+    if min(window, first_length) < 1:
+        raise ValueError("Lengths must be positive")
+    reach_library(documents.sparkSession)
     texts = one_per_id(documents.select(doc_id(), whole_text()))
-    spans = _spans(texts, window, first_length, first_passes)
-    return map_batches(
-        texts.join(spans, "doc_id", "left"),
-        _cut_spans,
-        "doc_id bigint, n_words bigint, n_removed bigint, "
-        "spans array<struct<start:bigint,end:bigint>>, text string",
-    )
-
-
-def repeated_spans(
-    documents: DataFrame, window: int = 35, first_length: int = 9, first_passes: int = 2
-) -> DataFrame:
-    """``doc_id`` and the ``spans`` that repeated windows cover, for documents that have any.
-
-    Spans count words from 0, end exclusively, and neither touch nor overlap. ``first_length`` is
-    the length at the first level, the only one to see every window. It runs as ``first_passes``
-    passes over a share of the names each, which divides the disk space it needs. Neither setting
-    changes the result.
-    """
-    texts = one_per_id(documents.select(doc_id(), whole_text()))
-    return _spans(texts, window, first_length, first_passes)
-
+    count = _shard_count(texts)
+    shards = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(count))).groupBy("shard")
 
-def _spans(texts: DataFrame, window: int, first_length: int, first_passes: int) -> DataFrame:
-    if min(window, first_length, first_passes) < 1:
-        raise ValueError("Lengths and passes must be positive")
-    spark = texts.sparkSession
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(size // _TEXT_PER_BUCKET, 4 * spark.sparkContext.defaultParallelism)
-    level = _first_level(texts, min(first_length, window), first_passes, buckets)
-    while level.count and level.length < window:
-        level = _next_level(level, min(2 * level.length, window), buckets)
-        free_scratch(spark)
-    return _merge_windows(level)
-
-
-def _first_level(texts: DataFrame, length: int, passes: int, buckets: int) -> _Level:
-    def one_pass(share: int) -> _Level:
-        def name_windows(batches: Batches) -> Batches:
-            for block in blocks(batches, size=_TEXT_PER_BUCKET):
-                parts = [_windows_of(part, length, share, passes) for part in blocks([block])]
-                yield _deal_by_name(np.concatenate(parts, dtype=_WINDOW), buckets)
+    level, answers = None, documents.sparkSession.createDataFrame([], _MESSAGES).limit(0)
+    while level is None or level.length < window:
+        length = min(2 * level.length if level else first_length, window)
+        level = _Level(level, length, np.uint64 if length == window else np.uint32, count)
+        answers = _per_bucket(_per_shard(shards, answers, level.ask, _MESSAGES), level)
+    return _per_shard(shards, answers, level.cut, _CLEANED)
 
-        level = _keep_repeated(map_batches(texts, name_windows, _PACKED), length, buckets)
-        free_scratch(texts.sparkSession)
-        return level
 
-    shares = [one_pass(share) for share in range(passes)]
-    windows = union_all(share.windows for share in shares)
-    return _Level(length, windows, sum(share.count for share in shares))
+def _per_shard(shards: GroupedData, answers: DataFrame, work: Callable, schema: str) -> DataFrame:
+    together = shards.cogroup(answers.groupBy("shard"))
+    return together.applyInArrow(lambda documents, heard: work(documents, heard), schema)
 
 
-def _windows_of(block: pa.RecordBatch, length: int, share: int, shares: int) -> np.ndarray:
-    words = Texts.of(block["text"]).words()
-    owners, firsts, names = words.windows(length)
-    taken = np.flatnonzero((names >> 48).astype(np.uint16) % shares == share)
-    windows = np.zeros(len(taken), _WINDOW)
-    windows["name"] = names[taken]
-    windows["start"] = firsts[taken] - words.offsets[owners[taken]]
-    windows["doc_id"] = block["doc_id"].to_numpy()[owners[taken]]
-    return windows
+def _per_bucket(questions: DataFrame, level: _Level) -> DataFrame:
+    def answer(bucket: pa.Table) -> pa.Table:
+        return level.answer(bucket)
 
+    return questions.groupBy("bucket").applyInArrow(answer, _MESSAGES)
 
-def _next_level(level: _Level, length: int, buckets: int) -> _Level:
-    step = length - level.length
 
-    def extend(bucket: pa.Table) -> pa.Table:
-        halves, places = _in_reading_order(_unpack(bucket))
-        second = np.minimum(np.searchsorted(places, places + step), len(places) - 1)
-        first = np.flatnonzero(places[second] == places + step)
-        longer = halves.take(first)
-        longer["name"] = arrays.combine(longer["name"], halves["name"][second[first]])
-        return pa.table(_deal_by_name(longer, buckets))
-
-    candidates = level.windows.groupBy("bucket").applyInArrow(extend, _PACKED)
-    return _keep_repeated(candidates, length, buckets)
+def _shard_count(texts: DataFrame) -> int:
+    """Shards grow with the root of the corpus, within bounds, so that messages stay well filled."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shard_size = min(max(isqrt(200 * size), _SMALLEST_SHARD), _LARGEST_SHARD)
+    return max(size // shard_size, 8 * texts.sparkSession.sparkContext.defaultParallelism)
 
 
-def _deal_by_name(windows: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Send one window of each name to the name's bucket, and spread its copies evenly.
+@dataclass(frozen=True)
+class _Level:
+    """The questions about windows of ``length`` words, spread over ``buckets``.
 
-    Copies within a batch are known to repeat already. So however common a window is, its bucket
-    gets it once per batch.
+    Along with its questions a shard sends itself a note of its candidates, under a negative bucket.
     """
-    windows = windows.take(np.argsort(windows["name"]))
-    is_first = arrays.run_starts(windows["name"])
-    windows["repeats"] = ~is_first | ~np.roll(is_first, -1)
-    copies = np.flatnonzero(~is_first)
-    targets = windows["name"].copy()
-    targets[copies] = arrays.combine(
-        windows["doc_id"][copies].astype(np.uint64), windows["start"][copies] // 64
-    )
-    return _pack(windows, targets, buckets)
-
-
-def _keep_repeated(candidates: DataFrame, length: int, buckets: int) -> _Level:
-    def sift(bucket: pa.Table) -> pa.Table:
-        windows = _unpack(bucket)
-        windows = windows.compress(windows["repeats"] | arrays.occurs_twice(windows["name"]))
-        return pa.table(_pack(windows, arrays.mix(windows["doc_id"].astype(np.uint64)), buckets))
-
-    survivors = candidates.groupBy("bucket").applyInArrow(sift, _PACKED)
-    survivors, size = measured(materialize, survivors, _packed_bytes())
-    return _Level(length, survivors, size // _WINDOW.itemsize)
-
-
-def _packed_bytes() -> Column:
-    return F.coalesce(F.sum(F.octet_length("windows")), F.lit(0))
-
-
-def _merge_windows(level: _Level) -> DataFrame:
-    length = level.length
-
-    def merge(bucket: pa.Table) -> pa.Table:
-        windows, places = _in_reading_order(_unpack(bucket))
-        opens = np.append(True, np.diff(places) > length)
-        starts = windows["start"].astype(np.int64)
-        bounds = [starts[opens], starts[np.roll(opens, -1)] + length]
-        ids, firsts = np.unique(windows["doc_id"][opens].astype(np.int64), return_index=True)
-        spans = pa.StructArray.from_arrays(bounds, ["start", "end"])
-        per_document = pa.ListArray.from_arrays(np.append(firsts, len(spans)), spans)
-        return pa.table({"doc_id": ids, "spans": per_document})
-
-    return level.windows.groupBy("bucket").applyInArrow(
-        merge, "doc_id bigint, spans array<struct<start:bigint,end:bigint>>"
-    )
-
-
-def _cut_spans(batches: Batches) -> Batches:
-    for block in blocks(batches):
-        words, spans = Texts.of(block["text"]).words(), block["spans"].fill_null([])
-        origins = np.repeat(words.offsets[:-1], spans.value_lengths().to_numpy())
-        starts, ends = (origins + bound.to_numpy() for bound in spans.flatten().flatten())
-        kept = np.flatnonzero(~arrays.covered(len(words), starts, ends))
-        offsets = np.searchsorted(kept, words.offsets)
-        yield pa.record_batch(
+
+    shorter: _Level | None
+    length: int
+    sent_type: type
+    buckets: int
+
+    def ask(self, documents: pa.Table, answers: pa.Table) -> pa.Table:
+        """For each bucket, the distinct names that it owns of a shard's candidates, in order.
+
+        Once a shard has no candidates, it drops out of all further levels.
+        """
+        if self.shorter and not len(answers):
+            return answers
+        _, words = _read(documents)
+        hashes, starts = words.hashes(), words.window_starts(self.length)
+        if self.shorter:
+            survives = self.shorter.survivors(hashes, answers)
+            starts = starts[survives[starts] & survives[starts + self.length - self.shorter.length]]
+        if not len(starts):
+            return answers.slice(0, 0)
+        names = np.sort(sliding_hashes(hashes, self.length)[starts])
+        names = names[arrays.run_starts(names)]
+        buckets, firsts = np.unique(self._owners(names), return_index=True)
+        sent, note = names.astype(self.sent_type), np.packbits(np.bincount(starts))
+        offsets = np.append(0, len(note) + np.append(firsts, len(sent)) * sent.itemsize)
+        payloads = Texts(np.concatenate([note, sent.view(np.uint8)]), offsets)
+        shard = documents["shard"][0].as_py()
+        return _messages(np.append(-1 - shard, buckets), np.full(len(payloads), shard), payloads)
+
+    def answer(self, questions: pa.Table) -> pa.Table:
+        """A bit per name, set if another shard asked too. A shard without any hears nothing."""
+        buckets, shards = questions["bucket"].to_numpy(), questions["shard"].to_numpy()
+        if buckets[0] < 0:
+            return questions
+        asked = Texts.of(questions["payload"].combine_chunks())
+        names = asked.data.view(self.sent_type)
+        counts = np.diff(asked.offsets) // names.itemsize
+        offsets = arrays.offsets_of((counts + 7) // 8)
+        bits = np.zeros(8 * offsets[-1], bool)
+        bits[arrays.ranges(8 * offsets[:-1], counts)] = arrays.occurs_twice(names)
+        payloads = Texts(np.packbits(bits), offsets)
+        return _messages(buckets, shards, payloads).filter(payloads.count(payloads.data) > 0)
+
+    def survivors(self, hashes: np.ndarray, answers: pa.Table) -> np.ndarray:
+        """At which of a shard's words a window starts that repeats, in the shard or beyond."""
+        survives = np.zeros(len(hashes), bool)
+        if not len(answers):
+            return survives
+        answers = answers.sort_by("bucket")
+        payloads = Texts.of(answers["payload"].combine_chunks())
+        bits = np.flatnonzero(np.unpackbits(payloads.data))
+        bounds = np.searchsorted(bits, 8 * payloads.offsets)
+        candidates = bits[: bounds[1]]
+        names, inverse, counts = np.unique(
+            sliding_hashes(hashes, self.length)[candidates], return_inverse=True, return_counts=True
+        )
+        firsts = np.searchsorted(self._owners(names), answers["bucket"].to_numpy())
+        elsewhere = bits + np.repeat(firsts - 8 * payloads.offsets[:-1], np.diff(bounds))
+        counts[elsewhere[bounds[1] :]] += 1
+        survives[candidates] = counts[inverse] > 1
+        return survives
+
+    def cut(self, documents: pa.Table, answers: pa.Table) -> pa.Table:
+        """A shard's documents without the words of the surviving windows."""
+        ids, words = _read(documents)
+        starts = np.flatnonzero(self.survivors(words.hashes(), answers))
+        is_removed = arrays.covered(len(words), starts, starts + self.length)
+        opens, closes = arrays.true_runs(is_removed, words.offsets)
+        per_document = np.searchsorted(opens, words.offsets)
+        origins = np.repeat(words.offsets[:-1], np.diff(per_document))
+        spans = pa.StructArray.from_arrays([opens - origins, closes - origins], ["start", "end"])
+        return pa.table(
             {
-                "doc_id": block["doc_id"],
+                "doc_id": ids,
                 "n_words": np.diff(words.offsets),
-                "n_removed": np.diff(words.offsets - offsets),
-                "spans": spans,
-                "text": words.joined(kept),
+                "n_removed": arrays.segment_sums(closes - opens, per_document),
+                "spans": pa.ListArray.from_arrays(per_document, spans),
+                "text": words.joined(np.flatnonzero(~is_removed)),
             }
         )
 
-
-def _in_reading_order(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The windows sorted by document and start, and both as one rising number."""
-    documents = pa.array(windows["doc_id"].astype(np.int64)).dictionary_encode()
-    ranks = np.argsort(np.argsort(documents.dictionary.to_numpy()))
-    places = ranks[documents.indices.to_numpy()] << 32 | windows["start"]
-    order = np.argsort(places)
-    return windows.take(order), places[order]
+    def _owners(self, names: np.ndarray) -> np.ndarray:
+        """Buckets are ranges of the upper 32 bits, so sorted names are sorted by bucket."""
+        return ((names >> 32) * self.buckets >> 32).astype(np.int64)
 
 
-def _pack(windows: np.ndarray, hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
-    targets = (hashes % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(targets, kind="stable")
-    firsts = np.flatnonzero(arrays.run_starts(targets[order]))
-    offsets = np.append(firsts, len(order)) * _WINDOW.itemsize
-    packed = Texts(windows.take(order).view(np.uint8), offsets).to_arrow().cast(pa.binary())
-    return pa.record_batch({"bucket": targets[order[firsts]].astype(np.int64), "windows": packed})
+def _read(documents: pa.Table) -> tuple[pa.Array, Words]:
+    """Sorted by id, so that every level and every retried task numbers the words alike."""
+    documents = documents.sort_by("doc_id")
+    return documents["doc_id"], Texts.of(documents["text"].combine_chunks()).words()
 
 
-def _unpack(bucket: pa.Table) -> np.ndarray:
-    return Texts.of(bucket["windows"].combine_chunks()).data.view(_WINDOW)
+def _messages(buckets: np.ndarray, shards: np.ndarray, payloads: Texts) -> pa.Table:
+    payload = payloads.to_arrow().cast(pa.binary())
+    return pa.table({"bucket": buckets, "shard": shards, "payload": payload})

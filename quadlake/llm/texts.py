@@ -74,11 +74,7 @@ class Texts:
     def words(self) -> Words:
         """The runs of bytes other than ASCII white space."""
         inside = (self.data != 0x20) & (self.data - np.uint8(0x09) > 4)
-        joined = np.zeros(len(inside) + 1, bool)
-        np.logical_and(inside[1:], inside[:-1], out=joined[1:-1])
-        joined[self.offsets] = False
-        starts = np.flatnonzero(inside & ~joined[:-1])
-        ends = np.flatnonzero(inside & ~joined[1:]) + 1
+        starts, ends = arrays.true_runs(inside, self.offsets)
         return Words(self.data, starts, ends, np.searchsorted(starts, self.offsets))
 
 
@@ -98,12 +94,9 @@ class Words:
         """A 64-bit hash of each word."""
         return span_hashes(self.data, self.starts, self.ends)
 
-    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text, first word and hash of every ``width`` consecutive words of one text."""
-        counts = np.maximum(np.diff(self.offsets) - width + 1, 0)
-        firsts = arrays.ranges(self.offsets[:-1], counts)
-        owners = np.repeat(np.arange(len(counts)), counts)
-        return owners, firsts, sliding_hashes(self.hashes(), width)[firsts]
+    def window_starts(self, width: int) -> np.ndarray:
+        """The first word of every ``width`` consecutive words of one text."""
+        return arrays.ranges(self.offsets[:-1], np.maximum(np.diff(self.offsets) - width + 1, 0))
 
     def joined(self, chosen: np.ndarray) -> pa.Array:
         """Each text as those of its words whose numbers are ``chosen``, with single blanks."""
