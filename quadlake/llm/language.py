@@ -81,7 +81,7 @@ def train(
 
 
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, the likeliest language ``lang_pred`` and its probability ``score``, from ``text``.
+    """``doc_id``, the likeliest language ``lang_pred`` of its text, and its chance ``score``.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model
     knows no language. A tie goes to the first language by name. Texts of any length are read

@@ -35,10 +35,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     """``page_id``, ``host``, ``path``, the deciding ``rule`` and the ``verdict`` of every page.
 
     The host follows the first ``://`` of ``url``, in lower case, and the path runs from there to
-    the query or fragment; both are empty for a null URL or one without ``://``. A rule (``verdict``,
-    ``host``, ``path``) fits its host and all subdomains if the page's path starts with its own. The
-    longest rule wins, then that of the longer host, then ``block``. Where none fits, ``rule`` is
-    null and the verdict is ``default``.
+    the query or fragment; both are empty for a null URL or one without ``://``. A rule
+    (``verdict``, ``host``, ``path``) fits its host and all subdomains if the page's path starts
+    with its own. The longest rule wins, then that of the longer host, then ``block``. Where none
+    fits, ``rule`` is null and the verdict is ``default``.
 
     Every page row gives one row, however long its URL, repeated or not, with an id or without. A
     rule without host or verdict is ignored, and one without path fits every path.

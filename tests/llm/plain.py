@@ -32,14 +32,15 @@ def pattern_spans(text: str | None) -> list[tuple[str, int, int]]:
     def digits(match: str) -> list[int]:
         return [int(digit) for digit in re.findall("[0-9]", match)]
 
-    def passes_luhn(numbers: list[int]) -> bool:
+    def is_card(numbers: list[int]) -> bool:
         weighted = (number * (1 + place % 2) for place, number in enumerate(reversed(numbers)))
-        return sum(value - 9 if value > 9 else value for value in weighted) % 10 == 0
+        total = sum(value - 9 if value > 9 else value for value in weighted)
+        return 16 <= len(numbers) <= 19 and total % 10 == 0
 
     kinds = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda m: max(map(int, m.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda m: 16 <= len(d := digits(m)) <= 19 and passes_luhn(d)),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda m: is_card(digits(m))),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 8 <= len(digits(m)) <= 15),
     }
     return [
