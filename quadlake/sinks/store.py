@@ -41,7 +41,7 @@ class Batch(NamedTuple):
 
     @classmethod
     def of(cls, rows: DataFrame, table: Table) -> Batch:
-        """Compute ``rows`` once. Spark then knows their size, and broadcasts them if it is small."""
+        """Compute ``rows`` once. Spark then knows their size, and can broadcast a few."""
         touched = F.collect_set(_partition_of(table))
         rows, count, partitions = measured(scratch_table, rows, F.count("*"), touched)
         return cls(rows, count, frozenset(partitions))
@@ -229,7 +229,9 @@ class Draft(Release):
     def _new_folder(self, table: Table) -> str:
         return f"{table.name}/write={self.number + 1:06d}-{uuid.uuid4().hex[:12]}"
 
-    def _save(self, table: Table, rows: DataFrame, folder: str, by: list[str], count: Column) -> int:
+    def _save(
+        self, table: Table, rows: DataFrame, folder: str, by: list[str], count: Column
+    ) -> int:
         path = f"{self.store.root}/{folder}"
         _, written = measured(lambda seen: seen.write.parquet(path, partitionBy=by), rows, count)
         if self.store.on_write:

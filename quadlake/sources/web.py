@@ -2,7 +2,7 @@
 
 A link to the next page is known only once a page has arrived, so one listing cannot be fetched in
 parallel. Listings can. A task gives each of its open requests a *turn*: it follows links or
-cursors and retries failures until the listing ends, the retry rule says stop, or the turn is used up.
+cursors and retries failures until the listing ends, the retry rule says stop, or the turn is over.
 """
 
 from __future__ import annotations

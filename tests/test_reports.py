@@ -104,7 +104,8 @@ def test_the_edges_of_32_bits_fit(campus, report):
 def broken_references(campus):
     campus.term(1, "Winter", end=None)
     campus.respond("courses", "1-1", [course(1), course(2, account_id=None)])
-    campus.respond("enrollments", 1, enrollment_page(node(1, 1), node(2, 2), node(3, 3), node(4, 3)))
+    nodes = [node(1, 1), node(2, 2), node(3, 3), node(4, 3)]
+    campus.respond("enrollments", 1, enrollment_page(*nodes))
 
 
 def test_an_orphan_still_counts_as_a_parent_but_an_incomplete_row_not(broken_references, report):
