@@ -12,8 +12,9 @@ are reduced to one document first, and documents that are alone in every root re
    neighbours. A group of copies keeps its region shallow, while unrelated documents that share a
    passage make it deep.
 
-Every link is confirmed on the full sets. With the default settings, two documents at the threshold
-share no root region with a chance of five in a million.
+A group is compared in blocks of members, so a candidate meets a large group a few times and not
+once per member. Every link is confirmed on the full sets. With the default settings, two documents
+at the threshold share no root region with a chance of five in a million.
 """
 
 from __future__ import annotations
@@ -50,7 +51,8 @@ class Forest:
     Each of the ``trees`` has regions of ``min_depth`` to ``max_depth`` labels. A region is deep
     enough once at most ``outsiders`` members are outside its largest group; at ``max_depth`` all
     of them are compared, however many. A crowded root is sorted in runs of about ``run_length``
-    documents, and a task unites about ``links_per_task`` links.
+    documents, and as many are compared in one task with a block of about ``block_shingles``
+    shingles. A task unites about ``links_per_task`` links.
     """
 
     shingle_words: int = 5
@@ -60,6 +62,7 @@ class Forest:
     max_depth: int = 20
     outsiders: int = 32
     run_length: int = 256
+    block_shingles: int = 100_000
     links_per_task: int = 1_000_000
 
     @property
@@ -86,12 +89,13 @@ def group_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> Da
     free_scratch(spark)
 
     neighbours = scratch_table(_neighbours(_entries(suspects, forest), forest))
-    early = _components(_confirmed(_closest(neighbours), suspects, forest), forest)
-    members = scratch_table(_with_group(suspects.drop("text"), early))
+    alone = suspects.select("doc_id", F.col("doc_id").alias("block"))
+    early = _components(_confirmed(_closest(neighbours), alone, suspects, forest), forest)
+    members = scratch_table(_with_block(_with_group(suspects.drop("text"), early), forest))
     free_scratch(spark)
 
     remaining = _open_neighbours(neighbours, members, forest).union(_across_groups(members, forest))
-    links = _confirmed(remaining.distinct(), suspects, forest)
+    links = _confirmed(remaining.distinct(), members, suspects, forest)
     groups = _with_group(distinct, _components(early.union(links), forest))
 
     component = F.coalesce("group", "doc_id")
@@ -163,21 +167,29 @@ def _closest(neighbours: DataFrame) -> DataFrame:
     chosen = F.array_compact(F.array(best("prefix"), best("typical"))).alias("chosen")
     pairs = neighbours.groupBy("doc_id").agg(chosen).withColumn("other", F.explode("chosen"))
     ends = pairs.select(F.least("doc_id", "other"), F.greatest("doc_id", "other"))
-    return ends.toDF("doc_id", "other").distinct()
+    return ends.toDF("doc_id", "block").distinct()
 
 
-def _profile(name: str) -> Column:
-    return F.struct("doc_id", "group", "n_shingles", "sketch").alias(name)
+def _with_block(members: DataFrame, forest: Forest) -> DataFrame:
+    blocks = F.ceil(F.sum("n_shingles") / forest.block_shingles).alias("blocks")
+    sized = skew_join(members, members.groupBy("group").agg(blocks), ["group"])
+    block = F.xxhash64("group", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+    return sized.withColumns({"block": block, "profile": F.struct("n_shingles", "sketch")})
+
+
+def _as_probe() -> Column:
+    return F.struct("doc_id", "group", "profile").alias("probe")
 
 
 def _open_neighbours(neighbours: DataFrame, members: DataFrame, forest: Forest) -> DataFrame:
-    pairs = skew_join(neighbours, members.select("doc_id", _profile("left")), ["doc_id"])
-    others = members.select(F.col("doc_id").alias("other"), _profile("right"))
-    return _worth_comparing(skew_join(pairs, others, ["other"]), forest)
+    pairs = skew_join(neighbours, members.select("doc_id", _as_probe()), ["doc_id"])
+    others = members.withColumns({"other": F.col("doc_id"), "profiles": F.array("profile")})
+    pairs = skew_join(pairs, others.select("other", "group", "block", "profiles"), ["other"])
+    return _worth_comparing(pairs.where(F.col("probe.group") != F.col("group")), forest)
 
 
 def _across_groups(members: DataFrame, forest: Forest) -> DataFrame:
-    """The outsiders of each region that is just deep enough, paired with its other members."""
+    """The outsiders of each region that is just deep enough, with its other groups' blocks."""
     entries = _entries(members, forest)
     mixed = entries.groupBy("root").agg((F.min("group") < F.max("group")).alias("is_mixed"))
     depths = F.lit(list(range(forest.min_depth, forest.max_depth + 1)))
@@ -207,40 +219,56 @@ def _across_groups(members: DataFrame, forest: Forest) -> DataFrame:
     leaves = regions.where(F.col("depth") == forest.min_depth).union(below_crowded)
     leaves = leaves.where(~is_crowded).select("region", "major")
 
-    inside = skew_join(nested.select("region", "doc_id"), leaves, ["region"])
-    inside = scratch_table(inside.join(members.select("doc_id", _profile("right")), "doc_id"))
-    outsiders = inside.where(F.col("right.group") != F.col("major"))
-    outsiders = outsiders.select("region", F.col("right").alias("left"))
-    return _worth_comparing(skew_join(inside, outsiders, ["region"]), forest)
+    inside = skew_join(nested.select("region", "doc_id").hint("merge"), leaves, ["region"])
+    described = members.select("doc_id", "group", "block", "profile")
+    inside = scratch_table(inside.join(described, "doc_id"))
+    outsiders = inside.where(F.col("group") != F.col("major")).select("region", _as_probe())
+    present = inside.groupBy("region", "major", "group", "block").agg(
+        F.collect_list("profile").alias("profiles")
+    )
+    is_its_turn = (F.col("group") == F.col("major")) | (F.col("group") < F.col("probe.group"))
+    return _worth_comparing(skew_join(present, outsiders, ["region"]).where(is_its_turn), forest)
 
 
 def _worth_comparing(pairs: DataFrame, forest: Forest) -> DataFrame:
-    """The pairs from two groups whose sizes and sketches allow a link.
+    """Each ``probe`` and ``block``, if the size and sketch in one of its ``profiles`` allow a link.
 
     The sketches of a true link differ in more bits than allowed here less than once in a million.
     """
-    left, right, bits = F.col("left"), F.col("right"), shingles.SKETCH_BITS
-    apart = 1 - forest.percent / 100
+    own, bits, apart = F.col("probe.profile"), shingles.SKETCH_BITS, 1 - forest.percent / 100
     mean, square = apart * bits / 2, apart * bits * (bits + 1) / 4
     allowed = forest.labels * mean + 5.5 * sqrt(forest.labels * (square - mean**2))
-    differing = (
-        F.bit_count(left["sketch"][word].bitwiseXOR(right["sketch"][word]))
-        for word in range(forest.labels * bits // 64)
-    )
-    sizes, ids = (left["n_shingles"], right["n_shingles"]), (left["doc_id"], right["doc_id"])
-    return pairs.where(
-        (left["group"] != right["group"])
-        & (100 * F.least(*sizes) >= forest.percent * F.greatest(*sizes))
-        & (reduce(add, differing) <= allowed)
-    ).select(F.least(*ids).alias("doc_id"), F.greatest(*ids).alias("other"))
-
-
-def _confirmed(pairs: DataFrame, suspects: DataFrame, forest: Forest) -> DataFrame:
-    texts = suspects.select("doc_id", "text")
-    pairs = skew_join(pairs, texts, ["doc_id"])
-    pairs = skew_join(pairs, texts.toDF("other", "other_text"), ["other"])
-    is_link = 100 * F.col("intersection") >= forest.percent * F.col("union")
-    return shingles.overlaps(pairs, forest.shingle_words).where(is_link).select("doc_id", "other")
+
+    def may_link(other: Column) -> Column:
+        differing = (
+            F.bit_count(own["sketch"][word].bitwiseXOR(other["sketch"][word]))
+            for word in range(forest.labels * bits // 64)
+        )
+        sizes = own["n_shingles"], other["n_shingles"]
+        sizes_fit = 100 * F.least(*sizes) >= forest.percent * F.greatest(*sizes)
+        return sizes_fit & (reduce(add, differing) <= allowed)
+
+    return pairs.where(F.exists("profiles", may_link)).select("probe.doc_id", "block")
+
+
+def _confirmed(probes: DataFrame, blocks: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
+    """A link for each ``doc_id`` of ``probes`` that is similar to a member of its ``block``.
+
+    A block with many probes is copied to as many tasks as keep each one's share small.
+    """
+    probes, shares = scratch_table(probes), F.col("shares")
+    asked = probes.groupBy("block").agg(F.ceil(F.count("*") / forest.run_length).alias("shares"))
+
+    def dealt(rows: DataFrame, share: Column, is_probe: bool) -> DataFrame:
+        rows = skew_join(rows.select("doc_id", "block"), asked, ["block"]).withColumn("n", share)
+        return rows.select(F.struct("block", "n"), F.lit(is_probe), "doc_id")
+
+    asking = dealt(probes, F.pmod(F.hash("doc_id"), shares), True)
+    holding = dealt(blocks, F.explode(F.sequence(F.lit(0), shares - 1)), False)
+    rows = asking.union(holding).toDF("task", "probe", "doc_id")
+    rows = skew_join(rows, texts.select("doc_id", "text").hint("merge"), ["doc_id"])
+    in_order = rows.repartition("task").sortWithinPartitions("task", "probe")
+    return shingles.confirmed_links(in_order, forest.shingle_words, forest.percent)
 
 
 def _with_group(documents: DataFrame, components: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -72,28 +73,48 @@ def signatures(texts: DataFrame, width: int, length: int) -> DataFrame:
     return map_batches(texts, sign, schema)
 
 
-def overlaps(pairs: DataFrame, width: int) -> DataFrame:
-    """For each ``doc_id`` and ``other``, the sizes of the full sets' ``intersection`` and ``union``.
+def confirmed_links(rows: DataFrame, width: int, percent: int) -> DataFrame:
+    """For each probe that has one, an ``other`` member whose set overlaps its own by ``percent``.
 
-    The texts are in ``text`` and ``other_text``.
+    ``rows`` have a ``doc_id`` and ``text``. They are sorted by ``task``, and a task's rows that are
+    no ``probe`` come first. Only those are held in memory; the probes stream past them.
     """
 
     def compare(batches: Batches) -> Batches:
-        for block in blocks(blocks(batches), "other_text"):
-            sides = (_sets_once_per_text(block[name], width) for name in ("text", "other_text"))
-            sizes = [
-                (len(np.intersect1d(left, right, assume_unique=True)), len(left) + len(right))
-                for left, right in zip(*sides)
-            ]
-            common, both = np.array(sizes, np.int64).T
-            ids = {name: block[name] for name in ("doc_id", "other")}
-            yield pa.record_batch({**ids, "intersection": common, "union": both - common})
-
-    texts = pairs.select("doc_id", "other", "text", "other_text")
-    return map_batches(texts, compare, "doc_id long, other long, intersection long, union long")
-
-
-def _sets_once_per_text(column: pa.Array, width: int) -> list[np.ndarray]:
-    encoded = column.dictionary_encode()
-    sets = list(shingle_sets(encoded.dictionary, width))
-    return [sets[number] for number in encoded.indices.to_numpy()]
+        task = members = None
+        for block in blocks(batches):
+            links = []
+            described = (block[name].to_pylist() for name in ("task", "probe", "doc_id"))
+            for own, is_probe, doc, found in zip(*described, shingle_sets(block["text"], width)):
+                if own != task:
+                    task, members = own, _Members()
+                if is_probe:
+                    links += [(doc, other) for other in members.similar(found, percent)[:1]]
+                else:
+                    members.sets[doc] = found
+            ends = np.array(links, np.int64).reshape(-1, 2)
+            yield pa.record_batch({"doc_id": ends[:, 0], "other": ends[:, 1]})
+
+    return map_batches(rows, compare, "doc_id long, other long")
+
+
+class _Members:
+    """Shingle sets by document, with which another set is intersected all at once."""
+
+    def __init__(self):
+        self.sets: dict[int, np.ndarray] = {}
+
+    @cached_property
+    def _index(self) -> tuple[np.ndarray, ...]:
+        vocabulary, cells = np.unique(np.concatenate([*self.sets.values()]), return_inverse=True)
+        sizes = np.array([len(shingles) for shingles in self.sets.values()])
+        return np.array([*self.sets]), vocabulary, cells, sizes, arrays.offsets_of(sizes)[:-1]
+
+    def similar(self, shingles: np.ndarray, percent: int) -> np.ndarray:
+        """The documents whose set has at least ``percent`` of the union in common with this one."""
+        ids, vocabulary, cells, sizes, starts = self._index
+        places = np.minimum(np.searchsorted(vocabulary, shingles), len(vocabulary) - 1)
+        is_shared = np.zeros(len(vocabulary), bool)
+        is_shared[places[vocabulary[places] == shingles]] = True
+        common = np.add.reduceat(is_shared[cells], starts, dtype=np.int64)
+        return ids[100 * common >= percent * (sizes + len(shingles) - common)]
