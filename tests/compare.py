@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -11,7 +13,6 @@ from pyspark.sql import DataFrame
 
 from quadlake.model import Table
 from quadlake.sinks.store import TableStore
-from quadlake.sources.landed import SCHEMAS
 
 SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
@@ -19,8 +20,8 @@ SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_nt
 def run_sql(folder: Path | str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's names for their types, and the rows of a statement."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            database.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         result = database.sql(sql)
         types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, types)), result.fetchall()
@@ -36,6 +37,14 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order(frame.select(*columns or "*").collect())
 
 
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan as it was in the end carried out."""
+    rows.collect()
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue().split("\n+- == Initial Plan ==")[0]
+
+
 def contents(store: TableStore, tables: Sequence[Table]) -> dict[str, list[tuple]]:
     """The sorted rows of each live table."""
     return {table.name: rows_of(store.read(table)) for table in tables}

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
 import re
 from dataclasses import replace
 from types import SimpleNamespace
@@ -19,17 +17,10 @@ from quadlake.plans.media.starts import event_date
 from quadlake.registry import all_queries
 from quadlake.session import shared_folder
 from quadlake.settings import DEFAULTS
-from tests.compare import rows_of
+from tests.compare import final_plan, rows_of
 from tests.odd_campus import odd_campus
 
 
-def final_plan(rows: DataFrame) -> str:
-    rows.collect()
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain()
-    return text.getvalue().split("\n+- == Initial Plan ==")[0]
-
-
 @pytest.fixture
 def plan_of(spark, sample_data, configure):
     configure({"spark.sql.maxMetadataStringLength": "5000"})
