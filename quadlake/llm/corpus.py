@@ -109,8 +109,8 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 def free_scratch(spark: SparkSession) -> None:
     """Have Spark drop now the shuffle files and checkpoints that no DataFrame refers to.
 
-    Spark's cleaner learns of them from garbage collection, which an idle driver may not run for
-    half an hour. Without this, a job of several steps holds the disk space of all of them.
+    Spark's cleaner learns of them from garbage collection, which may not run for half an hour.
+    Without this, a job of several steps holds the disk space of all of them.
     """
     # Spark's listeners hold on to the last query that ran, so make that an empty one.
     spark.range(0).collect()

@@ -7,6 +7,7 @@ to compare. The operators themselves return the values.
 from __future__ import annotations
 
 import os
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,6 +124,11 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def sql_for(name: str) -> str:
+    """DuckDB SQL that states the result of the query ``name``, for those that SQL can state."""
+    return files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+
+
 def tokenizer_file(name: str) -> str:
     """The path of a vocabulary in the folder that the variable ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

@@ -25,11 +25,11 @@ from quadlake.llm.texts import Texts, blocks, span_hashes
 
 _UNSEEN, _LETTER, _NUMBER, _OTHER, _SPACE = range(5)
 _CACHE_SLOTS = 1 << 22
-_SURVEY_TASKS = 8
+_SAMPLING_TASKS = 8
 
 
 def count_tokens(
-    documents: DataFrame, tokenizer_file: str, table_size: int = 1 << 18, survey_blocks: int = 8
+    documents: DataFrame, tokenizer_file: str, table_size: int = 1 << 18, sample_blocks: int = 8
 ) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` for every row, as ``tokenizers`` counts them.
 
@@ -38,12 +38,12 @@ def count_tokens(
     counted whole, and repeated rows or null ids give a row each.
 
     The broadcast table holds at most ``table_size`` pre-tokens, chosen from the first
-    ``survey_blocks`` half megabytes of each eighth of the corpus. That choice only decides speed.
+    ``sample_blocks`` half megabytes of each eighth of the corpus. That choice only decides speed.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     _require_byte_level(json.loads(definition))
     texts = documents.select(doc_id(), whole_text())
-    table = frequent_lengths(texts, definition, table_size, survey_blocks)
+    table = frequent_lengths(texts, definition, table_size, sample_blocks)
     shared = documents.sparkSession.sparkContext.broadcast((definition, table))
 
     def count(batches: Batches) -> Batches:
@@ -59,13 +59,13 @@ def count_tokens(
 
 
 def frequent_lengths(
-    texts: DataFrame, definition: str, table_size: int, survey_blocks: int
+    texts: DataFrame, definition: str, table_size: int, sample_blocks: int
 ) -> arrays.HashTable:
     """The token counts of frequent pre-tokens. Eight tasks send ``table_size`` rows at most."""
 
-    def survey(batches: Batches) -> Batches:
+    def most_used(batches: Batches) -> Batches:
         counter = _counter(definition)
-        read = zip(range(survey_blocks), blocks(batches))
+        read = zip(range(sample_blocks), blocks(batches))
         seen = [counter.pre_tokens(block["text"])[0].to_arrow() for _, block in read]
         tally = pc.value_counts(pa.chunked_array(seen, pa.large_binary()))
         uses = tally.field("counts").to_numpy()
@@ -76,8 +76,8 @@ def frequent_lengths(
             {"hash": _hashes(found).view(np.int64), "length": lengths, "uses": uses[chosen]}
         )
 
-    surveyed = texts.select("text").coalesce(_SURVEY_TASKS)
-    found = map_batches(surveyed, survey, "hash bigint, length int, uses bigint").toArrow()
+    sampled = texts.select("text").coalesce(_SAMPLING_TASKS)
+    found = map_batches(sampled, most_used, "hash bigint, length int, uses bigint").toArrow()
     totals = found.group_by(["hash", "length"]).aggregate([("uses", "sum")])
     top = totals.sort_by([("uses_sum", "descending")]).slice(0, table_size)
     return arrays.HashTable(top["hash"].to_numpy().view(np.uint64), top["length"].to_numpy(), 0)

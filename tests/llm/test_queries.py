@@ -6,11 +6,12 @@ import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from quadlake.llm import queries
 from tests.campus import arrow_table, frame
-from tests.compare import rows_of
+from tests.compare import assert_matches_sql, rows_of
 from tests.llm import plain
 from tests.llm.samples import prose, text, with_clashing_columns
 
@@ -41,27 +42,26 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
     assert results(spark, write_tables(tmp_path), [corpus_pipeline.run, *QUERIES]) == [[]] * 11
 
 
-def test_digests_of_the_sample_are_those_of_plain_python(spark, sample_data):
+@pytest.mark.parametrize("name", ["substring_dedup", "url_verdicts", "benchmark_contamination"])
+def test_query_matches_its_sql(spark, sample_data, name):
+    folder = str(sample_data / "sf0.001")
+    assert_matches_sql(getattr(queries, name)(spark, folder), folder, queries.sql_for(name))
+
+
+def test_spans_and_held_out_languages_of_the_sample(spark, sample_data):
     folder = sample_data / "sf0.001"
     table = pq.read_table(folder / "documents.parquet").sort_by("doc_id").to_pydict()
     texts = dict(zip(table["doc_id"], table["text"]))
-    chosen = [queries.personal_data, queries.benchmark_contamination, queries.predicted_languages]
-    personal, leaks, languages = results(spark, str(folder), chosen)
+    chosen = [queries.personal_data, queries.predicted_languages]
+    personal, languages = results(spark, str(folder), chosen)
 
     for doc, *_, digest, spans in personal:
         matched = [":".join(map(str, span)) for span in plain.pattern_spans(texts[doc])]
         assert digest == plain.sha256(",".join(matched)) and set(matched) <= set(spans.split(","))
         assert not spans or any(map(str.isdigit, texts[doc]))
 
-    items = zip(*pq.read_table(folder / "benchmark.parquet").to_pydict().values())
-    matches = plain.phrase_matches(texts, list(items), 10, 0)
-    for doc, _, n_hit, _, digest, _ in leaks:
-        own = [match for match in matches if match[0] == doc]
-        assert n_hit == len({at for _, _, start, end, _ in own for at in range(start, end)})
-        assert digest == plain.sha256(",".join(sorted({str(match[1]) for match in own})))
-
     held_out = [row[2] == lang for row, lang in zip(languages, table["lang"]) if row[1]]
-    assert len(personal) == len(leaks) == len(texts) and sum(held_out) >= 0.95 * len(held_out) > 0
+    assert len(personal) == len(texts) and sum(held_out) >= 0.95 * len(held_out) > 0
 
 
 def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
