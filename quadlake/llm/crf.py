@@ -104,7 +104,7 @@ def fit(
     before[sequences.offsets[:-1][np.diff(sequences.offsets) > 0]] = 0
     seen_moves = np.zeros(allowed.shape)
     np.add.at(seen_moves, (before, labels), 1)
-    squares = [np.full(model.weights.shape, 1e-8), np.full(allowed.shape, 1e-8)]
+    squares = [np.ones(model.weights.shape), np.ones(allowed.shape)]
     for _ in range(steps if len(order) else 0):
         emissions = model.emissions(sequences.kinds, around)
         errors, moves = marginals(emissions, model.transitions, bounds)

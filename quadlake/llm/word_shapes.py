@@ -36,6 +36,9 @@ _CLASS_OF[[*ascii_lowercase.encode(), *range(0x80, 0x100)]] = ord("a")
 _CLASS_OF[list(ascii_uppercase.encode())] = ord("A")
 _CLASS_OF[list(digits.encode())] = ord("0")
 _IS_CORE = np.isin(_CLASS_OF, list(b"aA0"))
+# Longer shapes hardly ever recur, so they are all one.
+_LONGEST_SHAPE = 7
+_SIGNS = np.frombuffer(b"aA0@.-:/=_", np.uint8)
 _SIZE_CLASS = np.searchsorted([1, 2, 3, 4, 5, 8, 12, 16, 20, 32], np.arange(33), side="right")
 _DIGIT_CLASS = np.searchsorted([1, 2, 3, 4, 5, 7, 9, 10, 13, 15, 20], np.arange(33), side="right")
 
@@ -71,6 +74,7 @@ def shape_words(texts: Texts) -> ShapedWords:
     runs = np.cumsum(opens_run, dtype=np.int32) - 1
     squeezed = classes[opens_run[:-1]]
     shapes = span_hashes(squeezed, runs[starts], runs[ends])
+    shapes[runs[ends] - runs[starts] > _LONGEST_SHAPE] = 0
     digit_places = np.flatnonzero(classes == ord("0"))
     n_digits = np.searchsorted(digit_places, ends) - np.searchsorted(digit_places, starts)
 
@@ -109,7 +113,7 @@ def _cores(words: Words) -> tuple[np.ndarray, np.ndarray]:
 def _signs(classes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """How many runs of each telling class each shape has, as 0 to 4 for four or more."""
     inside = classes[arrays.ranges(starts, ends - starts)]
-    is_sign = inside[:, None] == np.frombuffer(b"aA0@.-:/", np.uint8)
+    is_sign = inside[:, None] == _SIGNS
     counts = arrays.segment_sums(is_sign.astype(np.int32), arrays.offsets_of(ends - starts))
     return np.minimum(counts, 4).astype(np.uint64)
 
@@ -117,7 +121,7 @@ def _signs(classes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
 def _features(shapes: np.ndarray, signs: np.ndarray, traits: np.ndarray) -> np.ndarray:
     """A row of feature hashes per kind of word, and a last one for the edge of a line."""
     size, n_digits, cue, opening, closing = traits[:, :5].astype(np.uint64).T
-    present = np.packbits(signs > 0, axis=1)[:, 0].astype(np.uint64)
+    present = (signs > 0) @ (1 << np.arange(len(_SIGNS), dtype=np.uint64))
     columns = [shapes, present, size, n_digits, cue, opening, closing, *signs.T]
     columns += [shapes + n_digits, present << 8 | size, cue << 8 | opening]
     values = np.vstack([np.column_stack(columns), np.full(len(columns), 2**64 - 1, np.uint64)])
