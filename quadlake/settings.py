@@ -39,7 +39,6 @@ class Settings:
         require_complete: Cancel a catalog refresh unless courses and accounts came in full.
         media: The rules of the video job.
         root_account: The account under which all courses are listed.
-        parse_tasks: Spread raw text over so many tasks before parsing; else parse it where it lies.
     """
 
     run_time: datetime
@@ -47,7 +46,6 @@ class Settings:
     require_complete: bool = False
     media: MediaRules = field(default_factory=MediaRules)
     root_account: int = 1
-    parse_tasks: int | None = None
 
 
 # The queries report as of this time unless they are given other settings.

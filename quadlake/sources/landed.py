@@ -47,6 +47,9 @@ SCHEMAS = {
 # The response log as a stored table, which the ingest stream and the fetch job fill.
 RESPONSE = Table("response", ("response_id",), plain_fields(SCHEMAS["response_log"]))
 
+# The session setting for how many tasks parse raw text. Without it, text is parsed where it lies.
+PARSE_TASKS = "spark.quadlake.parseTasks"
+
 _ROW_IDS_OF_TEXT_TABLES = {
     "response_log": "response_id",
     "media_events": "event_id",
@@ -68,12 +71,13 @@ def is_landed(spark: SparkSession, folder: str, table: str) -> bool:
     return bool(Folder(spark, folder).names(f"{table}.parquet"))
 
 
-def spread_for_parsing(scan: DataFrame, table: str, tasks: int | None) -> DataFrame:
-    """The scan of a table of raw text, shuffled over so many ``tasks`` if a number is given.
+def spread_for_parsing(scan: DataFrame, table: str) -> DataFrame:
+    """The scan of a table of raw text, shuffled if the session sets ``PARSE_TASKS``.
 
     A few megabytes of Parquet hold seconds of parsing, so this pays for a table that comes as one
     file. Filters and column pruning still happen before the shuffle.
     """
+    tasks = int(scan.sparkSession.conf.get(PARSE_TASKS, "0"))
     if not tasks or table not in _ROW_IDS_OF_TEXT_TABLES:
         return scan
     return scan.repartition(tasks, _ROW_IDS_OF_TEXT_TABLES[table])

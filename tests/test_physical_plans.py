@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -16,7 +15,7 @@ from quadlake.plans.gathered import Gathered
 from quadlake.plans.media.starts import event_date
 from quadlake.registry import all_queries
 from quadlake.session import shared_folder
-from quadlake.settings import DEFAULTS
+from quadlake.sources.landed import PARSE_TASKS
 from tests.compare import final_plan, rows_of
 from tests.odd_campus import odd_campus
 
@@ -74,12 +73,14 @@ def test_only_the_list_of_report_groups_is_gathered_for_tool_adoption(plan_of, c
         assert "partial_collect_set(report_group" in gathered
 
 
-def test_raw_text_is_spread_for_parsing_only_on_request(spark, sample_data):
+def test_raw_text_is_spread_for_parsing_only_on_request(spark, sample_data, configure):
     folder = str(sample_data / "sf0.001")
-    plain, spread = (Gathered(spark, folder, replace(DEFAULTS, parse_tasks=n)) for n in (None, 5))
-    assert "REPARTITION" not in final_plan(plain.courses)
-    assert "5), REPARTITION" in final_plan(spread.courses)
-    assert rows_of(plain.courses) == rows_of(spread.courses)
+    plain = Gathered(spark, folder).courses
+    configure({PARSE_TASKS: "5"})
+    spread = Gathered(spark, folder).courses
+    assert "REPARTITION" not in final_plan(plain)
+    assert "5), REPARTITION" in final_plan(spread)
+    assert rows_of(plain) == rows_of(spread)
 
 
 @pytest.fixture
