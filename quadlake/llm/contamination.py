@@ -25,9 +25,9 @@ from quadlake.llm.corpus import (
     bind,
     broadcast_if_few,
     doc_id,
-    free_scratch,
     one_per_id,
     whole_text,
+    with_texts,
 )
 from quadlake.operators.combine import skew_join
 from quadlake.session import measured, scratch_folder, scratch_table
@@ -90,7 +90,7 @@ def find_matches(index: PositionalIndex, items: DataFrame, search: Search = Sear
 def contamination(
     index: PositionalIndex, items: DataFrame, search: Search = Search()
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``n_words``, ``n_hit`` (words in matches) and sorted ``item_ids``."""
+    """Per ``doc_id``: ``n_words``, ``n_hit`` (the words in matches) and sorted ``item_ids``."""
     occurrences, uses = _occurrences(index, items, search)
     spans = F.array_sort(F.collect_set(F.struct("start", "end")))
     hits = occurrences.groupBy("doc_id").agg(_covered_words(spans).alias("n_hit"))
@@ -130,10 +130,8 @@ def _occurrences(
     places = places.select("doc_id", start, "length", "probes")
     for rank in range(1, search.probes):
         places = _intersect(places, postings, rank, search.slop)
-    candidates = scratch_table(_starts_per_document(places, search.slop))
-    free_scratch(items.sparkSession)
 
-    passages = _passages(index.texts, candidates, search.slop)
+    passages = _passages(index.texts, _starts_per_document(places, search.slop), search.slop)
     confirm = _confirm_nearby if search.slop else _confirm_exact
     occurrences = scratch_table(confirm(passages, small(phrases)))
     return occurrences, small(uses.select("phrase", "item_id"))
@@ -190,7 +188,7 @@ def _passages(texts: DataFrame, candidates: DataFrame, slop: int) -> DataFrame:
         return F.transform("at", passage)
 
     passages = bind(_split(ascii_lower(F.col("text"))), cut)
-    return texts.join(candidates, "doc_id").select("doc_id", F.inline(passages))
+    return with_texts(candidates, texts).select("doc_id", F.inline(passages))
 
 
 def _confirm_exact(passages: DataFrame, phrases: DataFrame) -> DataFrame:
