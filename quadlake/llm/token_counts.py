@@ -3,7 +3,7 @@
 BPE never merges across pre-tokens, so the count of a text is the sum over its pre-tokens. Tasks
 cut texts into pre-tokens with array operations and look their lengths up in two tiers: a broadcast
 table of frequent pre-tokens, then a cache that lives as long as the Python worker. Only what both
-miss is encoded. Nothing is shuffled, and neither tier can change a count.
+miss is encoded. No pre-token is shuffled, and neither tier can change a count.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ _SAMPLING_TASKS = 8
 
 
 def count_tokens(
-    documents: DataFrame, tokenizer_file: str, table_size: int = 1 << 18, sample_blocks: int = 8
+    documents: DataFrame, tokenizer_file: str, table_size: int = 1 << 18, sample_size: int = 8000
 ) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` for every row, as ``tokenizers`` counts them.
 
@@ -37,13 +37,13 @@ def count_tokens(
     inside a text counts as one token. A null or empty text has 0 of both, a text of any length is
     counted whole, and repeated rows or null ids give a row each.
 
-    The broadcast table holds at most ``table_size`` pre-tokens, chosen from the first
-    ``sample_blocks`` half megabytes of each eighth of the corpus. That choice only decides speed.
+    The broadcast table holds at most ``table_size`` pre-tokens, the most used in about
+    ``sample_size`` random documents. That choice only decides speed.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     _require_byte_level(json.loads(definition))
     texts = documents.select(doc_id(), whole_text())
-    table = frequent_lengths(texts, definition, table_size, sample_blocks)
+    table = frequent_lengths(texts, definition, table_size, sample_size)
     shared = documents.sparkSession.sparkContext.broadcast((definition, table))
 
     def count(batches: Batches) -> Batches:
@@ -59,14 +59,13 @@ def count_tokens(
 
 
 def frequent_lengths(
-    texts: DataFrame, definition: str, table_size: int, sample_blocks: int
+    texts: DataFrame, definition: str, table_size: int, sample_size: int
 ) -> arrays.HashTable:
     """The token counts of frequent pre-tokens. Eight tasks send ``table_size`` rows at most."""
 
     def most_used(batches: Batches) -> Batches:
         counter = _counter(definition)
-        read = zip(range(sample_blocks), blocks(batches))
-        seen = [counter.pre_tokens(block["text"])[0].to_arrow() for _, block in read]
+        seen = [counter.pre_tokens(block["text"])[0].to_arrow() for block in blocks(batches)]
         tally = pc.value_counts(pa.chunked_array(seen, pa.large_binary()))
         uses = tally.field("counts").to_numpy()
         chosen = np.argsort(-uses)[: min(table_size, np.count_nonzero(uses > 1))]
@@ -76,7 +75,8 @@ def frequent_lengths(
             {"hash": _hashes(found).view(np.int64), "length": lengths, "uses": uses[chosen]}
         )
 
-    sampled = texts.select("text").coalesce(_SAMPLING_TASKS)
+    share = min(1.0, sample_size / max(texts.count(), 1))
+    sampled = texts.select("text").sample(share, seed=0).repartition(_SAMPLING_TASKS)
     found = map_batches(sampled, most_used, "hash bigint, length int, uses bigint").toArrow()
     totals = found.group_by(["hash", "length"]).aggregate([("uses", "sum")])
     top = totals.sort_by([("uses_sum", "descending")]).slice(0, table_size)
