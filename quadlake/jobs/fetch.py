@@ -117,9 +117,10 @@ def _run_pass(
 
 
 def _before_loops(attempts: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The attempts up to where a turn, which knows only its own URLs, came upon a landed one."""
-    landed = earlier.select(*LISTING_KEY, "request_url", F.col("page").alias("landed_page"))
-    again = attempts.join(landed, [*LISTING_KEY, "request_url"]).where("page > landed_page")
+    """Each listing's attempts up to where it asked for the URL of one of its earlier pages."""
+    address = [*LISTING_KEY, "request_url"]
+    firsts = earlier.union(attempts).groupBy(address).agg(F.min("page").alias("first_page"))
+    again = attempts.join(firsts, address).where("page > first_page")
     loops = scratch_table(again.groupBy(*LISTING_KEY).agg(F.min("page").alias("loops_at")))
     judged = skew_join(attempts, loops, LISTING_KEY, "left")
     return judged.where(F.isnull("loops_at") | (F.col("page") < F.col("loops_at")))
