@@ -5,10 +5,12 @@ from __future__ import annotations
 import gc
 import os
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from pathlib import Path
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,9 +69,14 @@ def reach_library(spark: SparkSession) -> None:
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` for work that uses this library."""
+    """``mapInArrow`` for work that uses this library. A worker that falls idle keeps no memory."""
+
+    def tidily(batches: Batches) -> Batches:
+        yield from work(batches)
+        _return_freed_memory()
+
     reach_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(tidily, schema)
 
 
 def broadcast_if_few(rows: DataFrame, count: int, limit: int = BROADCAST_ROWS) -> DataFrame:
@@ -110,9 +117,29 @@ def free_scratch(spark: SparkSession) -> None:
     """Have Spark drop now the shuffle files and checkpoints that no DataFrame refers to.
 
     Spark's cleaner learns of them from garbage collection, which may not run for half an hour.
-    Without this, a job of several steps holds the disk space of all of them.
+    Without this, a job of several steps holds the disk space of all of them. The memory that the
+    finished steps took goes back to the operating system as well.
     """
     # Spark's listeners hold on to the last query that ran, so make that an empty one.
     spark.range(0).collect()
     gc.collect()
     spark.sparkContext._jvm.System.gc()
+    _trim_native_heap(spark)
+    _return_freed_memory()
+
+
+def _trim_native_heap(spark: SparkSession) -> None:
+    """Run the JVM's command ``System.trim_native_heap``, where it has that command."""
+    jvm = spark.sparkContext._jvm
+    arguments = spark.sparkContext._gateway.new_array(jvm.Object, 4)
+    arguments[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments[1] = "systemTrimNativeHeap"
+    beans = jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer()
+    methods = jvm.java.lang.Class.forName("javax.management.MBeanServer").getDeclaredMethods()
+    with suppress(Py4JJavaError):
+        next(method for method in methods if method.getName() == "invoke").invoke(beans, arguments)
+
+
+def _return_freed_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadlake.llm import arrays
-from quadlake.llm.corpus import Batches, map_batches
+from quadlake.llm.corpus import Batches, free_scratch, map_batches
 from quadlake.llm.texts import Texts, blocks, eight_bytes_at
 from quadlake.operators.combine import skew_join, union_all
 from quadlake.session import measured, scratch_table
@@ -114,8 +114,9 @@ def train(texts: DataFrame, order: int = 5) -> Model:
     """Count a model of ``order`` bytes from every ``text``, one for each ``lang``; none is null."""
     if not 1 <= order <= _TAG_SHIFT // 8:
         raise ValueError(f"The order must lie between 1 and {_TAG_SHIFT // 8}")
-    counts, size = measured(scratch_table, _adjusted_counts(texts, order), F.count("*"))
-    grams = _interpolated(scratch_table(_discounted(counts)), order)
+    grams, size = measured(scratch_table, _discounted(_adjusted_counts(texts, order)), F.count("*"))
+    free_scratch(texts.sparkSession)
+    grams = _interpolated(grams, order)
     is_full_length = F.col("length") == order
     entries = grams.select(
         F.when(is_full_length, F.floor(F.log2("count"))).otherwise(-1).alias("tier"),
@@ -150,25 +151,30 @@ def _adjusted_counts(texts: DataFrame, order: int) -> DataFrame:
     def count(batches: Batches) -> Batches:
         for batch in blocks(batches, size=1 << 25):
             for lang in batch["lang"].unique():
-                own = batch.filter(pc.equal(batch["lang"], lang))
-                tallies = [
-                    np.unique(_grams(Texts.of(block["text"]), order)[0], return_counts=True)
-                    for block in blocks([own], size=1 << 21)
-                ]
-                grams, counts = map(np.concatenate, zip(*tallies))
-                grams, inverse = np.unique(grams.view(np.int64), return_inverse=True)
-                counts = np.bincount(inverse, counts).astype(np.int64)
+                grams = counts = np.zeros(0, np.int64)
+                for block in blocks([batch.filter(pc.equal(batch["lang"], lang))], size=1 << 20):
+                    seen = _grams(Texts.of(block["text"]), order)[0].view(np.int64)
+                    grams, counts = _added_up(grams, counts, seen)
                 yield pa.record_batch(
                     {"lang": pa.repeat(lang, len(grams)), "gram": grams, "count": counts}
                 )
 
     partial = map_batches(texts.select("lang", "text"), count, "lang string, gram long, count long")
-    levels = {order: partial.groupBy("lang", "gram").agg(F.sum("count").alias("count"))}
-    levels[order] = scratch_table(levels[order])
-    for length in range(order - 1, 0, -1):
-        shorter = F.shiftright("gram", 8).alias("gram")
-        levels[length] = levels[length + 1].groupBy("lang", shorter).count()
-    return union_all(level.withColumn("length", F.lit(length)) for length, level in levels.items())
+    level, levels = partial.groupBy("lang", "gram").agg(F.sum("count").alias("count")), []
+    for length in range(order, 0, -1):
+        levels.append(scratch_table(level.withColumn("length", F.lit(length))))
+        level = levels[-1].groupBy("lang", F.shiftright("gram", 8).alias("gram")).count()
+    return union_all(levels)
+
+
+def _added_up(
+    grams: np.ndarray, counts: np.ndarray, seen: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted ``grams`` and their ``counts``, after the occurrences in ``seen`` are added."""
+    grams, counts = map(np.concatenate, zip((grams, counts), np.unique(seen, return_counts=True)))
+    order = np.argsort(grams, kind="stable")
+    firsts = np.flatnonzero(arrays.run_starts(grams[order]))
+    return grams[order[firsts]], np.add.reduceat(counts[order], firsts)
 
 
 def _discounted(counts: DataFrame) -> DataFrame:
@@ -203,7 +209,7 @@ def _interpolated(grams: DataFrame, order: int) -> DataFrame:
             level = level.join(shorter.toDF("lang", "suffix", "below"), ["lang", "suffix"])
         below = F.col("below") if levels else F.lit(1 / _SYMBOLS)
         probability = F.col("share") + F.col("back_off") * below
-        levels.append(level.select(*grams.columns, probability.alias("probability")))
+        levels.append(scratch_table(level.select(*grams.columns, probability.alias("probability"))))
     return union_all(levels)
 
 

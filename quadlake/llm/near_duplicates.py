@@ -89,12 +89,14 @@ def group_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> Da
     free_scratch(spark)
 
     neighbours = scratch_table(_neighbours(_entries(suspects, forest), forest))
+    free_scratch(spark)
     alone = suspects.select("doc_id", F.col("doc_id").alias("block"))
     early = _components(_confirmed(_closest(neighbours), alone, suspects, forest), forest)
     members = scratch_table(_with_block(_with_group(suspects.drop("text"), early), forest))
     free_scratch(spark)
 
     remaining = _open_neighbours(neighbours, members, forest).union(_across_groups(members, forest))
+    free_scratch(spark)
     links = _confirmed(remaining.distinct(), members, suspects, forest)
     groups = _with_group(distinct, _components(early.union(links), forest))
 
