@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quadlake.llm import arrays
@@ -37,6 +37,7 @@ _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 _CONTEXT_TAG = 8
 _TAG_SHIFT = 56
 _SHARD_ENTRIES = 1 << 16
+_SHARDS_PER_TASK = 8
 _NOT_RESIDENT = 1
 # The five primes of the XXH64 hash function.
 _XXH_PRIMES = (
@@ -129,13 +130,19 @@ def train(texts: DataFrame, order: int = 5) -> Model:
             _log(F.col("back_off")),
         )
     )
-    shard = F.pmod("hash", F.lit(size // _SHARD_ENTRIES + 1))
+    shard = F.pmod("hash", F.lit(_shard_count(texts.sparkSession, size)))
     in_order = F.sort_array(F.collect_list(F.struct("hash", "value"))).alias("entries")
     shards = entries.groupBy("tier", shard).agg(in_order)
     shards = shards.select("tier", "entries.hash", "entries.value").toDF("tier", "hashes", "values")
     return Model(order, scratch_table(shards))
 
 
+def _shard_count(spark: SparkSession, size: int) -> int:
+    """Shards per tier. Tiers differ widely in size, so every task is given several of each."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(size // _SHARD_ENTRIES + 1, _SHARDS_PER_TASK * tasks)
+
+
 def _grams(texts: Texts, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends at each byte and at each text's end, and the offsets of the texts."""
     lengths = np.diff(texts.offsets) + 1
