@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -13,9 +14,11 @@ from quadlake.operators.combine import skew_join
 from quadlake.operators.dedupe import keep_last
 from quadlake.plans.gathered import Gathered
 from quadlake.plans.media.starts import event_date
+from quadlake.plans.tools.meetings import course_meetings, meeting_pages
 from quadlake.registry import all_queries
 from quadlake.session import shared_folder
 from quadlake.sources.landed import PARSE_TASKS
+from tests.campus import frame, meeting_page
 from tests.compare import final_plan, rows_of
 from tests.odd_campus import odd_campus
 
@@ -112,6 +115,28 @@ def test_a_hot_join_key_is_split_where_a_plain_join_would_not_be(lopsided, confi
     assert not is_split(lopsided.join(dimension, "key"))
 
 
+def test_a_course_with_a_third_of_all_meetings_is_spread_over_all_tasks(campus, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    page_counts = {0: 200} | dict.fromkeys(range(1, 401), 1)
+    for course_id, count in page_counts.items():
+        body = meeting_page(count, ("m", "h", "2020-03-01 09:30:00"), size=1)
+        for page in range(1, count + 1):
+            campus.respond("meetings", course_id, body, page)
+    tabs = [(course_id, 10, "Zoom") for course_id in page_counts]
+    placements = frame("course_id bigint, account_id bigint, label string", tabs)
+
+    meetings = course_meetings(placements, meeting_pages(campus.table("response_log")))
+    placed = meetings.select("course_id", F.spark_partition_id()).collect()
+    per_task = Counter(task for course_id, task in placed if course_id == 0)
+    assert (len(placed), per_task.total(), len(per_task)) == (600, 200, 8)
+    assert max(per_task.values()) <= 50
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
