@@ -7,14 +7,15 @@ are reduced to one document first, and documents that are alone in every root re
 1. Each document is compared with its closest neighbour, the one with which it shares the longest
    prefixes over all trees, and with the most typical document of its root regions. That joins most
    of any group, however large, with two comparisons per member.
-2. Each region is then narrowed, label by label, until few of its members are outside its largest
-   group. These few are compared with all members of other groups, and so are the remaining
-   neighbours. A group of copies keeps its region shallow, while unrelated documents that share a
-   passage make it deep.
-
-A group is compared in blocks of members, so a candidate meets a large group a few times and not
-once per member. Every link is confirmed on the full sets. With the default settings, two documents
-at the threshold share no root region with a chance of five in a million.
+2. In a root region with few members outside its largest group, these few are compared with all
+   members of other groups.
+3. The members of all other root regions, the crowded ones, are joined on their rarest shingles
+   (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). That join misses
+   no link among them, however many they are.
+
+Documents are compared in blocks, so a candidate meets a large group or a crowd once per block and
+not once per member. Every link is confirmed on the full sets. With the default settings, two
+documents at the threshold share no root region with a chance of five in a million.
 """
 
 from __future__ import annotations
@@ -48,11 +49,11 @@ from quadlake.session import measured, scratch_table
 class Forest:
     """Documents are linked if their sets of ``shingle_words`` words overlap by ``percent``.
 
-    Each of the ``trees`` has regions of ``min_depth`` to ``max_depth`` labels. A region is deep
-    enough once at most ``outsiders`` members are outside its largest group; at ``max_depth`` all
-    of them are compared, however many. A crowded root is sorted in runs of about ``run_length``
-    documents, and as many are compared in one task with a block of about ``block_shingles``
-    shingles. A task unites about ``links_per_task`` links.
+    Each of the ``trees`` has roots of ``min_depth`` labels and is sorted by ``max_depth`` labels.
+    A root is crowded if more than ``outsiders`` members are outside its largest group.
+    A large root is sorted in runs of about ``run_length`` documents.
+    About ``run_length`` documents are compared in one task with a block of about
+    ``block_shingles`` shingles. A task unites about ``links_per_task`` links.
     """
 
     shingle_words: int = 5
@@ -90,14 +91,12 @@ def group_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> Da
 
     neighbours = scratch_table(_neighbours(_entries(suspects, forest), forest))
     free_scratch(spark)
-    alone = suspects.select("doc_id", F.col("doc_id").alias("block"))
+    alone = suspects.withColumns({"group": F.col("doc_id"), "block": F.col("doc_id")})
     early = _components(_confirmed(_closest(neighbours), alone, suspects, forest), forest)
     members = scratch_table(_with_block(_with_group(suspects.drop("text"), early), forest))
     free_scratch(spark)
 
-    remaining = _open_neighbours(neighbours, members, forest).union(_across_groups(members, forest))
-    free_scratch(spark)
-    links = _confirmed(remaining.distinct(), members, suspects, forest)
+    links = _across_groups(members, suspects.select("doc_id", "text"), forest)
     groups = _with_group(distinct, _components(early.union(links), forest))
 
     component = F.coalesce("group", "doc_id")
@@ -173,63 +172,112 @@ def _closest(neighbours: DataFrame) -> DataFrame:
 
 
 def _with_block(members: DataFrame, forest: Forest) -> DataFrame:
+    profile = F.struct("n_shingles", "sketch")
+    return _in_blocks(members, "group", forest).withColumn("profile", profile)
+
+
+def _in_blocks(documents: DataFrame, key: str, forest: Forest) -> DataFrame:
     blocks = F.ceil(F.sum("n_shingles") / forest.block_shingles).alias("blocks")
-    sized = skew_join(members, members.groupBy("group").agg(blocks), ["group"])
-    block = F.xxhash64("group", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-    return sized.withColumns({"block": block, "profile": F.struct("n_shingles", "sketch")})
+    sized = skew_join(documents, documents.groupBy(key).agg(blocks), [key])
+    return sized.withColumn("block", F.xxhash64(key, F.pmod(F.xxhash64("doc_id"), F.col("blocks"))))
 
 
 def _as_probe() -> Column:
     return F.struct("doc_id", "group", "profile").alias("probe")
 
 
-def _open_neighbours(neighbours: DataFrame, members: DataFrame, forest: Forest) -> DataFrame:
-    pairs = skew_join(neighbours, members.select("doc_id", _as_probe()), ["doc_id"])
-    others = members.withColumns({"other": F.col("doc_id"), "profiles": F.array("profile")})
-    pairs = skew_join(pairs, others.select("other", "group", "block", "profiles"), ["other"])
-    return _worth_comparing(pairs.where(F.col("probe.group") != F.col("group")), forest)
-
-
-def _across_groups(members: DataFrame, forest: Forest) -> DataFrame:
-    """The outsiders of each region that is just deep enough, with its other groups' blocks."""
-    entries = _entries(members, forest)
-    mixed = entries.groupBy("root").agg((F.min("group") < F.max("group")).alias("is_mixed"))
-    depths = F.lit(list(range(forest.min_depth, forest.max_depth + 1)))
-    nested = skew_join(entries, mixed.where("is_mixed"), ["root"]).select(
-        "root", "path", "doc_id", "group"
-    )
-
-    def region(depth: Column) -> Column:
-        return F.xxhash64("root", F.substring("path", 1, depth * shingles.LABEL_BYTES))
-
-    nested = (
-        scratch_table(nested)
-        .withColumn("depth", F.explode(depths))
-        .withColumns({"region": region(F.col("depth")), "parent": region(F.col("depth") - 1)})
-    )
+def _across_groups(members: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
+    """The links between the groups that meet in a root."""
+    entries = members.select("doc_id", "group", F.inline("places"))
     largest = F.max(F.struct("count", "group"))
-    regions = (
-        nested.groupBy("region", "parent", "depth", "group")
+    roots = (
+        entries.groupBy("root", "group")
         .count()
-        .groupBy("region", "parent", "depth")
+        .groupBy("root")
         .agg(largest["group"].alias("major"), (F.sum("count") - largest["count"]).alias("outside"))
     )
-    regions = scratch_table(regions.where("outside > 0"))
-    is_crowded = (F.col("outside") > forest.outsiders) & (F.col("depth") < forest.max_depth)
-    crowded = regions.where(is_crowded).select(F.col("region").alias("parent"))
-    below_crowded = skew_join(regions, crowded, ["parent"], "semi")
-    leaves = regions.where(F.col("depth") == forest.min_depth).union(below_crowded)
-    leaves = leaves.where(~is_crowded).select("region", "major")
-
-    inside = skew_join(nested.select("region", "doc_id").hint("merge"), leaves, ["region"])
+    is_crowded = F.col("outside") > forest.outsiders
+    mixed = skew_join(entries.drop("group", "tree"), roots.where("outside > 0"), ["root"])
+    mixed, crowded = measured(scratch_table, mixed, F.count_if(is_crowded))
+    outsiders = _outsiders(mixed.where(~is_crowded), members, forest)
+    links = _confirmed(outsiders, members, texts, forest)
+    if crowded:
+        crowd = scratch_table(with_texts(_pooled(mixed.where(is_crowded), members, forest), texts))
+        prefixes = scratch_table(_prefixes(crowd, forest))
+        links = links.union(_confirmed(_sharing_a_prefix(prefixes), crowd, crowd, forest))
+    free_scratch(members.sparkSession)
+    return links
+
+
+def _outsiders(entries: DataFrame, members: DataFrame, forest: Forest) -> DataFrame:
+    """The members outside the ``major`` group of each root, with its other groups' blocks."""
     described = members.select("doc_id", "group", "block", "profile")
-    inside = scratch_table(inside.join(described, "doc_id"))
-    outsiders = inside.where(F.col("group") != F.col("major")).select("region", _as_probe())
-    present = inside.groupBy("region", "major", "group", "block").agg(
+    inside = scratch_table(entries.select("root", "major", "doc_id").join(described, "doc_id"))
+    outsiders = inside.where(F.col("group") != F.col("major")).select("root", _as_probe())
+    present = inside.groupBy("root", "major", "group", "block").agg(
         F.collect_list("profile").alias("profiles")
     )
     is_its_turn = (F.col("group") == F.col("major")) | (F.col("group") < F.col("probe.group"))
-    return _worth_comparing(skew_join(present, outsiders, ["region"]).where(is_its_turn), forest)
+    return _worth_comparing(skew_join(present, outsiders, ["root"]).where(is_its_turn), forest)
+
+
+def _pooled(entries: DataFrame, members: DataFrame, forest: Forest) -> DataFrame:
+    """The documents of ``entries``, each in one ``block``.
+
+    A group that fills a block has blocks of its own. Members of smaller groups share theirs with
+    others whose largest root is the same, so a crowd of single documents makes few blocks.
+    """
+    homes = entries.groupBy("doc_id").agg(F.max(F.struct("size", "root"))["root"].alias("home"))
+    is_large = F.col("blocks") > 1
+    pool = F.xxhash64(is_large, F.when(is_large, F.col("group")).otherwise(F.col("home")))
+    crowd = members.join(homes, "doc_id").select(
+        "doc_id", "group", "n_shingles", is_large.alias("is_large"), pool.alias("pool")
+    )
+    return _in_blocks(crowd, "pool", forest).drop("pool", "blocks")
+
+
+def _prefixes(crowd: DataFrame, forest: Forest) -> DataFrame:
+    """Each ``shingle`` that can be the rarest one a document shares with a similar one.
+
+    With all sets in one order, rarest first, two of them overlap by no more than the rest of
+    either from their first common shingle on. ``reach`` is the size of the largest set for which
+    that rest is enough. Shingles that only one group has link no groups: they count as the rarest.
+    """
+    held = shingles.exploded(crowd.select("doc_id", "group", "text"), forest.shingle_words)
+    is_shared = (F.min("group") < F.max("group")).alias("is_shared")
+    counts = held.groupBy("shingle").agg(F.count("*").alias("holders"), is_shared)
+    ranked = skew_join(held.drop("group"), counts.where("is_shared").drop("is_shared"), ["shingle"])
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle")
+    ranked = ranked.withColumn("rest", F.row_number().over(commonest_first).cast("bigint"))
+    rest, size = F.col("rest"), F.col("n_shingles")
+    reach = F.floor(rest * (100 + forest.percent) / forest.percent) - size
+    return (
+        ranked.join(crowd.drop("text"), "doc_id")
+        .where(100 * rest >= forest.percent * size)
+        .select("shingle", "doc_id", "group", "is_large", "block", size, reach.alias("reach"))
+    )
+
+
+def _sharing_a_prefix(prefixes: DataFrame) -> DataFrame:
+    """Each ``doc_id`` and ``block`` with a common prefix shingle and sizes within both reaches.
+
+    A shingle has one row per block, with the widest bounds of its holders there. Two blocks meet
+    in one direction only, in which small groups ask and large ones are asked.
+    """
+    held = prefixes.groupBy("shingle", "is_large", "block").agg(
+        F.min("n_shingles").alias("smallest"),
+        F.max("reach").alias("reach"),
+        F.when(F.min("group") == F.max("group"), F.min("group")).alias("only_group"),
+    )
+    turn = F.struct("is_large", "block")
+    probe = F.struct("doc_id", "group", "n_shingles", "reach", turn.alias("turn")).alias("probe")
+    pairs = skew_join(prefixes.select("shingle", probe), held, ["shingle"]).where(
+        (F.col("probe.turn") <= turn)
+        & ~F.col("probe.group").eqNullSafe(F.col("only_group"))
+        & (F.col("smallest") <= F.col("probe.reach"))
+        & (F.col("probe.n_shingles") <= F.col("reach"))
+    )
+    return pairs.select("probe.doc_id", "block").distinct()
 
 
 def _worth_comparing(pairs: DataFrame, forest: Forest) -> DataFrame:
@@ -254,7 +302,7 @@ def _worth_comparing(pairs: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _confirmed(probes: DataFrame, blocks: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
-    """A link for each ``doc_id`` of ``probes`` that is similar to a member of its ``block``.
+    """Links that tie each ``doc_id`` of ``probes`` to all groups it is similar to in its ``block``.
 
     A block with many probes is copied to as many tasks as keep each one's share small.
     """
@@ -262,12 +310,14 @@ def _confirmed(probes: DataFrame, blocks: DataFrame, texts: DataFrame, forest: F
     asked = probes.groupBy("block").agg(F.ceil(F.count("*") / forest.run_length).alias("shares"))
 
     def dealt(rows: DataFrame, share: Column, is_probe: bool) -> DataFrame:
-        rows = skew_join(rows.select("doc_id", "block"), asked, ["block"]).withColumn("n", share)
-        return rows.select(F.struct("block", "n"), F.lit(is_probe), "doc_id")
+        group = (F.lit(None).cast("bigint") if is_probe else F.col("group")).alias("group")
+        rows = skew_join(rows.select("doc_id", "block", group), asked, ["block"])
+        rows = rows.withColumn("n", share)
+        return rows.select(F.struct("block", "n"), F.lit(is_probe), "doc_id", "group")
 
     asking = dealt(probes, F.pmod(F.hash("doc_id"), shares), True)
     holding = dealt(blocks, F.explode(F.sequence(F.lit(0), shares - 1)), False)
-    rows = asking.union(holding).toDF("task", "probe", "doc_id")
+    rows = asking.union(holding).toDF("task", "probe", "doc_id", "group")
     rows = skew_join(rows, texts.select("doc_id", "text").hint("merge"), ["doc_id"])
     in_order = rows.repartition("task").sortWithinPartitions("task", "probe")
     return shingles.confirmed_links(in_order, forest.shingle_words, forest.percent)

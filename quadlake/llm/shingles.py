@@ -73,25 +73,40 @@ def signatures(texts: DataFrame, width: int, length: int) -> DataFrame:
     return map_batches(texts, sign, schema)
 
 
+def exploded(texts: DataFrame, width: int) -> DataFrame:
+    """A row for each distinct ``shingle`` of a ``text``, with its ``doc_id`` and ``group``."""
+
+    def explode(batches: Batches) -> Batches:
+        for block in blocks(batches):
+            sets = list(shingle_sets(block["text"], width))
+            owners = np.repeat(np.arange(len(sets)), [len(shingles) for shingles in sets])
+            rows = {name: block[name].take(owners) for name in ("doc_id", "group")}
+            yield pa.record_batch({**rows, "shingle": np.concatenate(sets).view(np.int64)})
+
+    return map_batches(texts, explode, "doc_id long, group long, shingle long")
+
+
 def confirmed_links(rows: DataFrame, width: int, percent: int) -> DataFrame:
-    """For each probe that has one, an ``other`` member whose set overlaps its own by ``percent``.
+    """For each probe, an ``other`` member per group whose set overlaps its own by ``percent``.
 
     ``rows`` have a ``doc_id`` and ``text``. They are sorted by ``task``, and a task's rows that are
-    no ``probe`` come first. Only those are held in memory; the probes stream past them.
+    no ``probe`` come first and have a ``group``. Only those are held in memory; the probes stream
+    past them. Groups that a probe has tied together count as one for the rest of the task.
     """
 
     def compare(batches: Batches) -> Batches:
         task = members = None
         for block in blocks(batches):
             links = []
-            described = (block[name].to_pylist() for name in ("task", "probe", "doc_id"))
-            for own, is_probe, doc, found in zip(*described, shingle_sets(block["text"], width)):
+            described = (block[name].to_pylist() for name in ("task", "probe", "doc_id", "group"))
+            sets = shingle_sets(block["text"], width)
+            for own, is_probe, doc, group, found in zip(*described, sets):
                 if own != task:
                     task, members = own, _Members()
                 if is_probe:
-                    links += [(doc, other) for other in members.similar(found, percent)[:1]]
+                    links += [(doc, other) for other in members.link(found, percent)]
                 else:
-                    members.sets[doc] = found
+                    members.sets[doc], members.groups[doc] = found, group
             ends = np.array(links, np.int64).reshape(-1, 2)
             yield pa.record_batch({"doc_id": ends[:, 0], "other": ends[:, 1]})
 
@@ -103,6 +118,11 @@ class _Members:
 
     def __init__(self):
         self.sets: dict[int, np.ndarray] = {}
+        self.groups: dict[int, int] = {}
+
+    @cached_property
+    def _united(self) -> np.ndarray:
+        return np.array([*self.groups.values()], np.int64)
 
     @cached_property
     def _index(self) -> tuple[np.ndarray, ...]:
@@ -110,11 +130,15 @@ class _Members:
         sizes = np.array([len(shingles) for shingles in self.sets.values()])
         return np.array([*self.sets]), vocabulary, cells, sizes, arrays.offsets_of(sizes)[:-1]
 
-    def similar(self, shingles: np.ndarray, percent: int) -> np.ndarray:
-        """The documents whose set has at least ``percent`` of the union in common with this one."""
+    def link(self, shingles: np.ndarray, percent: int) -> np.ndarray:
+        """Unite the groups with a set that overlaps this one by ``percent``; name one of each."""
         ids, vocabulary, cells, sizes, starts = self._index
         places = np.minimum(np.searchsorted(vocabulary, shingles), len(vocabulary) - 1)
         is_shared = np.zeros(len(vocabulary), bool)
         is_shared[places[vocabulary[places] == shingles]] = True
         common = np.add.reduceat(is_shared[cells], starts, dtype=np.int64)
-        return ids[100 * common >= percent * (sizes + len(shingles) - common)]
+        is_similar = 100 * common >= percent * (sizes + len(shingles) - common)
+        groups, firsts = np.unique(self._united[is_similar], return_index=True)
+        if len(groups) > 1:
+            self._united[np.isin(self._united, groups)] = groups[0]
+        return ids[is_similar][firsts]

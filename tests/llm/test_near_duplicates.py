@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from itertools import combinations
 
 import pytest
 
@@ -47,3 +49,37 @@ def test_crowds_chains_and_borderline_pairs_are_grouped_as_by_all_pairs(forest):
     table = documents(texts)
     groups = group_near_duplicates(table.union(table.limit(9)), forest)
     assert rows_of(groups) == plain.near_duplicate_groups(texts)
+
+
+def borderline_crowds(size: int) -> dict:
+    """Made-up texts: pairs at the threshold that all share a passage, and edited copies."""
+    generator, passage, base = random.Random(2), text(5, 63), prose(6, 120)
+
+    def paired(number: int) -> str:
+        own = (f"own{number}x{at}" for at in range(8 + number % 2 * 4))
+        return " ".join([passage, f"pair{number // 2}", *own])
+
+    def edited(number: int) -> str:
+        places = generator.sample(range(5, 115, 5), 3)
+        return " ".join(f"edit{number}" if at in places else word for at, word in enumerate(base))
+
+    return numbered(*map(paired, range(size)), *map(edited, range(size)))
+
+
+def groups_by_all_pairs(texts: dict) -> list[tuple[int, int, int, bool]]:
+    sets = {doc: set(plain.windows_of(plain.words_of(one), 5)) for doc, one in texts.items()}
+    counts = Counter(shingle for own in sets.values() for shingle in own)
+    bits = {shingle: 1 << at for at, shingle in enumerate(s for s in counts if counts[s] > 1)}
+    masks = {doc: sum(bits.get(shingle, 0) for shingle in own) for doc, own in sets.items()}
+    groups = {doc: {doc} for doc in sets}
+    for one, other in combinations(sets, 2):
+        common = (masks[one] & masks[other]).bit_count()
+        if 4 * common >= 3 * (len(sets[one]) + len(sets[other]) - common):
+            united = groups[one] | groups[other]
+            groups.update(dict.fromkeys(united, united))
+    return [(doc, len(sets[doc]), min(groups[doc]), min(groups[doc]) == doc) for doc in sets]
+
+
+def test_no_link_is_lost_among_thousands_of_borderline_copies():
+    texts = borderline_crowds(1_500)
+    assert rows_of(group_near_duplicates(documents(texts))) == groups_by_all_pairs(texts)
