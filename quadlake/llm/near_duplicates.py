@@ -40,7 +40,7 @@ from quadlake.llm.corpus import (
     whole_text,
     with_texts,
 )
-from quadlake.operators.combine import skew_join
+from quadlake.operators.combine import skew_join, union_all
 from quadlake.operators.graph import connected_components
 from quadlake.session import measured, scratch_table
 
@@ -134,11 +134,25 @@ def _entries(documents: DataFrame, forest: Forest) -> DataFrame:
     return entries.withColumn("path", _path(F.col("tree"), forest.max_depth, forest))
 
 
+def _in_runs(entries: DataFrame, forest: Forest) -> DataFrame:
+    """The entries with their ``run``, a range of the root's sorted paths.
+
+    The last entry of a run is repeated in the next, so that none is parted from its predecessor.
+    """
+    order, is_large = ("root", "path", "doc_id"), F.col("size") > forest.run_length
+    small = entries.where(~is_large).select(*order, F.lit(0).alias("run"))
+    large = entries.where(is_large).select(*order).orderBy(*order)
+    run = F.floor(F.monotonically_increasing_id() / forest.run_length)
+    large = scratch_table(large.withColumn("run", run))
+    lasts = large.groupBy("root", "run").agg(F.max(F.struct("path", "doc_id")).alias("last"))
+    following = F.lead("run").over(Window.partitionBy("root").orderBy("run"))
+    carried = lasts.select("root", "last.*", following.alias("run")).where("run IS NOT NULL")
+    return union_all([small, large, carried])
+
+
 def _neighbours(entries: DataFrame, forest: Forest) -> DataFrame:
     """Each document's predecessors in the sorted trees, and the most typical ones around it."""
-    runs = F.ceil(F.col("size") / forest.run_length)
-    run = Window.partitionBy("root", F.pmod(F.xxhash64("root", "doc_id"), runs))
-    in_order = run.orderBy("path", "doc_id")
+    in_order = Window.partitionBy("root", "run").orderBy("path", "doc_id")
     previous = {"other": F.lag("doc_id").over(in_order), "before": F.lag("path").over(in_order)}
     ends = range(shingles.LABEL_BYTES, (forest.max_depth + 1) * shingles.LABEL_BYTES)
     agreements = (
@@ -146,7 +160,8 @@ def _neighbours(entries: DataFrame, forest: Forest) -> DataFrame:
         for end in ends[:: shingles.LABEL_BYTES]
     )
     adjacent = (
-        entries.withColumns(previous)
+        _in_runs(entries, forest)
+        .withColumns(previous)
         .where(F.col("other").isNotNull())
         .select(
             F.greatest("doc_id", "other").alias("doc_id"),

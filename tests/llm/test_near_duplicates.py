@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 
-from quadlake.llm.near_duplicates import Forest, group_near_duplicates
+from quadlake.llm.near_duplicates import Forest, _neighbours, group_near_duplicates
+from tests.campus import frame
 from tests.compare import rows_of
 from tests.llm import plain
 from tests.llm.samples import ODD_TEXTS, documents, numbered, prose, text
@@ -83,3 +84,12 @@ def groups_by_all_pairs(texts: dict) -> list[tuple[int, int, int, bool]]:
 def test_no_link_is_lost_among_thousands_of_borderline_copies():
     texts = borderline_crowds(1_500)
     assert rows_of(group_near_duplicates(documents(texts))) == groups_by_all_pairs(texts)
+
+
+def test_a_large_root_gives_every_document_its_true_predecessor():
+    in_order = random.Random(3).sample(range(2_000), 2_000)
+    rows = [(doc, 7, len(in_order), 1, b"%040d" % at) for at, doc in enumerate(in_order)]
+    entries = frame("doc_id bigint, root bigint, size bigint, typical bigint, path binary", rows)
+    adjacent = _neighbours(entries, Forest()).where("prefix IS NOT NULL")
+    expected = {(max(pair), min(pair)) for pair in pairwise(in_order)}
+    assert set(rows_of(adjacent, "doc_id", "other")) == expected
