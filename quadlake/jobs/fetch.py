@@ -108,20 +108,31 @@ def _run_pass(
     if "response_id" not in attempts.columns:
         new_id = F.monotonically_increasing_id() + (last_id or 0) + 1
         attempts = attempts.withColumn("response_id", new_id)
-    attempts = scratch_table(with_continuation(attempts).select(FETCHED.columns))
-    draft.append(FETCHED, _before_loops(attempts, earlier))
-    landed = draft.read(FETCHED)
-    attempts = landed.where(F.col("fetch_pass") == this_pass)
-    draft.replace(OPEN_REQUEST, _next_requests(attempts, landed, policy))
+    draft.append(FETCHED, with_continuation(attempts))
+
+    # A long listing takes many passes, which must not each shuffle all that the others landed.
+    earlier = earlier.join(requests.select(*LISTING_KEY), list(LISTING_KEY), "left_semi")
+    is_new = F.col("fetch_pass") == this_pass
+    attempts = draft.read(FETCHED).where(is_new)
+    loops, looping = measured(scratch_table, _loops(attempts, earlier), F.count("*"))
+    if looping:
+        draft = store.draft()
+        draft.append(FETCHED, _before_loops(attempts, loops))
+        attempts = draft.read(FETCHED).where(is_new)
+    draft.replace(OPEN_REQUEST, _next_requests(attempts, earlier.unionByName(attempts), policy))
     return draft.publish()
 
 
-def _before_loops(attempts: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Each listing's attempts up to where it asked for the URL of one of its earlier pages."""
+def _loops(attempts: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The page at which a listing first asked for the URL of one of its earlier pages."""
     address = [*LISTING_KEY, "request_url"]
-    firsts = earlier.union(attempts).groupBy(address).agg(F.min("page").alias("first_page"))
+    firsts = earlier.unionByName(attempts).groupBy(address).agg(F.min("page").alias("first_page"))
     again = attempts.join(firsts, address).where("page > first_page")
-    loops = scratch_table(again.groupBy(*LISTING_KEY).agg(F.min("page").alias("loops_at")))
+    return again.groupBy(*LISTING_KEY).agg(F.min("page").alias("loops_at"))
+
+
+def _before_loops(attempts: DataFrame, loops: DataFrame) -> DataFrame:
+    """Each listing's attempts up to where it loops."""
     judged = skew_join(attempts, loops, LISTING_KEY, "left")
     return judged.where(F.isnull("loops_at") | (F.col("page") < F.col("loops_at")))
 
