@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quadlake.llm import shingles
+from quadlake.llm import arrays, shingles
 from quadlake.llm.corpus import (
     Batches,
     doc_id,
@@ -54,6 +54,8 @@ class Forest:
     A large root is sorted in runs of about ``run_length`` documents.
     About ``run_length`` documents are compared in one task with a block of about
     ``block_shingles`` shingles. A task unites about ``links_per_task`` links.
+    Tasks are told the ``common_shingles`` commonest shingles of the crowds, to look at them last.
+    That saves comparisons and changes no result.
     """
 
     shingle_words: int = 5
@@ -65,6 +67,7 @@ class Forest:
     run_length: int = 256
     block_shingles: int = 100_000
     links_per_task: int = 1_000_000
+    common_shingles: int = 1_000_000
 
     @property
     def labels(self) -> int:
@@ -251,24 +254,46 @@ def _pooled(entries: DataFrame, members: DataFrame, forest: Forest) -> DataFrame
     return _in_blocks(crowd, "pool", forest).drop("pool", "blocks")
 
 
+def _common_shingles(crowd: DataFrame, forest: Forest) -> arrays.HashTable:
+    """Rough numbers of holders for the commonest shingles that several groups have; else 0.
+
+    The texts of a block are read together, so what made them a crowd is counted inside the task.
+    """
+    texts = crowd.select("block", "group", "text").repartition("block")
+    counts = shingles.repeated(texts.sortWithinPartitions("block"), forest.shingle_words)
+    is_shared = (F.min("first_group") < F.max("last_group")).alias("is_shared")
+    totals = counts.groupBy("shingle").agg(F.sum("holders").alias("holders"), is_shared)
+    commonest_first = totals.where("is_shared").orderBy(F.desc("holders"), "shingle")
+    common = commonest_first.limit(forest.common_shingles).toArrow()
+    hashes = common["shingle"].to_numpy().view(np.uint64)
+    return arrays.HashTable(hashes, common["holders"].to_numpy(), 0)
+
+
 def _prefixes(crowd: DataFrame, forest: Forest) -> DataFrame:
-    """Each ``shingle`` that can be the rarest one a document shares with a similar one.
+    """Each ``shingle`` that can be the first one a document shares with a similar one.
+
+    With all sets in one order, whichever, two of them overlap by no more than the rest of either
+    from their first common shingle on. ``reach`` is the size of the largest set for which that
+    rest is enough.
 
-    With all sets in one order, rarest first, two of them overlap by no more than the rest of
-    either from their first common shingle on. ``reach`` is the size of the largest set for which
-    that rest is enough. Shingles that only one group has link no groups: they count as the rarest.
+    Common shingles come last, and the tail of a set never leaves its task. The tails of two sets
+    hide no more common shingles than the longer one has, which is too few for a link. So the heads
+    must make up the difference, with shingles that another group's heads have too.
     """
-    held = shingles.exploded(crowd.select("doc_id", "group", "text"), forest.shingle_words)
+    tail_percent = forest.percent * 8 // 9
+    texts, holders = crowd.select("doc_id", "group", "text"), _common_shingles(crowd, forest)
+    heads = scratch_table(shingles.heads(texts, forest.shingle_words, holders, tail_percent))
     is_shared = (F.min("group") < F.max("group")).alias("is_shared")
-    counts = held.groupBy("shingle").agg(F.count("*").alias("holders"), is_shared)
-    ranked = skew_join(held.drop("group"), counts.where("is_shared").drop("is_shared"), ["shingle"])
-    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle")
-    ranked = ranked.withColumn("rest", F.row_number().over(commonest_first).cast("bigint"))
+    shared = heads.groupBy("shingle").agg(is_shared).where("is_shared").select("shingle")
+    shared_rest = F.row_number().over(Window.partitionBy("doc_id").orderBy("rest")).cast("bigint")
     rest, size = F.col("rest"), F.col("n_shingles")
     reach = F.floor(rest * (100 + forest.percent) / forest.percent) - size
     return (
-        ranked.join(crowd.drop("text"), "doc_id")
+        skew_join(heads.drop("group"), shared, ["shingle"])
+        .withColumn("shared_rest", shared_rest)
+        .join(crowd.drop("text"), "doc_id")
         .where(100 * rest >= forest.percent * size)
+        .where(100 * F.col("shared_rest") >= (forest.percent - tail_percent) * size)
         .select("shingle", "doc_id", "group", "is_large", "block", size, reach.alias("reach"))
     )
 

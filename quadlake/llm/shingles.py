@@ -73,17 +73,52 @@ def signatures(texts: DataFrame, width: int, length: int) -> DataFrame:
     return map_batches(texts, sign, schema)
 
 
-def exploded(texts: DataFrame, width: int) -> DataFrame:
-    """A row for each distinct ``shingle`` of a ``text``, with its ``doc_id`` and ``group``."""
+def repeated(texts: DataFrame, width: int) -> DataFrame:
+    """Each ``shingle`` that several texts of one batch hold, with their number and range of groups.
 
-    def explode(batches: Batches) -> Batches:
+    A shingle has a row for every batch in which it repeats.
+    """
+
+    def count(batches: Batches) -> Batches:
         for block in blocks(batches):
             sets = list(shingle_sets(block["text"], width))
-            owners = np.repeat(np.arange(len(sets)), [len(shingles) for shingles in sets])
-            rows = {name: block[name].take(owners) for name in ("doc_id", "group")}
-            yield pa.record_batch({**rows, "shingle": np.concatenate(sets).view(np.int64)})
+            groups = np.repeat(block["group"].to_numpy(), [len(shingles) for shingles in sets])
+            held = np.concatenate(sets).view(np.int64)
+            order = np.argsort(held)
+            starts = np.flatnonzero(arrays.run_starts(held[order]))
+            counts = {
+                "shingle": held[order[starts]],
+                "holders": np.diff(starts, append=len(held)),
+                "first_group": np.minimum.reduceat(groups[order], starts),
+                "last_group": np.maximum.reduceat(groups[order], starts),
+            }
+            yield pa.record_batch(counts).filter(pa.array(counts["holders"] > 1))
+
+    schema = "shingle long, holders long, first_group long, last_group long"
+    return map_batches(texts, count, schema)
+
+
+def heads(texts: DataFrame, width: int, holders: arrays.HashTable, tail_percent: int) -> DataFrame:
+    """Each ``shingle`` of a ``text`` but the last ``tail_percent``, with ``doc_id`` and ``group``.
+
+    All sets are put in one order: fewest ``holders`` first, then by hash. ``rest`` counts the
+    shingles of the whole set from this one on.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(holders)
 
-    return map_batches(texts, explode, "doc_id long, group long, shingle long")
+    def choose(batches: Batches) -> Batches:
+        for block in blocks(batches):
+            sets = list(shingle_sets(block["text"], width))
+            sizes = np.array([len(shingles) for shingles in sets])
+            held, offsets = np.concatenate(sets), arrays.offsets_of(sizes)
+            owners = arrays.segment_numbers(offsets)
+            order = np.lexsort((shared.value.get(held), owners))
+            places = arrays.ranges(offsets[:-1], sizes - sizes * tail_percent // 100)
+            rows = {name: block[name].take(owners[places]) for name in ("doc_id", "group")}
+            rows["shingle"] = held[order[places]].view(np.int64)
+            yield pa.record_batch({**rows, "rest": offsets[owners[places] + 1] - places})
+
+    return map_batches(texts, choose, "doc_id long, group long, shingle long, rest long")
 
 
 def confirmed_links(rows: DataFrame, width: int, percent: int) -> DataFrame:

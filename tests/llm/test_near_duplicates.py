@@ -8,7 +8,15 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from quadlake.llm.near_duplicates import Forest, _neighbours, group_near_duplicates
+from quadlake.llm import shingles
+from quadlake.llm.corpus import map_batches
+from quadlake.llm.near_duplicates import (
+    Forest,
+    _neighbours,
+    _prefixes,
+    _sharing_a_prefix,
+    group_near_duplicates,
+)
 from tests.campus import frame
 from tests.compare import rows_of
 from tests.llm import plain
@@ -93,3 +101,43 @@ def test_a_large_root_gives_every_document_its_true_predecessor():
     adjacent = _neighbours(entries, Forest()).where("prefix IS NOT NULL")
     expected = {(max(pair), min(pair)) for pair in pairwise(in_order)}
     assert set(rows_of(adjacent, "doc_id", "other")) == expected
+
+
+def crowd_of(texts: list[str]):
+    """Each text, of which no word repeats, as a group and a block of its own."""
+    rows = [(doc, doc, doc, False, len(one.split()) - 4, one) for doc, one in enumerate(texts)]
+    ids = "doc_id bigint, group bigint, block bigint"
+    return frame(f"{ids}, is_large boolean, n_shingles bigint, text string", rows)
+
+
+def run_of(name: str, start: int, end: int) -> str:
+    return " ".join(f"{name}x{at}" for at in range(start, end))
+
+
+def test_a_passage_that_a_whole_crowd_shares_makes_no_row_per_holder(monkeypatch):
+    made = []
+
+    def noted(*arguments):
+        made.append(map_batches(*arguments))
+        return made[-1]
+
+    monkeypatch.setattr(shingles, "map_batches", noted)
+    texts = [f"{run_of('all', 0, 64)} {run_of(f'own{doc}', 0, 40)}" for doc in range(400)]
+    assert _prefixes(crowd_of(texts), Forest()).count() == 0
+    assert 0 < sum(rows.count() for rows in made) < 40 * len(texts)
+
+
+@pytest.mark.parametrize("common_shingles", [0, 7, 1_000])
+def test_prefixes_lose_no_link_however_few_common_shingles_are_known(common_shingles):
+    generator = random.Random(4)
+    spans = [(0, generator.randrange(12), generator.randrange(1, 60)) for _ in range(80)]
+    spans += [(pair, 0, size * (pair % 25 + 1)) for pair in range(1, 200) for size in (3, 4)]
+    texts = [run_of(f"w{name}", start, start + size + 4) for name, start, size in spans]
+    sets = [set(plain.windows_of(plain.words_of(one), 5)) for one in texts]
+    links = {
+        (one, other)
+        for one, other in combinations(range(len(sets)), 2)
+        if 4 * len(sets[one] & sets[other]) >= 3 * len(sets[one] | sets[other])
+    }
+    prefixes = _prefixes(crowd_of(texts), Forest(common_shingles=common_shingles))
+    assert len(links) > 199 and links <= set(rows_of(_sharing_a_prefix(prefixes)))
